@@ -18,6 +18,7 @@ from starmart.operators.dimensions import (
     build_dim_hotels,
     publish_dim_hotels,
 )
+from starmart.operators import quality, reports
 from starmart.operators.fact import build_fact
 from starmart.operators.staging import stage_rows
 from starmart.plans import star
@@ -116,3 +117,129 @@ def land_raw_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark, "land_raw_batches")
     star.land_batches(store, _raw(spark, base_dir))
     return star.read_raw(store)
+
+
+# --------------------------------------------------------------------------- reports
+
+
+
+
+def _fact_with(spark: SparkSession, base_dir: str, carry: tuple[str, ...]) -> DataFrame:
+    stg = staged(spark, base_dir)
+    return build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=carry)
+
+
+def new_hotels_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hotel with the batch that first brought it."""
+    return reports.new_hotels_per_batch(staged(spark, base_dir))
+
+
+def batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch: raw rows, priced rows, hotels and rows reaching the fact."""
+    return reports.batch_counts(_raw(spark, base_dir))
+
+
+def reconcile_staging_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch: staging rows against fact rows, with the reasons rows miss the fact."""
+    stg = staged(spark, base_dir)
+    fact = build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=("batch_id",))
+    return reports.reconcile_staging_fact(stg, fact)
+
+
+def review_count_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.review_count_growth(staged(spark, base_dir))
+
+
+def hotel_observation_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hotel_observation_span(staged(spark, base_dir))
+
+
+def hotel_rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hotel_rating_history(staged(spark, base_dir))
+
+
+def daily_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.daily_price_index(staged(spark, base_dir))
+
+
+def rolling_price_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rolling_price_average(staged(spark, base_dir))
+
+
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.price_outliers(staged(spark, base_dir))
+
+
+def hot_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hot_hotels(staged(spark, base_dir))
+
+
+def city_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.city_price_rank(staged(spark, base_dir))
+
+
+def rating_price_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rating_price_correlation(staged(spark, base_dir))
+
+
+def latest_price_per_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.latest_price_per_stay(staged(spark, base_dir))
+
+
+def hotel_price_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hotel_price_calendar(reports.latest_price_per_stay(staged(spark, base_dir)))
+
+
+def cheapest_hotels_per_city_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.cheapest_hotels_per_city_date(reports.latest_price_per_stay(staged(spark, base_dir)))
+
+
+def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.price_change_events(staged(spark, base_dir))
+
+
+def city_date_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.city_date_price_stats(staged(spark, base_dir))
+
+
+def weekend_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.weekend_premium(_fact_with(spark, base_dir, ("city",)))
+
+
+def holiday_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.holiday_premium(_fact_with(spark, base_dir, ("city",)))
+
+
+def lead_time_price_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.lead_time_price_curve(staged(spark, base_dir))
+
+
+def sold_out_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.sold_out_rate(_raw(spark, base_dir))
+
+
+def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rating_histogram(build_dim_hotels(staged(spark, base_dir)))
+
+
+def validate_raw_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine report: failing raw rows with their rule codes, written and read back."""
+    store = _store(spark, "validate_raw_listings")
+    store.write_version("quarantine", quality.validate_raw_listings(_raw(spark, base_dir)), 0)
+    return spark.read.parquet(store._version_path("quarantine", 0))
+
+
+def raw_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.raw_quality_profile(_raw(spark, base_dir))
+
+
+def duplicate_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_raw_rows(_raw(spark, base_dir))
+
+
+def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_rows(_raw(spark, base_dir))
+
+
+def price_text_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.price_text_shapes(_raw(spark, base_dir))
