@@ -57,3 +57,12 @@ def name_normal_form(c) -> Column:
     lowered = F.lower(nfc(c))
     collapsed = F.regexp_replace(lowered, rf"{WHITE_SPACE_CLASS}+", " ")
     return strip_ws(collapsed)
+
+
+def _register() -> None:
+    from starmart.functions._ship import ship_by_value
+
+    ship_by_value(__name__)
+
+
+_register()

@@ -18,11 +18,12 @@ from starmart.operators.dimensions import (
     build_dim_hotels,
     publish_dim_hotels,
 )
-from starmart.operators import quality, reports
+from starmart.operators import cards, quality, reports, search
 from starmart.operators.fact import build_fact
 from starmart.operators.staging import stage_rows
 from starmart.plans import star
 from starmart.schemas import DIM_DATE_SCHEMA, DIM_HOTELS_SCHEMA, FACT_SCHEMA, STAGING_SCHEMA
+from starmart.sources import backups
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 
@@ -243,3 +244,118 @@ def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_text_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.price_text_shapes(_raw(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- collection
+
+# Base address of the search-results page; the site is a parameter of the URL builder.
+SEARCH_BASE_URL = "https://stays.example.invalid/searchresults.vi.html"
+# Seed of the collector's random draws in the named jobs.
+DRAW_SEED = 20251201
+# Draws made by the request sampler (1,000 per search of the 450-search season grid).
+SAMPLE_DRAWS = 450_000
+# Observations per collector run.
+RUN_SIZE = 100
+
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_input(spark, base_dir, "result_pages")
+
+
+def _cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_input(spark, base_dir, "search_cities")
+
+
+def search_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every city with every season check-in, its checkout and checkout weekday."""
+    return search.search_grid(_cities(spark, base_dir))
+
+
+def search_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The result-page URL of every search of the grid."""
+    return search.search_urls(search.search_grid(_cities(spark, base_dir)), SEARCH_BASE_URL)
+
+
+def sample_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Searches drawn uniformly with replacement from the grid, reproducibly."""
+    return search.sample_requests(search.search_grid(_cities(spark, base_dir)), SAMPLE_DRAWS, DRAW_SEED)
+
+
+def extract_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every property card of every stored page with its element texts."""
+    return cards.extract_cards(_pages(spark, base_dir)).drop("n_cards")
+
+
+def cards_to_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted card as a raw listing row."""
+    return cards.cards_to_raw_records(_pages(spark, base_dir))
+
+
+def pages_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One raw row per page with cards, from a randomly chosen card."""
+    return cards.pages_to_raw(_pages(spark, base_dir), DRAW_SEED)
+
+
+def collect_batch_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One collector run: the first pages with cards, one random card each, backed up and landed."""
+    store = _store(spark, "collect_batch_from_pages")
+    pages = cards.first_pages_with_cards(_pages(spark, base_dir), RUN_SIZE)
+    rows = cards.pages_to_raw(pages, DRAW_SEED)
+    store.write_version("collected", rows, 0)
+    batch = store.read_version("collected", rows.schema, 0)
+    landed = store.done_parts(star.RAW)
+    batch_id = (max(landed) + 1) if landed else 1
+    raw = batch.select(*star.RAW_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
+    backups.write_backups(raw, store.path("csv_backup"))
+    star.land_batches(store, raw)
+    return batch
+
+
+def page_card_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and check-in: pages, pages without cards, cards, sold-out and untitled cards."""
+    summary = cards.summarize_pages(_pages(spark, base_dir), ("city", "checkin_date"))
+    return summary.groupBy("city", "checkin_date").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("cards") == 0).alias("empty_pages"),
+        F.sum("cards").cast("bigint").alias("cards"),
+        F.sum("sold_out_cards").cast("bigint").alias("sold_out_cards"),
+        F.sum("untitled_cards").cast("bigint").alias("untitled_cards"),
+    )
+
+
+def grid_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search of the grid: raw rows, priced rows and stored pages covering it, zeros included."""
+    from starmart.functions import is_priced, parse_ymd
+
+    grid = search.search_grid(_cities(spark, base_dir)).select("city_no", "city", "checkin_date")
+    raw = _raw(spark, base_dir).withColumn("checkin_date", parse_ymd("checkin_date"))
+    raw_counts = raw.groupBy("city", "checkin_date").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.count_if(is_priced("price_vnd")).alias("priced_rows")
+    )
+    page_counts = _pages(spark, base_dir).groupBy("city", "checkin_date").agg(F.count(F.lit(1)).alias("pages"))
+    out = grid.join(raw_counts, ["city", "checkin_date"], "left").join(page_counts, ["city", "checkin_date"], "left")
+    return out.select(
+        "city_no",
+        "city",
+        "checkin_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("raw_rows", "priced_rows", "pages")],
+    )
+
+
+# --------------------------------------------------------------------------- backups
+
+
+def csv_backup_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write one CSV backup per raw batch and read all backups back."""
+    store = _store(spark, "csv_backup_batches")
+    backups.write_backups(_raw(spark, base_dir), store.path("csv_backup"))
+    return backups.read_backups(spark, store.path("csv_backup"))
+
+
+def restore_from_csv_backups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the staging table from the CSV backups alone."""
+    store = _store(spark, "restore_from_csv_backups")
+    backups.write_backups(_raw(spark, base_dir), store.path("csv_backup"))
+    restored = backups.read_backups(spark, store.path("csv_backup"))
+    store.write_parts("staging", stage_rows(restored), ["batch_id"], done=star.batch_ids(restored))
+    return store.read_parts("staging", STAGING_SCHEMA).select(*STAGING_SCHEMA.fieldNames())
