@@ -18,7 +18,7 @@ from starmart.operators.dimensions import (
     build_dim_hotels,
     publish_dim_hotels,
 )
-from starmart.operators import cards, quality, reports, search
+from starmart.operators import cards, history, quality, reports, search, sketches
 from starmart.operators.fact import build_fact
 from starmart.operators.staging import stage_rows
 from starmart.plans import star
@@ -359,3 +359,96 @@ def restore_from_csv_backups(spark: SparkSession, base_dir: str) -> DataFrame:
     restored = backups.read_backups(spark, store.path("csv_backup"))
     store.write_parts("staging", stage_rows(restored), ["batch_id"], done=star.batch_ids(restored))
     return store.read_parts("staging", STAGING_SCHEMA).select(*STAGING_SCHEMA.fieldNames())
+
+
+# --------------------------------------------------------------------------- histories
+
+
+
+
+def _staged_batches(spark: SparkSession, base_dir: str, name: str):
+    """A fresh store with every raw batch landed and staged; yields (store, loader, batch ids)."""
+    store = _store(spark, name)
+    star.land_batches(store, _raw(spark, base_dir))
+    loader = star.StarLoader(store)
+    landed = star.read_raw(store)
+    ids = store.done_parts(star.RAW)
+    for b in ids:
+        loader.stage(b, landed.where(F.col("batch_id") == b))
+    return store, loader, ids
+
+
+def merge_dim_hotels_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reference's hotel merge run batch by batch: renumbered keys, frozen attributes."""
+    store, loader, ids = _staged_batches(spark, base_dir, "merge_dim_hotels_literal")
+    latest_schema = history.latest_schema()
+    prev = None
+    for b in ids:
+        if b not in store.versions("latest"):
+            before = store.read_version("latest", latest_schema, prev) if prev is not None else None
+            store.write_version("latest", history.fold_latest(before, loader.staged(b)), b)
+        if b not in store.versions("dim_hotels_literal"):
+            dim = store.read_version("dim_hotels_literal", DIM_HOTELS_SCHEMA, prev) if prev is not None else None
+            latest = store.read_version("latest", latest_schema, b)
+            merged = history.literal_merge_step(dim, latest).select(*DIM_HOTELS_SCHEMA.fieldNames())
+            store.write_version("dim_hotels_literal", merged, b)
+        prev = b
+    return publish_dim_hotels(store.read_latest("dim_hotels_literal", DIM_HOTELS_SCHEMA))
+
+
+def merge_dim_date_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row the reference's run-by-run whole-row date union keeps."""
+    from starmart.operators.dimensions import dim_date_literal_history
+
+    return dim_date_literal_history(staged(spark, base_dir))
+
+
+def dim_hotels_changes_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch after the first: hotels whose latest rating or review changed, old and new values."""
+    store, loader, ids = _staged_batches(spark, base_dir, "dim_hotels_changes_per_batch")
+    for k, b in enumerate(ids):
+        stg = loader.staged(b)
+        loader.merge_dimensions(b, stg)
+        if k == 0 or store.is_done("changes", b):
+            continue
+        prev = store.read_version(star.DIM_HOTELS, DIM_HOTELS_SCHEMA, ids[k - 1])
+        cur = store.read_version(star.DIM_HOTELS, DIM_HOTELS_SCHEMA, b)
+        touched = stg.select("city", "hotel_name").distinct()
+        changes = history.dimension_changes(prev, cur, touched, b)
+        store.write_parts("changes", changes, ["batch_id"], done=[b])
+    schema = history.CHANGES_SCHEMA
+    return store.read_parts("changes", schema).select(*schema.fieldNames())
+
+
+def upsert_latest_stay_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest price per stay, merged batch by batch into a stored table."""
+    store, loader, ids = _staged_batches(spark, base_dir, "upsert_latest_stay_prices")
+    schema = history.LATEST_STAY_SCHEMA
+    for b in ids:
+        if b in store.versions("latest_stay_prices"):
+            continue
+        stored = store.read_latest("latest_stay_prices", schema, below=b)
+        store.write_version("latest_stay_prices", history.upsert_latest_stays(stored, loader.staged(b)), b)
+    return store.read_latest("latest_stay_prices", schema)
+
+
+# --------------------------------------------------------------------------- sketches
+
+
+def approx_distinct_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct hotel names per city (HyperLogLog++, 1% standard error)."""
+    rows = staged(spark, base_dir).where(F.col("city").isNotNull() & F.col("hotel_name").isNotNull())
+    return sketches.approx_distinct(rows, "city", "hotel_name").select("city", F.col("approx").alias("approx_hotels"))
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile price per city, with the exact row count."""
+    rows = staged(spark, base_dir).where(F.col("price_vnd").isNotNull())
+    q = sketches.approx_quantiles(rows, "city", "price_vnd", (0.5, 0.9, 0.99))
+    return q.select("city", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
+
+
+def heavy_hitter_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels holding at least 1% of named observations, counted in bounded memory."""
+    rows = staged(spark, base_dir).where(F.col("city").isNotNull() & F.col("hotel_name").isNotNull())
+    return sketches.heavy_hitters(rows, ("city", "hotel_name"))
