@@ -44,6 +44,8 @@ def _spread(pages: DataFrame) -> DataFrame:
     Parsing is CPU-bound Python; a large Parquet file read as one split would otherwise parse
     in one task. Hashing on page_id keeps the spread deterministic on retry.
     """
+    if pages.isStreaming:
+        return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
         return pages.repartition(cores, "page_id")

@@ -1 +1,226 @@
-"""Streaming jobs: ``job(spark, base_dir) -> DataFrame`` (filled in below)."""
+"""Structured Streaming jobs: ``job(spark, base_dir) -> DataFrame``.
+
+Each job reads a file stream (the landed raw store, one file per trigger, or the stored result
+pages), keeps its progress in a checkpoint folder under the run's store, and writes through a
+sink that is idempotent per micro-batch: the file sink's commit log, or ``foreachBatch`` writing
+a batch-id-keyed partition or table version. A restart therefore neither drops nor repeats a row.
+The jobs run with an ``availableNow`` trigger (process everything there is, then stop); the same
+plans run continuously with a processing-time trigger.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.config import new_run_dir
+from starmart.functions import is_priced, parse_utc_timestamp
+from starmart.operators.cards import pages_to_raw
+from starmart.operators.dimensions import HOTEL_KEY, LATEST_ORDER
+from starmart.operators.relational import null_safe_on
+from starmart.operators.reports import STAY, price_change_events
+from starmart.operators.staging import stage_rows, usable_rows
+from starmart.plans import star
+from starmart.schemas import RAW_SCHEMA, RESULT_PAGES_SCHEMA, STAGING_SCHEMA
+from starmart.sources import fs
+from starmart.sources.inputs import read_input
+from starmart.sources.store import TableStore
+
+DRAW_SEED = 20251201
+FILES_PER_TRIGGER = 1
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A Parquet file stream over a folder, or over a single stored file (matched by a glob)."""
+    source = path if fs.is_dir(spark, path) else path[:-1] + f"[{path[-1]}]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+
+
+def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str) -> tuple[TableStore, DataFrame]:
+    store = TableStore(spark, new_run_dir(spark, name))
+    star.land_batches(store, read_input(spark, base_dir, "raw_listings"))
+    return store, file_stream(spark, store.path(star.RAW), RAW_SCHEMA)
+
+
+def _run(writer, store: TableStore, name: str) -> None:
+    q = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
+def _upsert_version(store: TableStore, table: str, schema: T.StructType, keys, updates: DataFrame, epoch: int) -> None:
+    """Replace the rows of ``keys`` present in ``updates``; store the result as version ``epoch``."""
+    if epoch in store.versions(table):
+        return
+    prev = store.read_latest(table, schema, below=epoch)
+    kept = prev.join(updates, null_safe_on(prev, updates, keys), "left_anti")
+    store.write_version(table, kept.unionByName(updates.select(*schema.fieldNames())), epoch)
+
+
+# ------------------------------------------------------------------------------- jobs
+
+
+def run_stage_stream(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Run (or resume) the staging stream into ``store``; return the staging table."""
+    writer = stage_rows(raw).writeStream.format("parquet").option("path", store.path("staging")).partitionBy("batch_id")
+    _run(writer, store, "staging")
+    return store.spark.read.schema(STAGING_SCHEMA).parquet(store.path("staging")).select(*STAGING_SCHEMA.fieldNames())
+
+
+def stream_stage_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage raw rows as they land, appending to a staging table stored by batch_id."""
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_stage_listings")
+    return run_stage_stream(store, raw)
+
+
+HOTEL_STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("hotel_name", T.StringType()),
+        T.StructField("latest_rating", T.DoubleType()),
+        T.StructField("latest_review_text", T.StringType()),
+        T.StructField("latest_review_count", T.LongType()),
+    ]
+)
+
+
+def stream_latest_hotel_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hotel's latest rating and review, kept as streaming state and upserted into a table.
+
+    The per-hotel maximum by the latest order lives in Spark's state store; each micro-batch
+    emits the hotels it changed, which replace their rows in the state table.
+    """
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_latest_hotel_state")
+    best = F.max(F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("m")
+    state = stage_rows(raw).groupBy(*HOTEL_KEY).agg(best).select(
+        *HOTEL_KEY,
+        F.col("m.rating").alias("latest_rating"),
+        F.col("m.review_score_text").alias("latest_review_text"),
+        F.col("m.review_count").alias("latest_review_count"),
+    )
+
+    def upsert(df: DataFrame, epoch: int) -> None:
+        _upsert_version(store, "hotel_state", HOTEL_STATE_SCHEMA, HOTEL_KEY, df, epoch)
+
+    _run(state.writeStream.outputMode("update").foreachBatch(upsert), store, "hotel_state")
+    return store.read_latest("hotel_state", HOTEL_STATE_SCHEMA)
+
+
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("priced_rows", T.LongType()),
+    ]
+)
+
+
+def stream_city_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scraped and priced rows per city and clock hour of observation, late rows included.
+
+    No watermark: every window's count stays open in the state store, so a row however late
+    still counts; the state holds one row per city and hour.
+    """
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_city_hourly_counts")
+    rows = raw.withColumn("ts", parse_utc_timestamp("crawl_time")).where(F.col("ts").isNotNull())
+    counts = rows.groupBy("city", F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_priced("price_vnd")).alias("priced_rows")
+    )
+    out = counts.select(
+        "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "priced_rows"
+    )
+
+    def upsert(df: DataFrame, epoch: int) -> None:
+        _upsert_version(store, "hourly_counts", HOURLY_SCHEMA, ("city", "window_start"), df, epoch)
+
+    _run(out.writeStream.outputMode("update").foreachBatch(upsert), store, "hourly_counts")
+    return store.read_latest("hourly_counts", HOURLY_SCHEMA)
+
+
+OBS_SCHEMA = T.StructType(
+    [STAGING_SCHEMA[c] for c in (*STAY, "crawl_time", "price_vnd")] + [T.StructField("epoch", T.LongType())]
+)
+ALERT_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("hotel_name", T.StringType()),
+        T.StructField("checkin_date", T.DateType()),
+        T.StructField("crawl_time", T.TimestampType()),
+        T.StructField("prev_price", T.LongType()),
+        T.StructField("price_vnd", T.LongType()),
+        T.StructField("change_pct", T.DoubleType()),
+    ]
+)
+
+
+def stream_price_drop_alerts(spark: SparkSession, base_dir: str, drop_pct: float = 20.0) -> DataFrame:
+    """Alerts for observations at least ``drop_pct`` percent below the stay's previous price.
+
+    A late observation can change the predecessor of later ones, so each micro-batch recomputes
+    the alerts of exactly the stays it touched, from their stored observations plus the new
+    ones, and replaces those stays' alerts. The result is the same whatever the arrival order.
+    """
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts")
+    obs = usable_rows(stage_rows(raw)).select(*STAY, "crawl_time", "price_vnd")
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        if epoch in store.versions("alerts"):
+            return
+        if not store.is_done("observations", epoch):
+            store.write_parts("observations", df.withColumn("epoch", F.lit(epoch).cast("bigint")), ["epoch"], done=[epoch])
+        seen = store.read_parts("observations", OBS_SCHEMA, "epoch").where(F.col("epoch") <= epoch)
+        touched = seen.where(F.col("epoch") == epoch).select(*STAY).distinct()
+        history = seen.join(touched, list(STAY), "left_semi")
+        fresh = price_change_events(history).where(F.col("change_pct") <= -drop_pct)
+        prev = store.read_latest("alerts", ALERT_SCHEMA, below=epoch)
+        kept = prev.join(touched, list(STAY), "left_anti")
+        store.write_version("alerts", kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), epoch)
+
+    _run(obs.writeStream.foreachBatch(apply), store, "alerts")
+    return store.read_latest("alerts", ALERT_SCHEMA)
+
+
+def run_refresh_stream(store: TableStore, raw: DataFrame) -> star.StarLoader:
+    """Run (or resume) the star refresh stream into ``store``."""
+    loader = star.StarLoader(store)
+
+    def apply(df: DataFrame, epoch: int) -> None:
+        loader.apply(epoch, df)
+
+    _run(raw.writeStream.foreachBatch(apply), store, "star")
+    return loader
+
+
+def refresh_star_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The star refresh per micro-batch: stage, merge both dimensions, append facts."""
+    store, raw = _landed_raw_stream(spark, base_dir, "refresh_star_stream")
+    return run_refresh_stream(store, raw).fact()
+
+
+COLLECTED_COLUMNS = ("page_id", "card_no", *star.RAW_COLUMNS)
+
+
+def stream_pages_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newly stored result pages to raw rows (one random card per page), appended per micro-batch.
+
+    Each micro-batch lands as its own raw batch (batch_id = the micro-batch id), so a replayed
+    micro-batch replaces itself.
+    """
+    store = TableStore(spark, new_run_dir(spark, "stream_pages_to_raw"))
+    pages = file_stream(spark, f"{base_dir.rstrip('/')}/result_pages.parquet", RESULT_PAGES_SCHEMA)
+    rows = pages_to_raw(pages, DRAW_SEED)
+
+    def land(df: DataFrame, epoch: int) -> None:
+        if not store.is_done("raw_collected", epoch):
+            out = df.withColumn("batch_id", F.lit(epoch).cast("bigint"))
+            store.write_parts("raw_collected", out, ["batch_id"], done=[epoch])
+
+    _run(rows.writeStream.foreachBatch(land), store, "pages")
+    schema = T.StructType(
+        [T.StructField("page_id", T.LongType()), T.StructField("card_no", T.LongType())]
+        + [RAW_SCHEMA[c] for c in star.RAW_COLUMNS]
+        + [T.StructField("batch_id", T.LongType())]
+    )
+    return store.read_parts("raw_collected", schema).select(*COLLECTED_COLUMNS)
