@@ -452,3 +452,20 @@ def heavy_hitter_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hotels holding at least 1% of named observations, counted in bounded memory."""
     rows = staged(spark, base_dir).where(F.col("city").isNotNull() & F.col("hotel_name").isNotNull())
     return sketches.heavy_hitters(rows, ("city", "hotel_name"))
+
+
+# --------------------------------------------------------------------------- names
+
+
+def hotel_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels recorded under spellings that differ only in case, Unicode form or white space."""
+    from starmart.operators.names import hotel_name_variants as variants
+
+    return variants(staged(spark, base_dir))
+
+
+def hotel_name_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of near-identical hotel names within a city (transitive one-edit links)."""
+    from starmart.operators.names import hotel_name_components as components
+
+    return components(staged(spark, base_dir))
