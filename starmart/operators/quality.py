@@ -15,7 +15,6 @@ from starmart.functions import (
     strip_ws,
     weekday_name_vn,
 )
-from starmart.operators.relational import broadcast_if_small
 from starmart.schemas import RAW_SCHEMA, SOLD_OUT
 
 RAW_FIELDS = tuple(RAW_SCHEMA.fieldNames())
@@ -84,13 +83,14 @@ def late_rows(raw: DataFrame) -> DataFrame:
     """Raw rows observed before the newest observation landed by any earlier batch.
 
     The newest time per batch is one row per batch; a running maximum over earlier batches gives
-    each batch's watermark, and that small table is broadcast back to the rows.
+    each batch's watermark; that table (one row per batch) is joined back, and adaptive
+    execution broadcasts it from its measured size.
     """
     rows = raw.withColumn("crawl_ts", parse_utc_timestamp("crawl_time")).where(F.col("crawl_ts").isNotNull())
     per_batch = raw.groupBy("batch_id").agg(F.max(parse_utc_timestamp("crawl_time")).alias("_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("batch_id", F.max("_max").over(earlier).alias("watermark"))
-    joined = rows.join(broadcast_if_small(marks), "batch_id")
+    joined = rows.join(marks, "batch_id")
     late = joined.where(F.col("crawl_ts") < F.col("watermark"))
     secs = (F.unix_seconds("watermark") - F.unix_seconds("crawl_ts")).cast("bigint")
     return late.select(*RAW_FIELDS, "crawl_ts", "watermark", secs.alias("late_seconds"))

@@ -8,6 +8,7 @@ what they read back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,14 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_input(spark, base_dir, "raw_listings")
 
 
-def staged(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging rows of all raw listings, in memory."""
-    return stage_rows(_raw(spark, base_dir))
+def staged(spark: SparkSession, base_dir: str, reuse: bool = False) -> DataFrame:
+    """Staging rows of all raw listings, in memory.
+
+    With ``reuse`` the rows are persisted (memory, spilling to disk) for jobs that run several
+    actions over them; a lost executor's blocks are recomputed from the scan.
+    """
+    stg = stage_rows(_raw(spark, base_dir))
+    return stg.persist(StorageLevel.MEMORY_AND_DISK) if reuse else stg
 
 
 # --------------------------------------------------------------------------- star schema
@@ -127,7 +133,7 @@ def land_raw_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _fact_with(spark: SparkSession, base_dir: str, carry: tuple[str, ...]) -> DataFrame:
     stg = staged(spark, base_dir)
-    return build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=carry)
+    return build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=carry, stored_dims=False)
 
 
 def new_hotels_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +149,7 @@ def batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_staging_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: staging rows against fact rows, with the reasons rows miss the fact."""
     stg = staged(spark, base_dir)
-    fact = build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=("batch_id",))
+    fact = build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=("batch_id",), stored_dims=False)
     return reports.reconcile_staging_fact(stg, fact)
 
 
@@ -172,7 +178,7 @@ def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.hot_hotels(staged(spark, base_dir))
+    return reports.hot_hotels(staged(spark, base_dir, reuse=True))
 
 
 def city_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,3 +475,27 @@ def hotel_name_components(spark: SparkSession, base_dir: str) -> DataFrame:
     from starmart.operators.names import hotel_name_components as components
 
     return components(staged(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- models
+
+
+def predict_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted price of every held-out observation."""
+    from starmart.operators import models
+
+    return models.predict_price(staged(spark, base_dir, reuse=True))
+
+
+def predict_sold_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sold-out probability of every held-out raw row."""
+    from starmart.operators import models
+
+    return models.predict_sold_out(_raw(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def kmeans_price_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels clustered by their price profile."""
+    from starmart.operators import models
+
+    return models.kmeans_price_profiles(staged(spark, base_dir, reuse=True))

@@ -61,7 +61,7 @@ def build_star(raw: DataFrame) -> Star:
     stg = stage_rows(raw)
     dim_hotels = build_dim_hotels(stg)
     dim_date = build_dim_date(stg)
-    return Star(stg, dim_hotels, dim_date, build_fact(stg, dim_hotels, dim_date))
+    return Star(stg, dim_hotels, dim_date, build_fact(stg, dim_hotels, dim_date, stored_dims=False))
 
 
 def batch_ids(df: DataFrame) -> list[int]:

@@ -18,4 +18,17 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = _SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A small input stored as one Parquet row group would otherwise be parsed and staged by a
+    single task. Large inputs already scan as many splits and are left untouched, so they never
+    pay an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -28,7 +28,8 @@ from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 
 DRAW_SEED = 20251201
-FILES_PER_TRIGGER = 1
+# Files read per micro-batch; the landed store holds a few files per batch.
+FILES_PER_TRIGGER = 8
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
