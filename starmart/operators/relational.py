@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped to every task instead of being shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
+# Largest stored table (bytes of Parquet on storage) broadcast without counting its rows.
+BROADCAST_MAX_STORED_BYTES = 32 * 1024 * 1024
+# Most rows numbered by one sorted window in a single task; larger sets use range partitions.
+SINGLE_TASK_KEYS = 1_000_000
 
 _POS_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -41,9 +45,14 @@ def assign_consecutive_keys(df: DataFrame, order_cols: Sequence[str], key_col: s
     range-partitioned on the order, sorted within each partition and tagged with their partition
     and position; that tagging is checkpointed, since range bounds are sampled and could differ
     on recomputation. Per-partition counts (one row per partition) give each partition its
-    offset, which is broadcast back.
+    offset, which is broadcast back. Sets counted to hold at most ``SINGLE_TASK_KEYS`` rows are
+    numbered by one sorted window instead, which costs fewer jobs.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
+    if df.count() <= SINGLE_TASK_KEYS:
+        # Counted to be small: one sorted window numbers them directly.
+        key = (F.lit(start - 1).cast("bigint") + F.row_number().over(Window.orderBy(*order))).alias(key_col)
+        return df.select(key, *[c for c in df.columns if c != key_col])
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -63,6 +72,17 @@ def assign_consecutive_keys(df: DataFrame, order_cols: Sequence[str], key_col: s
     return keyed.select(key, *[c for c in df.columns if c != key_col])
 
 
+def broadcast_if_stored_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_STORED_BYTES) -> DataFrame:
+    """Broadcast a table read from storage when its files are within ``max_bytes``.
+
+    The size comes from the file system, with no Spark job; above the bound the join shuffles.
+    """
+    from starmart.sources.fs import stored_bytes
+
+    files = df.inputFiles()
+    return F.broadcast(df) if files and stored_bytes(df.sparkSession, files) <= max_bytes else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a dimension only after counting that it is within ``max_rows``.
 

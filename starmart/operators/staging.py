@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import (
-    is_priced,
     parse_price,
     parse_rating,
     parse_utc_timestamp,
@@ -24,8 +23,12 @@ from starmart.schemas import SOLD_OUT
 
 
 def filter_priced(df: DataFrame, col: str = "price_vnd", sold_out: str = SOLD_OUT) -> DataFrame:
-    """Keep rows whose price text is present, not the sold-out text, and holds an ASCII digit."""
-    return df.where(is_priced(col, sold_out))
+    """Keep rows whose price text is present, not the sold-out text, and holds an ASCII digit.
+
+    Written as a plain conjunction so the not-NULL and not-equal parts reach the Parquet scan.
+    """
+    p = F.col(col)
+    return df.where(p.isNotNull() & (p != F.lit(sold_out)) & p.rlike("[0-9]"))
 
 
 def stage_rows(raw: DataFrame, strict_dates: bool = False) -> DataFrame:

@@ -16,6 +16,7 @@ dimensions and the dimensions before the fact, so no fact row ever lacks its hot
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -109,13 +110,22 @@ class StarLoader:
         return df.where(F.col("load_id") == load_id).select(*STAGING_SCHEMA.fieldNames())
 
     def merge_dimensions(self, load_id: int, stg: DataFrame) -> None:
+        """Merge the load into both dimensions; the two are independent and run as concurrent jobs."""
         s = self.store
-        if load_id not in s.versions(DIM_HOTELS):
-            prev = s.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA, below=load_id)
-            s.write_version(DIM_HOTELS, merge_dim_hotels(prev, stg), load_id)
-        if load_id not in s.versions(DIM_DATE):
-            prev = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA, below=load_id)
-            s.write_version(DIM_DATE, merge_dim_date(prev, build_dim_date(stg)), load_id)
+
+        def hotels() -> None:
+            if load_id not in s.versions(DIM_HOTELS):
+                prev = s.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA, below=load_id)
+                s.write_version(DIM_HOTELS, merge_dim_hotels(prev, stg), load_id)
+
+        def dates() -> None:
+            if load_id not in s.versions(DIM_DATE):
+                prev = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA, below=load_id)
+                s.write_version(DIM_DATE, merge_dim_date(prev, build_dim_date(stg)), load_id)
+
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for f in [pool.submit(hotels), pool.submit(dates)]:
+                f.result()
 
     def append_fact(self, load_id: int, stg: DataFrame) -> None:
         s = self.store

@@ -40,3 +40,12 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size on storage of the given files (no Spark job)."""
+    total = 0
+    for path in paths:
+        f, p = _fs(spark, path)
+        total += int(f.getFileStatus(p).getLen())
+    return total
