@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import parse_ymd, utc_date
 from starmart.operators.aggregates import join_on_keys, lower_median
+from starmart.operators.sequential import scan_in_order
 from starmart.operators.staging import usable_rows
 from starmart.schemas import SEASON_DAYS, SEASON_START, SOLD_OUT
 
@@ -119,31 +120,32 @@ def hotel_rating_history(stg: DataFrame) -> DataFrame:
     """Versioned rating history per hotel: one row per run of consecutive equal ratings.
 
     Rows are ordered by crawl time, then rating, review count and label. Exact repeats are
-    collapsed first (with their count), which leaves the order and the runs unchanged.
+    collapsed first (with their count), which leaves the order and the runs unchanged. The
+    ordered scans split a hotel too large for one task across several (``scan_in_order``).
     """
+    order = ["crawl_time", "rating", "review_count", "review_score_text"]
     rows = (
         _named(stg)
         .where(F.col("crawl_time").isNotNull())
-        .groupBy(*HOTEL, "crawl_time", "rating", "review_count", "review_score_text")
+        .groupBy(*HOTEL, *order)
         .agg(_count().alias("_rows"))
     )
-    w = Window.partitionBy(*HOTEL).orderBy("crawl_time", "rating", "review_count", "review_score_text")
-    prev = F.lag("rating").over(w)
-    marked = rows.withColumn("_change", F.when(prev.isNull() | (prev != F.col("rating")), 1).otherwise(0))
-    numbered = marked.withColumn("version_no", F.sum("_change").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = numbered.groupBy(*HOTEL, "version_no").agg(
-        F.first("rating").alias("rating"), F.min("crawl_time").alias("valid_from"), F.sum("_rows").alias("rows")
+    marked = scan_in_order(rows, HOTEL, order, lag=["rating"]).withColumn(
+        "_change", F.when(F.col("prev_rating").isNull() | (F.col("prev_rating") != F.col("rating")), 1).otherwise(0)
     )
-    vw = Window.partitionBy(*HOTEL).orderBy("version_no")
-    nxt = F.lead("valid_from").over(vw)
-    return versions.select(
-        *HOTEL,
-        F.col("version_no").cast("bigint").alias("version_no"),
-        "rating",
-        "valid_from",
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-        F.col("rows").cast("bigint").alias("rows"),
+    numbered = scan_in_order(marked.drop("prev_rating"), HOTEL, order, running_sum=["_change"])
+    versions = numbered.groupBy(*HOTEL, F.col("cum__change").cast("bigint").alias("version_no")).agg(
+        F.min_by("rating", "crawl_time").alias("rating"),
+        F.min("crawl_time").alias("valid_from"),
+        F.sum("_rows").cast("bigint").alias("rows"),
+    )
+    nxt = versions.select(
+        *HOTEL, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    )
+    keys = [*HOTEL, "version_no"]
+    out = join_on_keys(versions, nxt, keys, "left")
+    return out.select(
+        *HOTEL, "version_no", "rating", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "rows"
     )
 
 
@@ -165,10 +167,10 @@ def city_price_rank(stg: DataFrame) -> DataFrame:
     """Hotels ranked within their city by lower-median price (dense rank, 1 is cheapest)."""
     priced = _named(stg).where(F.col("price_vnd").isNotNull())
     med = lower_median(priced, HOTEL, "price_vnd", "median_price")
-    levels = med.select("city", "median_price").distinct()
-    levels = levels.withColumn(
-        "price_rank", F.dense_rank().over(Window.partitionBy("city").orderBy("median_price")).cast("bigint")
-    )
+    # Dense rank = position among the city's distinct medians, as a running count over them.
+    levels = med.select("city", "median_price").distinct().withColumn("_one", F.lit(1))
+    levels = scan_in_order(levels, ["city"], ["median_price"], running_sum=["_one"])
+    levels = levels.select("city", "median_price", F.col("cum__one").cast("bigint").alias("price_rank"))
     return med.join(levels, ["city", "median_price"]).select(*HOTEL, "median_price", "price_rank")
 
 
@@ -211,12 +213,13 @@ def price_change_events(stg: DataFrame) -> DataFrame:
     """Every change of a stay's observed price, in (crawl time, price) order, with the relative change.
 
     Identical (stay, time, price) observations are collapsed first: they never change the price
-    and do not move any other row's predecessor.
+    and do not move any other row's predecessor. The ordered scan splits a stay too large for
+    one task across several.
     """
     rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct()
-    w = Window.partitionBy(*STAY).orderBy("crawl_time", "price_vnd")
-    prev = F.lag("price_vnd").over(w)
-    with_prev = rows.withColumn("prev_price", prev)
+    with_prev = scan_in_order(rows, STAY, ["crawl_time", "price_vnd"], lag=["price_vnd"]).withColumnRenamed(
+        "prev_price_vnd", "prev_price"
+    )
     out = with_prev.where(F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price_vnd")))
     pct = F.when(
         F.col("prev_price") != 0,
