@@ -78,6 +78,7 @@ def land_batches(store: TableStore, raw: DataFrame, only: list[int] | None = Non
     or half-stores a batch.
     """
     check_schema(raw, RAW_SCHEMA)
+    store.ensure_table(RAW, RAW_SCHEMA)
     wanted = batch_ids(raw) if only is None else sorted(only)
     done = set(store.done_parts(RAW))
     pending = [b for b in wanted if b not in done]

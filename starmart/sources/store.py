@@ -43,6 +43,16 @@ class TableStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def ensure_table(self, table: str, schema: T.StructType) -> None:
+        """Create the table's folder with an empty, schema-carrying file if the table is absent.
+
+        The file sits in ``_schema`` (readers skip names starting with '_'), so an existing
+        table is left exactly as it is and a new one documents its declared schema.
+        """
+        marker = f"{self.path(table)}/_schema"
+        if not fs.exists(self.spark, marker):
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(marker)
+
     # ----------------------------------------------------------------- partitioned tables
     def _marker_dir(self, table: str) -> str:
         return f"{self.root}/{_DONE}/{table}"
