@@ -23,8 +23,14 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space (Spark's trim removes spaces only)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (Spark's trim removes spaces only).
+
+    The regular expression only runs when the first or last character is white space, which
+    few values have; the check itself looks at two one-character substrings.
+    """
+    text = _col(c)
+    edge = F.substring(text, 1, 1).rlike(WHITE_SPACE_CLASS) | F.substring(text, -1, 1).rlike(WHITE_SPACE_CLASS)
+    return F.when(edge, F.regexp_replace(text, _EDGE_WS, "")).otherwise(text)
 
 
 def ascii_digits_long(c) -> Column:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import parse_ymd, utc_date
 from starmart.operators.aggregates import join_on_keys, lower_median
-from starmart.operators.sequential import scan_in_order
+from starmart.operators.sequential import largest_group, scan_in_order
 from starmart.operators.staging import usable_rows
 from starmart.schemas import SEASON_DAYS, SEASON_START, SOLD_OUT
 
@@ -129,11 +130,13 @@ def hotel_rating_history(stg: DataFrame) -> DataFrame:
         .where(F.col("crawl_time").isNotNull())
         .groupBy(*HOTEL, *order)
         .agg(_count().alias("_rows"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    marked = scan_in_order(rows, HOTEL, order, lag=["rating"]).withColumn(
+    big = largest_group(rows, HOTEL)
+    marked = scan_in_order(rows, HOTEL, order, lag=["rating"], largest=big).withColumn(
         "_change", F.when(F.col("prev_rating").isNull() | (F.col("prev_rating") != F.col("rating")), 1).otherwise(0)
     )
-    numbered = scan_in_order(marked.drop("prev_rating"), HOTEL, order, running_sum=["_change"])
+    numbered = scan_in_order(marked.drop("prev_rating"), HOTEL, order, running_sum=["_change"], largest=big)
     versions = numbered.groupBy(*HOTEL, F.col("cum__change").cast("bigint").alias("version_no")).agg(
         F.min_by("rating", "crawl_time").alias("rating"),
         F.min("crawl_time").alias("valid_from"),
@@ -216,7 +219,7 @@ def price_change_events(stg: DataFrame) -> DataFrame:
     and do not move any other row's predecessor. The ordered scan splits a stay too large for
     one task across several.
     """
-    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct()
+    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct().persist(StorageLevel.MEMORY_AND_DISK)
     with_prev = scan_in_order(rows, STAY, ["crawl_time", "price_vnd"], lag=["price_vnd"]).withColumnRenamed(
         "prev_price_vnd", "prev_price"
     )
