@@ -104,13 +104,10 @@ def refresh_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def merge_dim_hotels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hotel dimension maintained batch by batch: stable keys, refreshed attributes."""
     store = _store(spark, "merge_dim_hotels")
-    raw = _raw(spark, base_dir)
-    star.land_batches(store, raw)
+    star.land_batches(store, _raw(spark, base_dir))
     loader = star.StarLoader(store)
-    landed = star.read_raw(store)
-    for b in store.done_parts(star.RAW):
-        stg = loader.stage(b, landed.where(F.col("batch_id") == b))
-        loader.merge_dimensions(b, stg)
+    for b in loader.stage_landed_batches():
+        loader.merge_dimensions(b, loader.staged(b))
     return loader.dim_hotels()
 
 
@@ -377,11 +374,7 @@ def _staged_batches(spark: SparkSession, base_dir: str, name: str):
     store = _store(spark, name)
     star.land_batches(store, _raw(spark, base_dir))
     loader = star.StarLoader(store)
-    landed = star.read_raw(store)
-    ids = store.done_parts(star.RAW)
-    for b in ids:
-        loader.stage(b, landed.where(F.col("batch_id") == b))
-    return store, loader, ids
+    return store, loader, loader.stage_landed_batches()
 
 
 def merge_dim_hotels_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:

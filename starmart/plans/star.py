@@ -143,11 +143,39 @@ class StarLoader:
         self.merge_dimensions(load_id, stg)
         self.append_fact(load_id, stg)
 
+    def stage_landed_batches(self) -> list[int]:
+        """Stage every landed batch not yet staged, in one partitioned write; return all batch ids."""
+        s = self.store
+        loads = s.done_parts(RAW)
+        pending = [b for b in loads if not s.is_done(STAGING, b)]
+        if pending:
+            raw = read_raw(s).where(F.col("batch_id").isin(pending))
+            s.write_parts(STAGING, stage_rows(raw).withColumn("load_id", F.col("batch_id")), ["load_id", "batch_id"], done=pending)
+        return loads
+
     def apply_landed_batches(self) -> None:
-        """Apply every landed raw batch, ascending, each as its own load."""
-        raw = read_raw(self.store)
-        for b in self.store.done_parts(RAW):
-            self.apply(b, raw.where(F.col("batch_id") == b))
+        """Apply every landed raw batch, ascending, each as its own load.
+
+        Pending batches are staged together in one partitioned write (each batch its own
+        partition and completion mark), then the dimensions are merged batch after batch, then
+        the pending batches' fact rows are appended in one partitioned write. Hotel keys never
+        change once given and dates are only added, so a batch's fact rows joined with the
+        final dimensions carry exactly the keys they would have had at their own batch. The
+        order staging, dimensions, fact holds for every batch, and every step resumes where it
+        stopped.
+        """
+        s = self.store
+        loads = self.stage_landed_batches()
+        for b in loads:
+            self.merge_dimensions(b, self.staged(b))
+        missing = [b for b in loads if not s.is_done(FACT, b)]
+        if missing:
+            schema = with_columns(STAGING_SCHEMA, load_id=T.LongType())
+            stg = s.spark.read.schema(schema).parquet(s.path(STAGING)).where(F.col("load_id").isin(missing))
+            hotels = s.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA)
+            dates = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA)
+            fact = build_fact(stg, hotels, dates, carry=("load_id",))
+            s.write_parts(FACT, fact, ["load_id"], done=missing)
 
     def fact(self) -> DataFrame:
         schema = with_columns(FACT_SCHEMA, load_id=T.LongType())
