@@ -39,6 +39,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed versions and completed partitions seen so far, per table. The store assumes
+        # a single writer, so after one listing these stay current as this object writes; they
+        # spare object stores a listing per lookup.
+        self._versions: dict[str, set[int]] = {}
+        self._done: dict[str, set[int]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -57,16 +62,24 @@ class TableStore:
     def _marker_dir(self, table: str) -> str:
         return f"{self.root}/{_DONE}/{table}"
 
+    def _done_set(self, table: str) -> set[int]:
+        if table not in self._done:
+            names = fs.list_names(self.spark, self._marker_dir(table))
+            self._done[table] = {int(n) for n in names if n.lstrip("-").isdigit()}
+        return self._done[table]
+
     def done_parts(self, table: str) -> list[int]:
         """Partition values (batch ids) whose write completed."""
-        return sorted(int(n) for n in fs.list_names(self.spark, self._marker_dir(table)) if n.lstrip("-").isdigit())
+        return sorted(self._done_set(table))
 
     def is_done(self, table: str, part: int) -> bool:
-        return fs.exists(self.spark, f"{self._marker_dir(table)}/{int(part)}")
+        return int(part) in self._done_set(table)
 
     def mark_done(self, table: str, parts: Iterable[int]) -> None:
+        done = self._done_set(table)
         for p in parts:
             fs.touch(self.spark, f"{self._marker_dir(table)}/{int(p)}")
+            done.add(int(p))
 
     def write_parts(
         self,
@@ -103,11 +116,14 @@ class TableStore:
 
     # ------------------------------------------------------------------ versioned tables
     def versions(self, table: str) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.path(table)):
-            if name.startswith("v=") and fs.exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        """Committed versions (those whose folder holds ``_SUCCESS``), ascending."""
+        if table not in self._versions:
+            found = set()
+            for name in fs.list_names(self.spark, self.path(table)):
+                if name.startswith("v=") and fs.exists(self.spark, f"{self.path(table)}/{name}/_SUCCESS"):
+                    found.add(int(name[2:]))
+            self._versions[table] = found
+        return sorted(self._versions[table])
 
     def latest_version(self, table: str, below: int | None = None) -> int | None:
         vs = [v for v in self.versions(table) if below is None or v < below]
@@ -118,7 +134,9 @@ class TableStore:
         return f"{self.path(table)}/v={version:+021d}".replace("v=+", "v=")
 
     def write_version(self, table: str, df: DataFrame, version: int) -> None:
+        self.versions(table)
         df.write.mode("overwrite").parquet(self._version_path(table, version))
+        self._versions[table].add(int(version))
 
     def read_version(self, table: str, schema: T.StructType, version: int | None) -> DataFrame:
         if version is None:
