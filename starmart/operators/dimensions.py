@@ -1,4 +1,4 @@
-"""Hotel and date dimensions: build, merge batch by batch, and the reference-parity variants."""
+"""Hotel and date dimensions: build, merge batch by batch, and the legacy-parity variants."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def merge_dim_hotels(dim: DataFrame, stg_batch: DataFrame) -> DataFrame:
 
 
 def merge_dim_hotels_literal(dim: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The reference's hotel merge, kept for parity checks.
+    """The legacy warehouse scripts' hotel merge, kept for parity checks.
 
     Candidates already present under plain equality are dropped (so a NULL city or name is added
     again every time), existing rows keep their old attributes, and every row is renumbered
@@ -114,7 +114,7 @@ def date_attributes(dates: DataFrame, label_col: str | None = None, holidays=PEA
     """Calendar attributes of each ``date_key``.
 
     The weekday name comes from the date itself, or from ``label_col`` when given (the raw
-    label, for parity with the reference).
+    label, for parity with the legacy scripts).
     """
     d = F.col("date_key")
     name = weekday_name_vn(d) if label_col is None else F.col(label_col)
@@ -142,7 +142,7 @@ def merge_dim_date(dim: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def build_dim_date_literal(stg: DataFrame, holidays=PEAK_HOLIDAYS) -> DataFrame:
-    """The reference's date dimension: each date takes the smallest raw label paired with it.
+    """The legacy date dimension: each date takes the smallest raw label paired with it.
 
     The raw label names the checkout's weekday, so a date seen only as a check-in carries the
     next day's name. Distinct pairs are taken first so the string minimum aggregates few rows.
@@ -152,12 +152,12 @@ def build_dim_date_literal(stg: DataFrame, holidays=PEAK_HOLIDAYS) -> DataFrame:
 
 
 def merge_dim_date_literal(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The reference's date merge: a whole-row distinct union, which can keep one date twice."""
+    """The legacy date merge: a whole-row distinct union, which can keep one date twice."""
     return union_distinct(old, new)
 
 
 def dim_date_literal_history(stg: DataFrame, holidays=PEAK_HOLIDAYS) -> DataFrame:
-    """Every row the reference's run-by-run date dimension ever holds, in one pass.
+    """Every row the legacy run-by-run date dimension ever holds, in one pass.
 
     Run k labels a date with the smallest label among batches up to k. Per (date, batch) minima
     come first, leaving one row per date and batch; a running minimum over batches then gives

@@ -1,4 +1,4 @@
-"""Batch-by-batch histories: the reference-parity hotel merge, the dimension change log, stay upserts."""
+"""Batch-by-batch histories: the legacy-parity hotel merge, the dimension change log, stay upserts."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def fold_latest(latest: DataFrame | None, stg_batch: DataFrame) -> DataFrame:
 
 
 def literal_merge_step(dim: DataFrame | None, latest_so_far: DataFrame) -> DataFrame:
-    """One run of the reference's hotel merge given the latest rows over all staging so far."""
+    """One run of the legacy hotel merge given the latest rows over all staging so far."""
     cand = _as_dim_attributes(latest_so_far)
     if dim is None:
         from starmart.operators.relational import assign_consecutive_keys

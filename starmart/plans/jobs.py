@@ -74,7 +74,7 @@ def build_dim_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_dim_date_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference's date dimension, labels taken from the raw checkout weekday."""
+    """The legacy date dimension, each date labelled with the raw checkout weekday paired with it."""
     return build_dim_date_literal(staged(spark, base_dir))
 
 
@@ -112,7 +112,7 @@ def merge_dim_hotels_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_star_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference's run-by-run refresh re-reading all history each run; its final fact."""
+    """The legacy run-by-run refresh, re-reading all history each run; its final fact (parity mode)."""
     return star.refresh_star_literal(_store(spark, "refresh_star_literal"), _raw(spark, base_dir))
 
 
@@ -151,78 +151,97 @@ def reconcile_staging_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_count_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel: its displayed review count at the first and last observation, and the growth."""
     return reports.review_count_growth(staged(spark, base_dir))
 
 
 def hotel_observation_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel: observations, first and last time, distinct check-ins and batches, price range."""
     return reports.hotel_observation_span(staged(spark, base_dir))
 
 
 def hotel_rating_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versioned rating history: one row per run of equal consecutive ratings of a hotel."""
     return reports.hotel_rating_history(staged(spark, base_dir))
 
 
 def daily_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price per city and observation day, indexed to the city's first observation day."""
     return reports.daily_price_index(staged(spark, base_dir))
 
 
 def rolling_price_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day trailing rows and mean price per city and observation day."""
     return reports.rolling_price_average(staged(spark, base_dir))
 
 
 def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations more than ten times above or below their hotel's lower-median price."""
     return reports.price_outliers(staged(spark, base_dir))
 
 
 def hot_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most observed hotels and their share of all observations."""
     return reports.hot_hotels(staged(spark, base_dir, reuse=True))
 
 
 def city_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels ranked within their city by lower-median observed price."""
     return reports.city_price_rank(staged(spark, base_dir))
 
 
 def rating_price_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: Pearson correlation of a card's displayed rating and its price."""
     return reports.rating_price_correlation(staged(spark, base_dir))
 
 
 def latest_price_per_stay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel stay: the latest observed price, its time and the observation count."""
     return reports.latest_price_per_stay(staged(spark, base_dir))
 
 
 def hotel_price_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per hotel with its latest price for each season check-in day as a column."""
     return reports.hotel_price_calendar(reports.latest_price_per_stay(staged(spark, base_dir)))
 
 
 def cheapest_hotels_per_city_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five cheapest hotels of each city and check-in by their latest price."""
     return reports.cheapest_hotels_per_city_date(reports.latest_price_per_stay(staged(spark, base_dir)))
 
 
 def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every observed price change of a hotel stay, with the previous price and relative change."""
     return reports.price_change_events(staged(spark, base_dir))
 
 
 def city_date_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and check-in: observations, hotels, min, max, mean and lower-median price."""
     return reports.city_date_price_stats(staged(spark, base_dir))
 
 
 def weekend_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: mean fact price of weekend against weekday check-ins, and the premium."""
     return reports.weekend_premium(_fact_with(spark, base_dir, ("city",)))
 
 
 def holiday_premium(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: mean fact price of peak-holiday against other check-ins, and the premium."""
     return reports.holiday_premium(_fact_with(spark, base_dir, ("city",)))
 
 
 def lead_time_price_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city: rows and mean price by lead time (check-in minus observation day)."""
     return reports.lead_time_price_curve(staged(spark, base_dir))
 
 
 def sold_out_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and valid check-in: raw rows, sold-out rows and their share."""
     return reports.sold_out_rate(_raw(spark, base_dir))
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotels per city and whole-point bin of their latest rating."""
     return reports.rating_histogram(build_dim_hotels(staged(spark, base_dir)))
 
 
@@ -234,18 +253,22 @@ def validate_raw_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def raw_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch: counts of each kind of defect in raw price, rating, review, date and time texts."""
     return quality.raw_quality_profile(_raw(spark, base_dir))
 
 
 def duplicate_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows identical in every column that occur more than once, with their copy counts."""
     return quality.duplicate_raw_rows(_raw(spark, base_dir))
 
 
 def late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows observed before the newest observation landed by an earlier batch."""
     return quality.late_rows(_raw(spark, base_dir))
 
 
 def price_text_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw price texts with every digit masked, and how many rows have each shape."""
     return quality.price_text_shapes(_raw(spark, base_dir))
 
 
@@ -378,7 +401,7 @@ def _staged_batches(spark: SparkSession, base_dir: str, name: str):
 
 
 def merge_dim_hotels_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference's hotel merge run batch by batch: renumbered keys, frozen attributes."""
+    """The legacy hotel merge run batch by batch: renumbered keys, frozen attributes (parity mode)."""
     store, loader, ids = _staged_batches(spark, base_dir, "merge_dim_hotels_literal")
     latest_schema = history.latest_schema()
     prev = None
@@ -396,7 +419,7 @@ def merge_dim_hotels_literal_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def merge_dim_date_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row the reference's run-by-run whole-row date union keeps."""
+    """Every row the legacy run-by-run whole-row date union keeps (parity mode)."""
     from starmart.operators.dimensions import dim_date_literal_history
 
     return dim_date_literal_history(staged(spark, base_dir))

@@ -209,11 +209,11 @@ def refresh_star(store: TableStore, raw: DataFrame) -> StarLoader:
 
 
 def refresh_star_literal(store: TableStore, raw: DataFrame) -> DataFrame:
-    """The reference's run-by-run refresh, reproduced for parity checks.
+    """The legacy warehouse scripts' run-by-run refresh, reproduced for parity checks.
 
     Each run re-stages all raw rows landed so far and appends them to staging again, rebuilds
     the dimension candidates from the whole (duplicated) staging table, merges them the
-    reference's way (renumbered keys, frozen attributes, whole-row date union) and appends the
+    legacy way (renumbered keys, frozen attributes, whole-row date union) and appends the
     join of all staging to the fact again. Its cost grows with the square of the run count, as
     the original's does. Returns the fact after the last run.
     """
