@@ -28,8 +28,8 @@ from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 
 DRAW_SEED = 20251201
-# Files read per micro-batch; the landed store holds a few files per batch.
-FILES_PER_TRIGGER = 8
+# Files read per micro-batch (a rate limit; the landed store holds several files per batch).
+FILES_PER_TRIGGER = 32
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
