@@ -19,7 +19,7 @@ from starmart.functions import is_priced, parse_utc_timestamp
 from starmart.operators.cards import pages_to_raw
 from starmart.operators.dimensions import HOTEL_KEY, LATEST_ORDER
 from starmart.operators.relational import null_safe_on
-from starmart.operators.reports import STAY, price_change_events
+from starmart.operators.reports import STAY
 from starmart.operators.staging import stage_rows, usable_rows
 from starmart.plans import star
 from starmart.schemas import RAW_SCHEMA, RESULT_PAGES_SCHEMA, STAGING_SCHEMA
@@ -140,9 +140,6 @@ def stream_city_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.read_latest("hourly_counts", HOURLY_SCHEMA)
 
 
-OBS_SCHEMA = T.StructType(
-    [STAGING_SCHEMA[c] for c in (*STAY, "crawl_time", "price_vnd")] + [T.StructField("epoch", T.LongType())]
-)
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
@@ -159,27 +156,30 @@ ALERT_SCHEMA = T.StructType(
 def stream_price_drop_alerts(spark: SparkSession, base_dir: str, drop_pct: float = 20.0) -> DataFrame:
     """Alerts for observations at least ``drop_pct`` percent below the stay's previous price.
 
-    A late observation can change the predecessor of later ones, so each micro-batch recomputes
-    the alerts of exactly the stays it touched, from their stored observations plus the new
-    ones, and replaces those stays' alerts. The result is the same whatever the arrival order.
+    Each stay's distinct (time, price) observations live in Spark's state store
+    (``applyInPandasWithState``). A late observation can change the predecessor of later ones,
+    so whenever a micro-batch touches a stay, the stay re-emits its complete current alert set
+    (or a marker row when it has none), and the sink replaces that stay's alerts. The final
+    table is the same whatever the arrival order.
     """
+    from starmart.streaming.state import STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, stay_alerts
+
     store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts")
     obs = usable_rows(stage_rows(raw)).select(*STAY, "crawl_time", "price_vnd")
+    alerts = obs.groupBy(*STAY).applyInPandasWithState(
+        stay_alerts(drop_pct), STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, "update", "NoTimeout"
+    )
 
     def apply(df: DataFrame, epoch: int) -> None:
         if epoch in store.versions("alerts"):
             return
-        if not store.is_done("observations", epoch):
-            store.write_parts("observations", df.withColumn("epoch", F.lit(epoch).cast("bigint")), ["epoch"], done=[epoch])
-        seen = store.read_parts("observations", OBS_SCHEMA, "epoch").where(F.col("epoch") <= epoch)
-        touched = seen.where(F.col("epoch") == epoch).select(*STAY).distinct()
-        history = seen.join(touched, list(STAY), "left_semi")
-        fresh = price_change_events(history).where(F.col("change_pct") <= -drop_pct)
+        touched = df.select(*STAY).distinct()
         prev = store.read_latest("alerts", ALERT_SCHEMA, below=epoch)
         kept = prev.join(touched, list(STAY), "left_anti")
-        store.write_version("alerts", kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), epoch)
+        fresh = df.where(~F.col("_marker")).select(*ALERT_SCHEMA.fieldNames())
+        store.write_version("alerts", kept.unionByName(fresh), epoch)
 
-    _run(obs.writeStream.foreachBatch(apply), store, "alerts")
+    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), store, "alerts")
     return store.read_latest("alerts", ALERT_SCHEMA)
 
 
