@@ -28,8 +28,11 @@ STAY_STATE_SCHEMA = T.StructType(
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
-    t = pd.to_datetime(ts, utc=True)
-    return (t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+    """Microseconds since the epoch of a timestamp column (naive values are UTC)."""
+    values = ts.values
+    if values.dtype.kind != "M":
+        values = pd.to_datetime(ts, utc=True).dt.tz_convert(None).values
+    return values.astype("datetime64[us]").astype(np.int64)
 
 
 def stay_alerts(drop_pct: float):
@@ -38,8 +41,8 @@ def stay_alerts(drop_pct: float):
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         times, prices = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
         for pdf in batches:
-            times.extend(int(v) for v in _micros(pdf["crawl_time"]))
-            prices.extend(int(v) for v in pdf["price_vnd"])
+            times.extend(_micros(pdf["crawl_time"]).tolist())
+            prices.extend(pdf["price_vnd"].astype(np.int64).tolist())
         obs = sorted(set(zip(times, prices)))
         state.update(([t for t, _ in obs], [p for _, p in obs]))
         city, hotel, checkin = key
