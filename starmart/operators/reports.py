@@ -338,3 +338,36 @@ def sold_out_rate(raw: DataFrame) -> DataFrame:
         _count().alias("rows"), F.count_if(F.col("price_vnd") == F.lit(SOLD_OUT)).alias("sold_out")
     )
     return agg.withColumn("sold_out_share", F.col("sold_out") / F.col("rows"))
+
+
+def stay_price_volatility(stg: DataFrame) -> DataFrame:
+    """Per stay: observations, distinct prices, price range and the range relative to the minimum.
+
+    Stays whose price moves a lot between observations point at dynamic pricing or at parsing
+    trouble; one grouping, combined map-side.
+    """
+    rows = usable_rows(stg)
+    agg = rows.groupBy(*STAY).agg(
+        _count().alias("observations"),
+        F.count_distinct("price_vnd").alias("distinct_prices"),
+        F.min("price_vnd").alias("min_price"),
+        F.max("price_vnd").alias("max_price"),
+    )
+    spread = F.when(
+        F.col("min_price") > 0,
+        F.lit(100.0) * (F.col("max_price") - F.col("min_price")).cast("double") / F.col("min_price").cast("double"),
+    )
+    return agg.withColumn("spread_pct", spread)
+
+
+def city_supply_daily(stg: DataFrame) -> DataFrame:
+    """Per city and observation day: distinct hotels seen, observations and distinct check-ins.
+
+    Separates changes in what the site lists (supply) from changes in price.
+    """
+    rows = usable_rows(stg)
+    return rows.groupBy("city", utc_date("crawl_time").alias("crawl_date")).agg(
+        F.count_distinct("hotel_name").alias("hotels"),
+        _count().alias("observations"),
+        F.count_distinct("checkin_date").alias("checkin_dates"),
+    )

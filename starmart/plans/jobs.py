@@ -515,3 +515,13 @@ def kmeans_price_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     from starmart.operators import models
 
     return models.kmeans_price_profiles(staged(spark, base_dir, reuse=True))
+
+
+def stay_price_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel stay: observations, distinct prices, price range and its size relative to the minimum."""
+    return reports.stay_price_volatility(staged(spark, base_dir))
+
+
+def city_supply_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and observation day: distinct hotels seen, observations and distinct check-ins."""
+    return reports.city_supply_daily(staged(spark, base_dir))
