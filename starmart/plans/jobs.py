@@ -53,9 +53,7 @@ def staged(spark: SparkSession, base_dir: str, reuse: bool = False) -> DataFrame
 def stage_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stage every raw batch into a staging table stored by batch_id and read it back."""
     store = _store(spark, "stage_listings")
-    raw = _raw(spark, base_dir)
-    batches = star.batch_ids(raw)
-    store.write_parts("staging", stage_rows(raw), ["batch_id"], done=batches)
+    store.write_parts("staging", stage_rows(_raw(spark, base_dir)), ["batch_id"], done_from="batch_id")
     return store.read_parts("staging", STAGING_SCHEMA).select(*STAGING_SCHEMA.fieldNames())
 
 
@@ -383,7 +381,7 @@ def restore_from_csv_backups(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _store(spark, "restore_from_csv_backups")
     backups.write_backups(_raw(spark, base_dir), store.path("csv_backup"))
     restored = backups.read_backups(spark, store.path("csv_backup"))
-    store.write_parts("staging", stage_rows(restored), ["batch_id"], done=star.batch_ids(restored))
+    store.write_parts("staging", stage_rows(restored), ["batch_id"], done_from="batch_id")
     return store.read_parts("staging", STAGING_SCHEMA).select(*STAGING_SCHEMA.fieldNames())
 
 

@@ -75,16 +75,17 @@ def land_batches(store: TableStore, raw: DataFrame, only: list[int] | None = Non
 
     The batch's columns must match the raw schema exactly, otherwise nothing is stored. Each
     batch is its own partition, replaced as a whole, so a replay or a resumed run never doubles
-    or half-stores a batch.
+    or half-stores a batch. The landed batch ids are gathered during the write itself. Returns
+    every batch id the store now holds.
     """
     check_schema(raw, RAW_SCHEMA)
     store.ensure_table(RAW, RAW_SCHEMA)
-    wanted = batch_ids(raw) if only is None else sorted(only)
-    done = set(store.done_parts(RAW))
-    pending = [b for b in wanted if b not in done]
-    if pending:
-        store.write_parts(RAW, raw.where(F.col("batch_id").isin(pending)), ["batch_id"], done=pending)
-    return wanted
+    done = store.done_parts(RAW)
+    todo = raw if only is None else raw.where(F.col("batch_id").isin(list(only)))
+    if done:
+        todo = todo.where(~F.col("batch_id").isin(done))
+    store.write_parts(RAW, todo, ["batch_id"], done_from="batch_id")
+    return store.done_parts(RAW)
 
 
 def read_raw(store: TableStore) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,12 +89,19 @@ class TableStore:
         done: Iterable[int] = (),
         fmt: str = "parquet",
         options: dict | None = None,
-    ) -> None:
+        done_from: str | None = None,
+    ) -> list[int]:
         """Replace the partitions present in ``df`` and mark ``done`` complete.
 
         Dynamic partition overwrite touches only the partitions the data holds, so a replayed
-        batch replaces itself and every other batch stays as it was.
+        batch replaces itself and every other batch stays as it was. With ``done_from`` the
+        distinct values of that column are gathered while writing (an observed metric, no extra
+        pass over the data) and marked complete as well; the marked values are returned.
         """
+        observed = None
+        if done_from is not None:
+            observed = Observation(f"parts_{table}")
+            df = df.observe(observed, F.collect_set(F.col(done_from)).alias("parts"))
         writer = (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -104,7 +111,9 @@ class TableStore:
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save(self.path(table))
-        self.mark_done(table, done)
+        marked = sorted(set(int(p) for p in done) | set(int(p) for p in (observed.get["parts"] if observed else [])))
+        self.mark_done(table, marked)
+        return marked
 
     def read_parts(self, table: str, schema: T.StructType, part_col: str = "batch_id") -> DataFrame:
         """Read the completed partitions of a table with its declared schema."""
