@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -14,17 +14,23 @@ def connected_components(
     """Label every node with the smallest node of its component, within each ``part`` group.
 
     ``nodes`` holds ``part`` columns and ``node``; ``edges`` holds ``part``, ``src`` and ``dst``.
-    Each round every node takes the smallest label among itself and its neighbours, then jumps
-    to its label's label (pointer jumping), which shortens long chains quickly. Every round is
-    checkpointed to cut the lineage, and the loop stops when no label changes. All work is
-    joins and aggregations on the cluster; only the count of changed labels reaches the driver.
+    Only nodes that have an edge take part in the rounds; every other node is its own
+    component. Each round every node takes the smallest label among itself and its neighbours,
+    then jumps to its label's label (pointer jumping), which shortens long chains quickly.
+    Every round is checkpointed to cut the lineage, and the number of changed labels is
+    gathered while checkpointing (an observed metric), so a round costs one pass. The loop
+    stops when no label changes; only that count reaches the driver.
     """
     part = list(part)
-    both = edges.select(*part, "src", "dst").unionByName(
-        edges.select(*part, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(*part, F.col(node).alias("v"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    both = (
+        edges.select(*part, "src", "dst")
+        .unionByName(edges.select(*part, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+    linked = both.select(*part, F.col("src").alias("v")).distinct()
+    labels = linked.withColumn("label", F.col("v")).checkpoint()
+    for i in range(max_rounds):
         via = both.join(labels.withColumnRenamed("v", "dst"), [*part, "dst"]).groupBy(*part, F.col("src").alias("v")).agg(
             F.min("label").alias("nl")
         )
@@ -34,11 +40,13 @@ def connected_components(
         hop = labels.select(*part, F.col("v").alias("label"), F.col("label").alias("hop"))
         jumped = step.join(hop, [*part, "label"], "left").select(
             *part, "v", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).count()
+        )
+        seen = Observation(f"components_round_{i}")
+        jumped = jumped.observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed")).checkpoint()
         labels = jumped.drop("old")
-        if changed == 0:
+        if seen.get["changed"] == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("v", node).withColumnRenamed("label", "component")
+    out = nodes.select(*part, F.col(node).alias("v")).distinct().join(labels, [*part, "v"], "left")
+    return out.select(*part, F.col("v").alias(node), F.coalesce(F.col("label"), F.col("v")).alias("component"))
