@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,9 +17,8 @@ def connected_components(
     Only nodes that have an edge take part in the rounds; every other node is its own
     component. Each round every node takes the smallest label among itself and its neighbours,
     then jumps to its label's label (pointer jumping), which shortens long chains quickly.
-    Every round is checkpointed to cut the lineage, and the number of changed labels is
-    gathered while checkpointing (an observed metric), so a round costs one pass. The loop
-    stops when no label changes; only that count reaches the driver.
+    Every round is checkpointed to cut the lineage, and the loop stops when no label changes;
+    only that count reaches the driver.
     """
     part = list(part)
     both = (
@@ -30,7 +29,7 @@ def connected_components(
     )
     linked = both.select(*part, F.col("src").alias("v")).distinct()
     labels = linked.withColumn("label", F.col("v")).checkpoint()
-    for i in range(max_rounds):
+    for _ in range(max_rounds):
         via = both.join(labels.withColumnRenamed("v", "dst"), [*part, "dst"]).groupBy(*part, F.col("src").alias("v")).agg(
             F.min("label").alias("nl")
         )
@@ -41,10 +40,10 @@ def connected_components(
         jumped = step.join(hop, [*part, "label"], "left").select(
             *part, "v", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "old"
         )
-        seen = Observation(f"components_round_{i}")
-        jumped = jumped.observe(seen, F.count_if(F.col("label") != F.col("old")).alias("changed")).checkpoint()
+        jumped = jumped.checkpoint()
+        changed = jumped.where(F.col("label") != F.col("old")).count()
         labels = jumped.drop("old")
-        if seen.get["changed"] == 0:
+        if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

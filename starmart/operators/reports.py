@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,7 +129,7 @@ def hotel_rating_history(stg: DataFrame) -> DataFrame:
         .where(F.col("crawl_time").isNotNull())
         .groupBy(*HOTEL, *order)
         .agg(_count().alias("_rows"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()  # measured, then scanned twice
     )
     big = largest_group(rows, HOTEL)
     marked = scan_in_order(rows, HOTEL, order, lag=["rating"], largest=big).withColumn(
@@ -219,7 +218,7 @@ def price_change_events(stg: DataFrame) -> DataFrame:
     and do not move any other row's predecessor. The ordered scan splits a stay too large for
     one task across several.
     """
-    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct().checkpoint()
     with_prev = scan_in_order(rows, STAY, ["crawl_time", "price_vnd"], lag=["price_vnd"]).withColumnRenamed(
         "prev_price_vnd", "prev_price"
     )

@@ -8,7 +8,6 @@ what they read back from storage.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,11 +39,12 @@ def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
 def staged(spark: SparkSession, base_dir: str, reuse: bool = False) -> DataFrame:
     """Staging rows of all raw listings, in memory.
 
-    With ``reuse`` the rows are persisted (memory, spilling to disk) for jobs that run several
-    actions over them; a lost executor's blocks are recomputed from the scan.
+    With ``reuse`` the rows are checkpointed once to the shared folder for jobs that run several
+    actions over them: later passes read the checkpoint instead of re-staging, nothing stays
+    in executor memory, and a lost executor loses nothing.
     """
     stg = stage_rows(_raw(spark, base_dir))
-    return stg.persist(StorageLevel.MEMORY_AND_DISK) if reuse else stg
+    return stg.checkpoint() if reuse else stg
 
 
 # --------------------------------------------------------------------------- star schema
@@ -505,7 +505,7 @@ def predict_sold_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold-out probability of every held-out raw row."""
     from starmart.operators import models
 
-    return models.predict_sold_out(_raw(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK))
+    return models.predict_sold_out(_raw(spark, base_dir).checkpoint())
 
 
 def kmeans_price_profiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,14 +94,12 @@ class TableStore:
         """Replace the partitions present in ``df`` and mark ``done`` complete.
 
         Dynamic partition overwrite touches only the partitions the data holds, so a replayed
-        batch replaces itself and every other batch stays as it was. With ``done_from`` the
-        distinct values of that column are gathered while writing (an observed metric, no extra
-        pass over the data) and marked complete as well; the marked values are returned.
+        batch replaces itself and every other batch stays as it was. With ``done_from`` (the
+        first partition column) every partition folder present after the commit is marked
+        complete as well: a folder only appears once its partition is committed, so no extra
+        pass over the data is needed to learn which batches were written. Returns the marked
+        values.
         """
-        observed = None
-        if done_from is not None:
-            observed = Observation(f"parts_{table}")
-            df = df.observe(observed, F.collect_set(F.col(done_from)).alias("parts"))
         writer = (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -111,7 +109,13 @@ class TableStore:
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         writer.save(self.path(table))
-        marked = sorted(set(int(p) for p in done) | set(int(p) for p in (observed.get["parts"] if observed else [])))
+        found = set()
+        if done_from is not None:
+            prefix = f"{done_from}="
+            for name in fs.list_names(self.spark, self.path(table)):
+                if name.startswith(prefix) and name[len(prefix) :].lstrip("-").isdigit():
+                    found.add(int(name[len(prefix) :]))
+        marked = sorted(set(int(p) for p in done) | found)
         self.mark_done(table, marked)
         return marked
 

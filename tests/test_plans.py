@@ -25,6 +25,7 @@ def test_staging_pushes_filters_and_runs_no_python(spark, sf_small):
 
 
 def test_report_reads_only_needed_columns(spark, sf_small):
+    spark.catalog.clearCache()  # a cached staging plan from another test would hide the scan
     p = plan(latest_price_per_stay(stage_rows(read_input(spark, sf_small, "raw_listings"))))
     read = p[p.index("ReadSchema: ") :].split("\n")[0]
     assert "rating" not in read and "review_text" not in read and "day_of_week" not in read
