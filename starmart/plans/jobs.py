@@ -20,6 +20,7 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators import cards, history, quality, reports, search, sketches
 from starmart.operators.fact import build_fact
+from starmart.operators.relational import sort_rows
 from starmart.operators.staging import stage_rows
 from starmart.plans import star
 from starmart.schemas import DIM_DATE_SCHEMA, DIM_HOTELS_SCHEMA, FACT_SCHEMA, STAGING_SCHEMA
@@ -67,7 +68,7 @@ def build_dim_hotels_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_dim_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Date dimension over all staging check-in and checkout dates, written and read back."""
     store = _store(spark, "build_dim_date")
-    store.write_version("dim_date", build_dim_date(staged(spark, base_dir)), 0)
+    store.write_version("dim_date", sort_rows(build_dim_date(staged(spark, base_dir)), ["date_key"]), 0)
     return store.read_version("dim_date", DIM_DATE_SCHEMA, 0)
 
 
