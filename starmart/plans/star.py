@@ -65,11 +65,6 @@ def build_star(raw: DataFrame) -> Star:
     return Star(stg, dim_hotels, dim_date, build_fact(stg, dim_hotels, dim_date, stored_dims=False))
 
 
-def batch_ids(df: DataFrame) -> list[int]:
-    """Distinct batch ids, ascending (one small row per batch reaches the driver)."""
-    return sorted(int(r[0]) for r in df.select("batch_id").distinct().collect())
-
-
 def land_batches(store: TableStore, raw: DataFrame, only: list[int] | None = None) -> list[int]:
     """Land every batch of ``raw`` not yet stored, under the fixed raw schema, in one write.
 
