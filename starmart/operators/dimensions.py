@@ -53,12 +53,19 @@ def publish_dim_hotels(dim: DataFrame) -> DataFrame:
 
 
 def merge_dim_hotels(dim: DataFrame, stg_batch: DataFrame) -> DataFrame:
+    """Fold one batch of staging rows into the stored hotel dimension (see ``merge_dim_hotels_counted``)."""
+    return merge_dim_hotels_counted(dim, stg_batch)[0]
+
+
+def merge_dim_hotels_counted(dim: DataFrame, stg_batch: DataFrame, max_key: int | None = None) -> tuple[DataFrame, int]:
     """Fold one batch of staging rows into the stored hotel dimension.
 
     Known hotels keep their key and take the batch's latest row when it is later by the latest
     order; new hotels get keys from the largest key plus one, in (city, hotel_name) order.
     NULL city or name matches NULL. Applying the same batch twice gives the same dimension.
-    Both sides hold one row per hotel, so the joins carry no skew.
+    Both sides hold one row per hotel, so the joins carry no skew. ``max_key`` is the
+    dimension's largest key when the caller recorded it (otherwise it is computed); the new
+    largest key is returned with the merged dimension.
     """
     attrs = ("latest_rating", "latest_review_text", "latest_review_count", "latest_crawl_time")
     cand = _as_dim_attributes(latest_hotel_rows(stg_batch)).withColumn("_hit", F.lit(True))
@@ -75,9 +82,11 @@ def merge_dim_hotels(dim: DataFrame, stg_batch: DataFrame) -> DataFrame:
         *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in attrs],
     )
     fresh = new_members(cand.drop("_hit"), dim, HOTEL_KEY, null_safe=True)
-    max_key = dim.agg(F.max("hotel_key")).first()[0] or 0
-    keyed = assign_consecutive_keys(fresh, HOTEL_KEY, "hotel_key", start=int(max_key) + 1)
-    return refreshed.unionByName(keyed)
+    if max_key is None:
+        max_key = dim.agg(F.max("hotel_key")).first()[0] or 0
+    n_fresh = fresh.count()
+    keyed = assign_consecutive_keys(fresh, HOTEL_KEY, "hotel_key", start=int(max_key) + 1, rows=n_fresh)
+    return refreshed.unionByName(keyed), int(max_key) + n_fresh
 
 
 def merge_dim_hotels_literal(dim: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in ordered])
 
 
-def assign_consecutive_keys(df: DataFrame, order_cols: Sequence[str], key_col: str, start: int = 1) -> DataFrame:
+def assign_consecutive_keys(
+    df: DataFrame, order_cols: Sequence[str], key_col: str, start: int = 1, rows: int | None = None
+) -> DataFrame:
     """Number the rows ``start, start+1, ...`` without gaps in ``order_cols`` order (NULLs first).
 
     A window over the whole table would move every row into one task. Instead the rows are
@@ -46,10 +48,11 @@ def assign_consecutive_keys(df: DataFrame, order_cols: Sequence[str], key_col: s
     and position; that tagging is checkpointed, since range bounds are sampled and could differ
     on recomputation. Per-partition counts (one row per partition) give each partition its
     offset, which is broadcast back. Sets counted to hold at most ``SINGLE_TASK_KEYS`` rows are
-    numbered by one sorted window instead, which costs fewer jobs.
+    numbered by one sorted window instead, which costs fewer jobs. ``rows`` passes the row
+    count when the caller already knows it.
     """
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if df.count() <= SINGLE_TASK_KEYS:
+    if (df.count() if rows is None else rows) <= SINGLE_TASK_KEYS:
         # Counted to be small: one sorted window numbers them directly.
         key = (F.lit(start - 1).cast("bigint") + F.row_number().over(Window.orderBy(*order))).alias(key_col)
         return df.select(key, *[c for c in df.columns if c != key_col])

@@ -29,7 +29,7 @@ from starmart.operators.dimensions import (
     build_dim_hotels,
     merge_dim_date,
     merge_dim_date_literal,
-    merge_dim_hotels,
+    merge_dim_hotels_counted,
     merge_dim_hotels_literal,
     publish_dim_hotels,
 )
@@ -112,8 +112,12 @@ class StarLoader:
 
         def hotels() -> None:
             if load_id not in s.versions(DIM_HOTELS):
-                prev = s.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA, below=load_id)
-                s.write_version(DIM_HOTELS, merge_dim_hotels(prev, stg), load_id)
+                before = s.latest_version(DIM_HOTELS, below=load_id)
+                prev = s.read_version(DIM_HOTELS, DIM_HOTELS_SCHEMA, before)
+                known = 0 if before is None else s.get_meta(DIM_HOTELS, before, "max_key")
+                merged, max_key = merge_dim_hotels_counted(prev, stg, known)
+                s.write_version(DIM_HOTELS, merged, load_id)
+                s.set_meta(DIM_HOTELS, load_id, "max_key", max_key)
 
         def dates() -> None:
             if load_id not in s.versions(DIM_DATE):

@@ -156,5 +156,17 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._version_path(table, version))
 
+    def set_meta(self, table: str, version: int, key: str, value: int) -> None:
+        """Record a small integer fact about a version (an empty marker file named key=value)."""
+        fs.touch(self.spark, f"{self.root}/_meta/{table}/{version}/{key}={int(value)}")
+
+    def get_meta(self, table: str, version: int | None, key: str) -> int | None:
+        if version is None:
+            return None
+        for name in fs.list_names(self.spark, f"{self.root}/_meta/{table}/{version}"):
+            if name.startswith(f"{key}="):
+                return int(name.split("=", 1)[1])
+        return None
+
     def read_latest(self, table: str, schema: T.StructType, below: int | None = None) -> DataFrame:
         return self.read_version(table, schema, self.latest_version(table, below))
