@@ -2,50 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Most edges that one task labels by itself; larger graphs are first contracted by star rounds.
+SINGLE_TASK_EDGES = 1_000_000
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, part: Sequence[str], node: str, max_rounds: int = 100
-) -> DataFrame:
-    """Label every node with the smallest node of its component, within each ``part`` group.
 
-    ``nodes`` holds ``part`` columns and ``node``; ``edges`` holds ``part``, ``src`` and ``dst``.
-    Only nodes that have an edge take part in the rounds; every other node is its own
-    component. Each round every node takes the smallest label among itself and its neighbours,
-    then jumps to its label's label (pointer jumping), which shortens long chains quickly.
-    Every round is checkpointed to cut the lineage, and the loop stops when no label changes;
-    only that count reaches the driver.
-    """
-    part = list(part)
-    both = (
-        edges.select(*part, "src", "dst")
-        .unionByName(edges.select(*part, F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint()
-    )
-    linked = both.select(*part, F.col("src").alias("v")).distinct()
-    labels = linked.withColumn("label", F.col("v")).checkpoint()
-    for _ in range(max_rounds):
-        via = both.join(labels.withColumnRenamed("v", "dst"), [*part, "dst"]).groupBy(*part, F.col("src").alias("v")).agg(
-            F.min("label").alias("nl")
-        )
-        step = labels.join(via, [*part, "v"], "left").select(
-            *part, "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
-        )
-        hop = labels.select(*part, F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, [*part, "label"], "left").select(
-            *part, "v", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "old"
-        )
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
+def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For nodes 0 to n-1 linked pairwise by ``a`` and ``b``: the smallest node of each one's component."""
+    root = np.arange(n)
+    while True:
+        x, y = root[a], root[b]
+        if (x == y).all():
+            return root
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+
+
+def _label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    edges = pd.concat(list(frames))
+    if len(edges):
+        nodes, at = np.unique(np.concatenate([edges["u"], edges["v"]]), return_inverse=True)
+        root = smallest_linked(at[: len(edges)], at[len(edges) :], len(nodes))
+        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """Hang a node's neighbours (larger ones if ``large``, else smaller ones and itself) on its smallest neighbour."""
+    ways = edges.select("u", "v")
+    if large:
+        ways = ways.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = ways.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    hung = ways.join(least, "u")
+    if large:
+        out = hung.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    out = nodes.select(*part, F.col(node).alias("v")).distinct().join(labels, [*part, "v"], "left")
-    return out.select(*part, F.col("v").alias(node), F.coalesce(F.col("label"), F.col("v")).alias("component"))
+        out = hung.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(least.select("u", F.col("m").alias("v")))
+    return out.where("u != v").distinct()
+
+
+def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_EDGES) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node with an edge in ``u``, ``v``.
+
+    Nodes are of any one ordered type. Edges may repeat, run both ways or join a node to itself;
+    edges with a null end are ignored. Large-star and small-star rounds alternate until only stars
+    are left, which takes a number of rounds that grows with the logarithm of the longest chain
+    (squared at worst). Each round is checkpointed, so nothing is recomputed when executors are
+    lost. As soon as the edges are counted to fit in one task, that task labels them at once.
+    """
+    kind = edges.schema["u"].dataType.simpleString()
+    e = edges.where("u is not null and v is not null").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    e = e.distinct().checkpoint()
+    before = None
+    while True:
+        size, mark = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if size <= single_task_edges:
+            return e.repartition(1).mapInPandas(_label, f"node {kind}, component {kind}")
+        if (size, mark) == before:
+            stars = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
+        before = (size, mark)
+        e = _star(_star(e, large=True), large=False).checkpoint()

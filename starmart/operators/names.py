@@ -29,42 +29,39 @@ def hotel_name_variants(stg: DataFrame) -> DataFrame:
 
 
 def one_edit_edges(names: DataFrame) -> DataFrame:
-    """Edges linking names whose normal forms are equal or one edit apart, within a city.
+    """Edges ``u``, ``v`` linking names whose normal forms are equal or one edit apart, within a city.
 
-    Exact keys, no pairwise comparison:
+    ``names`` holds ``node``, ``city`` and ``norm_name``. Exact keys, no pairwise comparison:
 
     * same length, differing in at most position i: both give (i, norm without position i);
     * one insertion or deletion: the shorter's whole norm equals the longer's norm without
       some position.
 
-    Every name of a substitution group is linked to the group's smallest name. A whole-norm
-    group links to its smallest whole-norm member every name whose one-deletion variant equals
-    it. Either way each group yields one edge per member, never all pairs, and the components
-    are those of the full one-edit graph.
+    Each shortened form is kept as a 128-bit digest, so a name costs 32 bytes per character, not
+    a copy of itself. Every name of a group is linked to the group's smallest node: one edge per
+    member, never all pairs, and the components are those of the full one-edit graph.
     """
-    pos = F.explode(F.sequence(F.lit(1), F.greatest(F.length("norm_name"), F.lit(1)))).alias("i")
-    dels = names.where(F.length("norm_name") > 0).select("city", "hotel_name", "norm_name", pos).select(
-        "city",
-        "hotel_name",
-        "i",
-        F.concat(F.substring("norm_name", 1, F.col("i") - 1), F.expr("substring(norm_name, i + 1)")).alias("d"),
+    without = F.concat(F.expr("substring(norm_name, 1, i - 1)"), F.expr("substring(norm_name, i + 1)"))
+    shorter = (
+        names.where(F.length("norm_name") > 0)
+        .select("node", "city", "norm_name", F.explode(F.sequence(F.lit(1), F.length("norm_name"))).alias("i"))
+        .select("node", "i", F.unhex(F.md5(F.concat_ws("\0", "city", without))).alias("k"))
+        .checkpoint()
     )
-    # Substitution (or equality) groups: same deleted position, same rest.
-    sub_min = dels.groupBy("city", "i", "d").agg(F.min("hotel_name").alias("rep"))
-    sub = dels.join(sub_min, ["city", "i", "d"]).select("city", F.col("hotel_name").alias("src"), F.col("rep").alias("dst"))
-    # Insertion/deletion groups: a whole norm and the longer names that reduce to it.
-    whole = names.select("city", "hotel_name", F.col("norm_name").alias("d"))
-    whole_min = whole.groupBy("city", "d").agg(F.min("hotel_name").alias("rep"))
-    ins = dels.select("city", "hotel_name", "d").join(whole_min, ["city", "d"]).select(
-        "city", F.col("hotel_name").alias("src"), F.col("rep").alias("dst")
-    )
-    eq = whole.join(whole_min, ["city", "d"]).select("city", F.col("hotel_name").alias("src"), F.col("rep").alias("dst"))
-    return sub.unionByName(ins).unionByName(eq).where(F.col("src") != F.col("dst"))
+    whole = names.select("node", F.unhex(F.md5(F.concat_ws("\0", "city", "norm_name"))).alias("k"))
+    least = F.min("node").alias("v")
+    substituted = shorter.join(shorter.groupBy("i", "k").agg(least), ["i", "k"])
+    shortened = shorter.unionByName(whole.withColumn("i", F.lit(0))).join(whole.groupBy("k").agg(least), "k")
+    edges = substituted.select(F.col("node").alias("u"), "v").unionByName(shortened.select(F.col("node").alias("u"), "v"))
+    return edges.where("u != v")
 
 
 def hotel_name_components(stg: DataFrame) -> DataFrame:
     """Per (city, raw name): its one-edit cluster (smallest raw name in it) and the cluster size."""
-    names = _names(stg).select("city", "hotel_name", "norm_name").checkpoint()
-    comps = connected_components(names, one_edit_edges(names), ["city"], "hotel_name")
+    node = F.concat("city", F.lit("\0"), "hotel_name").alias("node")
+    names = _names(stg).select(node, "city", "hotel_name", "norm_name").checkpoint()
+    linked = names.join(connected_components(one_edit_edges(names)), "node", "left")
+    first = F.coalesce(F.expr("substring(component, length(city) + 2)"), "hotel_name")
+    comps = linked.select("city", "hotel_name", first.alias("component"))
     sizes = comps.groupBy("city", "component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, ["city", "component"]).select("city", "hotel_name", "component", "size")
