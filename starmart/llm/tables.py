@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed as stored
+
 # Most cells (rows, or items of their arrays) of a table that is sent whole to every executor.
 SMALL_CELLS = 2_000_000
 
+__all__ = ["documents", "row_key", "small_side", "stored"]
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -21,12 +25,7 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, so later uses and lost executors don't recompute it."""
-    return df.checkpoint(eager=True)
-
-
 def small_side(df: DataFrame, cells: Column | None = None) -> DataFrame:
-    """A stored table marked for broadcast if counted to be small; else unmarked, and the join shuffles."""
+    """A table kept with ``stored`` marked for broadcast if counted to be small; else unmarked, and the join shuffles."""
     total = df.agg(F.sum(F.lit(1) if cells is None else cells + 1)).first()[0] or 0
     return F.broadcast(df) if total <= SMALL_CELLS else df
