@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -13,7 +14,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Every executor and the driver must see it (HDFS, an object store, a network mount), since
-    tables written there are read back by later stages and later runs.
+    tables written there are read back by later stages and later runs. Where it is unset, a
+    local master gets a fresh temporary folder and a cluster an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -21,7 +23,19 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the driver and all executors")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the driver and all executors")
+    folder = tempfile.mkdtemp(prefix="starmart-")
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    return folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder: later uses and lost executors don't compute it again."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

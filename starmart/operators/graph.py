@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
+
 # Most edges that one task labels by itself; larger graphs are first contracted by star rounds.
 SINGLE_TASK_EDGES = 1_000_000
 
@@ -58,7 +60,7 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
     """
     kind = edges.schema["u"].dataType.simpleString()
     e = edges.where("u is not null and v is not null").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    e = e.distinct().checkpoint()
+    e = e.distinct().transform(checkpointed)
     before = None
     while True:
         size, mark = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -68,4 +70,4 @@ def connected_components(edges: DataFrame, single_task_edges: int = SINGLE_TASK_
             stars = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
             return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
         before = (size, mark)
-        e = _star(_star(e, large=True), large=False).checkpoint()
+        e = _star(_star(e, large=True), large=False).transform(checkpointed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
 from starmart.functions import name_normal_form
 from starmart.operators.graph import connected_components
 
@@ -46,7 +47,7 @@ def one_edit_edges(names: DataFrame) -> DataFrame:
         names.where(F.length("norm_name") > 0)
         .select("node", "city", "norm_name", F.explode(F.sequence(F.lit(1), F.length("norm_name"))).alias("i"))
         .select("node", "i", F.unhex(F.md5(F.concat_ws("\0", "city", without))).alias("k"))
-        .checkpoint()
+        .transform(checkpointed)
     )
     whole = names.select("node", F.unhex(F.md5(F.concat_ws("\0", "city", "norm_name"))).alias("k"))
     least = F.min("node").alias("v")
@@ -59,7 +60,7 @@ def one_edit_edges(names: DataFrame) -> DataFrame:
 def hotel_name_components(stg: DataFrame) -> DataFrame:
     """Per (city, raw name): its one-edit cluster (smallest raw name in it) and the cluster size."""
     node = F.concat("city", F.lit("\0"), "hotel_name").alias("node")
-    names = _names(stg).select(node, "city", "hotel_name", "norm_name").checkpoint()
+    names = _names(stg).select(node, "city", "hotel_name", "norm_name").transform(checkpointed)
     linked = names.join(connected_components(one_edit_edges(names)), "node", "left")
     first = F.coalesce(F.expr("substring(component, length(city) + 2)"), "hotel_name")
     comps = linked.select("city", "hotel_name", first.alias("component"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
+
 # Largest dimension (in rows) that is shipped to every task instead of being shuffled.
 BROADCAST_MAX_ROWS = 2_000_000
 # Largest stored table (bytes of Parquet on storage) broadcast without counting its rows.
@@ -61,7 +63,7 @@ def assign_consecutive_keys(
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
-        .checkpoint(eager=True)
+        .transform(checkpointed)
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

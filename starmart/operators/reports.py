@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
 from starmart.functions import parse_ymd, utc_date
 from starmart.operators.aggregates import join_on_keys, lower_median
 from starmart.operators.sequential import largest_group, scan_in_order
@@ -129,7 +130,7 @@ def hotel_rating_history(stg: DataFrame) -> DataFrame:
         .where(F.col("crawl_time").isNotNull())
         .groupBy(*HOTEL, *order)
         .agg(_count().alias("_rows"))
-        .checkpoint()  # measured, then scanned twice
+        .transform(checkpointed)  # measured, then scanned twice
     )
     big = largest_group(rows, HOTEL)
     marked = scan_in_order(rows, HOTEL, order, lag=["rating"], largest=big).withColumn(
@@ -218,7 +219,7 @@ def price_change_events(stg: DataFrame) -> DataFrame:
     and do not move any other row's predecessor. The ordered scan splits a stay too large for
     one task across several.
     """
-    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct().checkpoint()
+    rows = usable_rows(stg).select(*STAY, "crawl_time", "price_vnd").distinct().transform(checkpointed)
     with_prev = scan_in_order(rows, STAY, ["crawl_time", "price_vnd"], lag=["price_vnd"]).withColumnRenamed(
         "prev_price_vnd", "prev_price"
     )

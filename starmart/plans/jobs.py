@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.config import new_run_dir
+from starmart.config import checkpointed, new_run_dir
 from starmart.operators.dimensions import (
     build_dim_date,
     build_dim_date_literal,
@@ -45,7 +45,7 @@ def staged(spark: SparkSession, base_dir: str, reuse: bool = False) -> DataFrame
     in executor memory, and a lost executor loses nothing.
     """
     stg = stage_rows(_raw(spark, base_dir))
-    return stg.checkpoint() if reuse else stg
+    return stg.transform(checkpointed) if reuse else stg
 
 
 # --------------------------------------------------------------------------- star schema
@@ -506,7 +506,7 @@ def predict_sold_out(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sold-out probability of every held-out raw row."""
     from starmart.operators import models
 
-    return models.predict_sold_out(_raw(spark, base_dir).checkpoint())
+    return models.predict_sold_out(_raw(spark, base_dir).transform(checkpointed))
 
 
 def kmeans_price_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
