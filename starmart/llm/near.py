@@ -196,9 +196,10 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return groups.roots()
 
 
-def _join_blocks(percent: int):
+def join_blocks(percent: int):
+    """Of rows ``block``, ``key``, ``shingles`` sorted by block: links ``u``, ``v`` that connect what links within each."""
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block; one block's sets are held at a time."""
         rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
         for _, group in groupby(rows, key=lambda r: r[0]):
             held = {key: np.frombuffer(s, np.uint64) for _, key, s in group}
@@ -244,7 +245,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         _with_sets(shingle), "key long, blocks array<long>, shingles binary"
     )
     dealt = sets.select(F.explode("blocks").alias("block"), "key", "shingles").repartition("block").sortWithinPartitions("block")
-    groups = connected_components(dealt.mapInArrow(_join_blocks(percent), "u long, v long"))
+    groups = connected_components(dealt.mapInArrow(join_blocks(percent), "u long, v long"))
     placed = stored(classes.select("one", "two", "class", "least").join(groups.withColumnRenamed("node", "class"), "class", "left"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("least").alias("of_all"))
     named = placed.join(least, "component", "left").select("one", "two", F.coalesce("of_all", "least").alias("component"))
