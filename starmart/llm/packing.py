@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ CAPACITY = 4096
 END_ID = 1
 ROUNDS = 8  # of the linear program; each prices all lengths anew
 PART_BYTES = 8 << 20
-KNOWN_WORDS = 1 << 19  # word encodings that a task remembers before it starts afresh
+KNOWN_WORDS = 1 << 20  # word encodings that a worker keeps
 NUMBERED_ROWS = 100_000  # pieces of one length that one task numbers, on average
 
 
@@ -36,33 +37,35 @@ class WordEncoder:
     """Token ids of whole texts, each different word encoded once.
 
     White space always ends a token of the tokenizers meant here, so a text's ids are those of its
-    words in turn.
+    words in turn. Where the tokenizer ignores case and sets a closing mark apart, ``Word.`` costs
+    no more than ``word``; both are tried out on the tokenizer at hand.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.forget()
-
-    def forget(self) -> None:
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        upper, lower, mark, marked = (e.ids for e in self.tokenizer.encode_batch(["AZ", "az", ".", "az."], add_special_tokens=False))
+        self.folds, self.splits = upper == lower, marked == lower + mark
         self.hashes = np.empty(0, np.uint64)  # ascending
-        self.where = np.empty(0, np.int64)
-        self.first = np.zeros(1, np.int64)  # ids of the word at ``where`` w: first[w] to first[w + 1]
+        self.where = np.empty(0, np.int32)
+        self.first = np.zeros(1, np.int32)  # ids of the word at ``where`` w: first[w] to first[w + 1]
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         got = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.fromiter(map(len, got), np.int64, len(got))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in got for i in x), np.uint32, int(count.sum()))])
-        where = len(self.first) - 1 + np.arange(len(got))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(count)])
+        count = np.fromiter(map(len, got), np.int32, len(got))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.uint32, int(count.sum()))])
+        where = len(self.first) - 1 + np.arange(len(got), dtype=np.int32)
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(count, dtype=np.int32)])
         at = np.searchsorted(self.hashes, hashes)
         self.hashes, self.where = np.insert(self.hashes, at, hashes), np.insert(self.where, at, where)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and each text's bounds in it."""
-        if len(self.hashes) > KNOWN_WORDS:
-            self.forget()
-        found = W.words_of(texts)
+        raw = W.text_bytes(texts)[0].tobytes()
+        small = raw.lower()
+        plain = not any(s in small for s in self.special)  # special tokens are case-sensitive
+        found = W.words_of(texts, self.folds and plain, self.splits and plain)
         if not len(found.hashes):
             return self.ids[:0], np.zeros(len(found.bounds), np.int64)
         order = W.order_of(found.hashes)
@@ -73,17 +76,19 @@ class WordEncoder:
         known = np.zeros(len(distinct), bool)
         inside = at < len(self.hashes)
         known[inside] = self.hashes[at[inside]] == distinct[inside]
+        before = self.hashes, self.where, self.first, self.ids
         if not known.all():
             example = order[new][~known]
             spans = zip(found.starts[example].tolist(), found.ends[example].tolist())
-            raw = found.data.tobytes()
             self._learn(distinct[~known], [raw[a:b].decode() for a, b in spans])
             at = np.searchsorted(self.hashes, distinct)
-        word = np.empty(len(s), np.int64)
+        word = np.empty(len(s), np.int32)
         word[order] = self.where[at][np.cumsum(new) - 1]
         count = self.first[word + 1] - self.first[word]
-        ends = np.cumsum(count)
+        ends = np.cumsum(count, dtype=np.int64)
         ids = self.ids[np.repeat(self.first[word] - ends + count, count) + np.arange(ends[-1])]
+        if len(self.hashes) > KNOWN_WORDS:  # the first words seen are mostly the frequent ones
+            self.hashes, self.where, self.first, self.ids = before
         return ids, np.append(0, ends)[found.bounds]
 
 

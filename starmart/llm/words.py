@@ -32,6 +32,8 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _BYTES[_SPACE] = 0
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
+_MARK = np.isin(np.arange(256), [ord("."), ord(",")])
+_LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
 _powers = np.cumprod(np.full(4096, _ODD, dtype=np.uint64))
 
 
@@ -76,8 +78,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np
     return mix(out + (ends - starts).astype(np.uint64))
 
 
-def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of every text; ``fold_case`` treats A-Z as a-z."""
+def words_of(texts: pa.Array, fold_case: bool = False, split_marks: bool = False) -> Words:
+    """The words of every text.
+
+    ``fold_case`` treats A-Z as a-z. ``split_marks`` makes a word of a single ``.`` or ``,`` that
+    closes a word and follows an ASCII letter.
+    """
     data, at = text_bytes(texts)
     inside = ~_SPACE[data]
     first = np.empty(len(data), dtype=bool)
@@ -89,6 +95,10 @@ def words_of(texts: pa.Array, fold_case: bool = False) -> Words:
         edge = at[(at > 0) & (at < len(data))]  # a word never crosses from one text into the next
         first[edge] = inside[edge]
         last[edge - 1] = inside[edge - 1]
+        if split_marks:
+            mark = np.flatnonzero(last & _MARK[data])
+            mark = mark[(mark > 0) & ~first[mark] & _LETTER[data[mark - 1]]]
+            first[mark] = last[mark - 1] = True
     starts = np.flatnonzero(first)
     ends = np.flatnonzero(last) + 1
     hashes = hash_spans(data, starts, ends, _FOLDED if fold_case else _BYTES)
