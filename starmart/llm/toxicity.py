@@ -30,6 +30,7 @@ REACH = 3  # words that a negation covers
 SHORTEST, LONGEST = 3, 8  # letters of a learned beginning
 PLACES = 8  # different places in toxic texts that a learned beginning needs
 PURITY = 50  # times as many as in other texts
+SHARED = 0.9  # of the places of a beginning that a longer one must keep to replace it
 TOXIC = 0.5
 
 _WORD = re.compile(r"[\w']+")
@@ -119,11 +120,14 @@ def learned_beginnings(training: DataFrame) -> list[str]:
     begun = counts.where(F.length("word") >= SHORTEST).select(sizes, "word", "toxic", "other")
     sums = begun.groupBy(F.expr("substring(word, 1, size)").alias("start")).agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     pure = sums.where((F.col("toxic") >= PLACES) & (F.col("toxic") >= PURITY * F.col("other")))
-    found: list[str] = []
-    for start in sorted((r["start"] for r in pure.select("start").collect()), key=lambda s: (len(s), s)):
+    toxic = {r["start"]: r["toxic"] for r in pure.collect()}
+    found: dict[str, float] = {}
+    for start in sorted(toxic, key=lambda s: (len(s), s)):
+        if len(start) > SHORTEST and start[:-1] in found and toxic[start] >= SHARED * found[start[:-1]]:
+            del found[start[:-1]]  # nearly all words that begin so go on alike: keep the longer beginning
         if not any(start.startswith(f) for f in found):
-            found.append(start)
-    return found
+            found[start] = toxic[start]
+    return sorted(found)
 
 
 def toxicity_of(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
