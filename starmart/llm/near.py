@@ -214,9 +214,10 @@ def join_blocks(percent: int):
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``key``, ``doc_id``, ``n`` (distinct shingles) and ``component`` of every document row.
+    """``key``, ``doc_id``, ``n`` (distinct shingles), ``component`` and ``group`` of every document row.
 
-    ``component`` is the smallest ``doc_id`` reachable by links. A text without words has no
+    ``component`` is the smallest ``doc_id`` reachable by links, ``group`` a number of its own for each
+    component. A text without words has no
     shingles and links with nothing. Rows that are equal share a ``key`` and a component; a null
     ``doc_id`` takes part and counts as larger than any other. A key with more documents than one
     task should hold is compared tile by tile, so no group is ever cut short.
@@ -248,12 +249,25 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     groups = connected_components(dealt.mapInArrow(join_blocks(percent), "u long, v long"))
     placed = stored(classes.select("one", "two", "class", "least").join(groups.withColumnRenamed("node", "class"), "class", "left"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("least").alias("of_all"))
-    named = placed.join(least, "component", "left").select("one", "two", F.coalesce("of_all", "least").alias("component"))
+    named = placed.join(least, "component", "left").select(
+        "one", "two", F.coalesce("component", "class").alias("group"), F.coalesce("of_all", "least").alias("component")
+    )
     return sketches.drop("keys").join(named, ["one", "two"], "left").select(
-        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        "key", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"), "group"
     )
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with the smallest ``doc_id`` of each group of near duplicates alone; texts without words all stay."""
+    found = stored(near_duplicates(docs, shingle, percent).where("n > 0"))
+    first = found.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).getField("key").alias("key"))
+    others = small_side(stored(found.join(first, ["group", "key"], "left_anti").select(F.col("key").alias("_key"))))
+    kept = docs.withColumn("_key", row_key()).join(others, "_key", "left_anti")
+    if found.groupBy("key").count().where("count > 1").isEmpty():
+        return kept.drop("_key")
+    return kept.withColumn("_any", F.when(F.length(F.trim("text")) > 0, 0).otherwise(F.monotonically_increasing_id())).dropDuplicates(["_key", "_any"]).drop("_key", "_any")
+
+
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its distinct 4-word shingles and its component under links of at least 85% overlap."""
     docs = documents(spark, base_dir)
