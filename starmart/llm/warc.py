@@ -30,6 +30,7 @@ from starmart.llm.tables import small_side, stored
 
 FILE_BYTES = 64 << 20  # payload that one archive holds before the next begins
 LEAST_PAYLOAD = 0  # smaller payloads are stored in full even if another record has the same
+PART_BYTES = 8 << 20  # compressed records that a task reads back, on average
 _CHUNK = 1 << 20
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -157,7 +158,8 @@ def normalise_archives(files: DataFrame, root: str) -> DataFrame:
     Returns the index: ``file``, ``offset``, ``length`` of every record. The same index lies beside
     each file as ``.idx``, one line a record. One record is held in memory at a time.
     """
-    spread = files.select("file").where("file is not null").repartition("file")
+    named = stored(files.select("file").where("file is not null"))
+    spread = named.repartition(max(1, named.count()), "file")  # names are tiny, but each stands for much work
     return stored(spread.mapInArrow(_normalise(root), _INDEX))
 
 
@@ -190,7 +192,9 @@ def read_archives(index: DataFrame) -> DataFrame:
     Payloads are checked against their digests; a damaged record is an error.
     """
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return index.repartition("file", F.floor(F.col("offset") / (8 << 20))).sortWithinPartitions("file", "offset").mapInArrow(_read, schema)
+    part = F.floor(F.col("offset") / PART_BYTES)
+    parts = max(1, (index.agg(F.sum("length")).first()[0] or 0) // PART_BYTES)
+    return index.repartition(parts, "file", part).sortWithinPartitions("file", "offset").mapInArrow(_read, schema)
 
 
 def write_archives(pages: DataFrame, root: str, least: int = LEAST_PAYLOAD) -> DataFrame:
