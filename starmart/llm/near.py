@@ -4,7 +4,7 @@ Two documents link when their shingle sets overlap by a given share of their uni
 in two steps.
 
 * Min-hash keys only decide which documents meet in a task. At the lowest similarity that counts,
-  two linked documents share at least one key but for about one pair in a thousand million.
+  two linked documents share at least one key but for about one pair in a ten million.
 * In a task, a signature tree holds its documents: each node has the OR of the token bitmaps below
   it and the range of their sizes. A traversal of the tree against itself drops a pair of nodes as
   soon as no document of the one can overlap enough with any of the other. What is left is compared
