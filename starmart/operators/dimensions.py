@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
 from starmart.functions import format_date, is_peak_holiday, is_weekend_label, weekday_name_vn
 from starmart.operators.relational import (
     assign_consecutive_keys,
@@ -26,7 +27,7 @@ def latest_hotel_rows(stg: DataFrame) -> DataFrame:
     return latest_per_key(stg, HOTEL_KEY, LATEST_ORDER, ())
 
 
-def _as_dim_attributes(latest: DataFrame) -> DataFrame:
+def _as_dim_attributes(latest: DataFrame, *more: str) -> DataFrame:
     return latest.select(
         "city",
         "hotel_name",
@@ -34,6 +35,7 @@ def _as_dim_attributes(latest: DataFrame) -> DataFrame:
         F.col("review_score_text").alias("latest_review_text"),
         F.col("review_count").alias("latest_review_count"),
         F.col("crawl_time").alias("latest_crawl_time"),
+        *more,
     )
 
 
@@ -52,41 +54,44 @@ def publish_dim_hotels(dim: DataFrame) -> DataFrame:
     return dim.select(*DIM_HOTELS_COLUMNS)
 
 
-def merge_dim_hotels(dim: DataFrame, stg_batch: DataFrame) -> DataFrame:
-    """Fold one batch of staging rows into the stored hotel dimension (see ``merge_dim_hotels_counted``)."""
-    return merge_dim_hotels_counted(dim, stg_batch)[0]
+def merge_dim_hotels(dim: DataFrame, stg: DataFrame, max_key: int | None = None, restate: bool = False) -> tuple[DataFrame, int]:
+    """Fold the staging rows of any number of loads into the stored hotel dimension, in one pass.
 
+    Known hotels keep their key and take the latest of the new rows when it is later by the
+    latest order. New hotels get keys from the largest key plus one, ordered by their first
+    ``load_id``, city and hotel_name, which are the keys that merging load after load would give
+    them. NULL city or name matches NULL. Merging the same rows twice gives the same dimension.
+    With ``restate`` (``stg`` then holds every load) known hotels take the latest of these rows
+    even if it is older: the row that the dimension remembers may have been replaced.
 
-def merge_dim_hotels_counted(dim: DataFrame, stg_batch: DataFrame, max_key: int | None = None) -> tuple[DataFrame, int]:
-    """Fold one batch of staging rows into the stored hotel dimension.
-
-    Known hotels keep their key and take the batch's latest row when it is later by the latest
-    order; new hotels get keys from the largest key plus one, in (city, hotel_name) order.
-    NULL city or name matches NULL. Applying the same batch twice gives the same dimension.
-    Both sides hold one row per hotel, so the joins carry no skew. ``max_key`` is the
-    dimension's largest key when the caller recorded it (otherwise it is computed); the new
-    largest key is returned with the merged dimension.
+    The rows are reduced to one per hotel and checkpointed before anything is joined, so the
+    joins carry no skew and staging is read once. ``max_key`` is the dimension's largest key when
+    the caller recorded it (otherwise it is computed); the new largest key is returned with the
+    merged dimension.
     """
     attrs = ("latest_rating", "latest_review_text", "latest_review_count", "latest_crawl_time")
-    cand = _as_dim_attributes(latest_hotel_rows(stg_batch)).withColumn("_hit", F.lit(True))
+    latest = stg.groupBy(*HOTEL_KEY).agg(
+        F.min("load_id").alias("_first_load"), F.max(F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("_m")
+    )
+    cand = checkpointed(_as_dim_attributes(latest.select(*HOTEL_KEY, "_m.*", "_first_load"), "_first_load"))
     old, new = dim.alias("d"), cand.alias("c")
 
     def order(side: str):
         return F.struct(*[F.col(f"{side}.{c}") for c in ("latest_crawl_time", "latest_rating", "latest_review_count", "latest_review_text")])
 
-    newer = F.coalesce(F.col("c._hit"), F.lit(False)) & (order("c") > order("d"))
+    takes_new = F.col("c._first_load").isNotNull() & (F.lit(restate) | (order("c") > order("d")))
     refreshed = old.join(new, null_safe_on(old, new, HOTEL_KEY), "left").select(
         F.col("d.hotel_key").alias("hotel_key"),
         F.col("d.city").alias("city"),
         F.col("d.hotel_name").alias("hotel_name"),
-        *[F.when(newer, F.col(f"c.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in attrs],
+        *[F.when(takes_new, F.col(f"c.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in attrs],
     )
-    fresh = new_members(cand.drop("_hit"), dim, HOTEL_KEY, null_safe=True)
+    fresh = new_members(cand, dim, HOTEL_KEY, null_safe=True)
     if max_key is None:
         max_key = dim.agg(F.max("hotel_key")).first()[0] or 0
     n_fresh = fresh.count()
-    keyed = assign_consecutive_keys(fresh, HOTEL_KEY, "hotel_key", start=int(max_key) + 1, rows=n_fresh)
-    return refreshed.unionByName(keyed), int(max_key) + n_fresh
+    keyed = assign_consecutive_keys(fresh, ("_first_load", *HOTEL_KEY), "hotel_key", start=int(max_key) + 1, rows=n_fresh)
+    return refreshed.unionByName(keyed.drop("_first_load")), int(max_key) + n_fresh
 
 
 def merge_dim_hotels_literal(dim: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -1,63 +1,62 @@
-"""Batch-by-batch histories: the legacy-parity hotel merge, the dimension change log, stay upserts."""
+"""What batch after batch leaves behind, in one pass: legacy hotel merge, dimension change log, stay upserts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.dimensions import HOTEL_KEY, LATEST_ORDER, _as_dim_attributes, merge_dim_hotels_literal
-from starmart.operators.relational import latest_per_key, null_safe_on
+from starmart.operators.dimensions import HOTEL_KEY, LATEST_ORDER, _as_dim_attributes
+from starmart.operators.relational import assign_consecutive_keys, null_safe_on
 from starmart.operators.reports import STAY
 from starmart.operators.staging import usable_rows
 
-ATTRS = ("latest_rating", "latest_review_text", "latest_review_count")
-
 
-def fold_latest(latest: DataFrame | None, stg_batch: DataFrame) -> DataFrame:
-    """Latest row per hotel over everything so far: the previous latest rows plus one batch.
+def _running_latest(stg: DataFrame) -> DataFrame:
+    """Per hotel and batch that saw it: ``latest``, its latest row over this and all earlier batches.
 
-    Equal to recomputing over all staging rows, since the maximum of maxima is the maximum.
+    Rows are combined to one per hotel and batch before the shuffle, so the window sorts a hotel's
+    batches, never its observations.
     """
-    rows = stg_batch.select(*HOTEL_KEY, *LATEST_ORDER)
-    if latest is not None:
-        rows = latest.select(*HOTEL_KEY, *LATEST_ORDER).unionByName(rows)
-    return latest_per_key(rows, HOTEL_KEY, LATEST_ORDER, ())
+    best = F.max(F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("latest")
+    w = Window.partitionBy(*HOTEL_KEY).orderBy("batch_id")
+    return stg.groupBy(*HOTEL_KEY, "batch_id").agg(best).withColumn("latest", F.max("latest").over(w))
 
 
-def literal_merge_step(dim: DataFrame | None, latest_so_far: DataFrame) -> DataFrame:
-    """One run of the legacy hotel merge given the latest rows over all staging so far."""
-    cand = _as_dim_attributes(latest_so_far)
-    if dim is None:
-        from starmart.operators.relational import assign_consecutive_keys
+def merged_hotels_literal(stg: DataFrame, batches: DataFrame) -> DataFrame:
+    """The hotel dimension that the legacy warehouse scripts end with, for parity checks.
 
-        return assign_consecutive_keys(cand, HOTEL_KEY, "hotel_key", start=1)
-    return merge_dim_hotels_literal(dim, cand)
+    They add candidates by plain equality and never refresh what is there: a named hotel keeps the
+    latest row of the first batch that saw it. A hotel without a city or name never matches, so
+    each batch from its first one on adds it again with its latest row so far. All rows are
+    numbered 1..N in (city, hotel_name) order. ``batches`` holds every ``batch_id`` once.
+    """
+    w = Window.partitionBy(*HOTEL_KEY).orderBy("batch_id")
+    numbered = assign_consecutive_keys(batches, ["batch_id"], "_no")
+    seen = _running_latest(stg).join(numbered, "batch_id")
+    until = F.coalesce(F.lead("_no").over(w) - 1, F.lit(batches.count()))
+    spans = seen.select(*HOTEL_KEY, "latest.*", "_no", until.alias("_until"), F.row_number().over(w).alias("_nth"))
+    unnamed = F.col("city").isNull() | F.col("hotel_name").isNull()
+    repeats = F.when(unnamed, F.sequence("_no", "_until")).otherwise(F.array("_no"))
+    added = spans.where(unnamed | (F.col("_nth") == 1)).withColumn("_run", F.explode(repeats))
+    return assign_consecutive_keys(_as_dim_attributes(added), HOTEL_KEY, "hotel_key")
 
 
-def dimension_changes(prev: DataFrame, cur: DataFrame, touched: DataFrame, batch_id: int) -> DataFrame:
-    """Hotels present before and after a batch whose latest rating or review changed.
+def dimension_changes(stg: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per batch: the hotels known before it whose latest rating or review it changed.
 
-    Only hotels the batch touched can change, so the comparison is limited to them.
+    ``dim`` gives the hotels their keys.
     """
-    cur_t = cur.join(touched, null_safe_on(cur, touched, HOTEL_KEY), "left_semi")
-    p, c = prev.alias("p"), cur_t.alias("c")
-    same = None
-    for a in ATTRS:
-        e = F.col(f"p.{a}").eqNullSafe(F.col(f"c.{a}"))
-        same = e if same is None else same & e
-    joined = c.join(p, F.col("c.hotel_key") == F.col("p.hotel_key")).where(~same)
-    return joined.select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.col("c.hotel_key").alias("hotel_key"),
-        F.col("c.city").alias("city"),
-        F.col("c.hotel_name").alias("hotel_name"),
-        F.col("p.latest_rating").alias("old_rating"),
-        F.col("c.latest_rating").alias("new_rating"),
-        F.col("p.latest_review_text").alias("old_review_text"),
-        F.col("c.latest_review_text").alias("new_review_text"),
-        F.col("p.latest_review_count").alias("old_review_count"),
-        F.col("c.latest_review_count").alias("new_review_count"),
-    )
+    w = Window.partitionBy(*HOTEL_KEY).orderBy("batch_id")
+    steps = _running_latest(stg).withColumn("before", F.lag("latest").over(w)).where(F.col("before").isNotNull())
+    attrs = {"rating": "rating", "review_text": "review_score_text", "review_count": "review_count"}
+    same = [F.col(f"before.{c}").eqNullSafe(F.col(f"latest.{c}")) for c in attrs.values()]
+    changed = steps.where(~reduce(and_, same))
+    values = [F.col(f"{side}.{c}").alias(f"{name}_{a}") for a, c in attrs.items() for side, name in (("before", "old"), ("latest", "new"))]
+    keys = dim.select("hotel_key", *HOTEL_KEY)
+    return changed.join(keys, null_safe_on(changed, keys, HOTEL_KEY)).select("batch_id", "hotel_key", changed["city"], changed["hotel_name"], *values)
 
 
 def best_stay_rows(stg_batch: DataFrame) -> DataFrame:
@@ -87,34 +86,6 @@ def upsert_latest_stays(stored: DataFrame, stg_batch: DataFrame) -> DataFrame:
     )
 
 
-def latest_schema():
-    """Schema of the per-hotel latest-row table kept between batches."""
-    from pyspark.sql import types as T
-
-    from starmart.schemas import STAGING_SCHEMA
-
-    return T.StructType([STAGING_SCHEMA[c] for c in (*HOTEL_KEY, *LATEST_ORDER)])
-
-
-def _changes_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("batch_id", T.LongType()),
-            T.StructField("hotel_key", T.LongType()),
-            T.StructField("city", T.StringType()),
-            T.StructField("hotel_name", T.StringType()),
-            T.StructField("old_rating", T.DoubleType()),
-            T.StructField("new_rating", T.DoubleType()),
-            T.StructField("old_review_text", T.StringType()),
-            T.StructField("new_review_text", T.StringType()),
-            T.StructField("old_review_count", T.LongType()),
-            T.StructField("new_review_count", T.LongType()),
-        ]
-    )
-
-
 def _latest_stay_schema():
     from pyspark.sql import types as T
 
@@ -129,5 +100,4 @@ def _latest_stay_schema():
     )
 
 
-CHANGES_SCHEMA = _changes_schema()
 LATEST_STAY_SCHEMA = _latest_stay_schema()

@@ -3,7 +3,8 @@
 ``base_dir`` is the folder holding the input tables (``raw_listings.parquet``,
 ``result_pages.parquet``, ``search_cities.parquet``). Jobs that keep tables write them to a
 fresh run folder under the shared checkpoint folder (``spark.checkpoint.dir``) and return
-what they read back from storage.
+what they read back from storage. Loads also take ``store_dir``, a lasting folder: the next run
+goes on with the tables it finds there, and batches that come again replace themselves.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 
 
-def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, new_run_dir(spark, name))
+def _store(spark: SparkSession, name: str, store_dir: str | None = None) -> TableStore:
+    """The tables kept in ``store_dir``, or new ones in a fresh run folder."""
+    return TableStore(spark, store_dir or new_run_dir(spark, name))
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,19 +96,22 @@ def fact_in_memory(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.build_star(_raw(spark, base_dir)).fact
 
 
-def refresh_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land, stage, merge and append batch by batch; the fact after the last batch."""
-    loader = star.refresh_star(_store(spark, "refresh_star"), _raw(spark, base_dir))
-    return loader.fact()
+def refresh_star_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Land the raw batches, stage them, merge both dimensions and add their facts; the whole fact."""
+    return star.refresh_star(_store(spark, "refresh_star", store_dir), _raw(spark, base_dir)).fact()
 
 
-def merge_dim_hotels_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The hotel dimension maintained batch by batch: stable keys, refreshed attributes."""
-    store = _store(spark, "merge_dim_hotels")
-    star.land_batches(store, _raw(spark, base_dir))
-    loader = star.StarLoader(store)
-    for b in loader.stage_landed_batches():
-        loader.merge_dimensions(b, loader.staged(b))
+def _staged_loads(spark: SparkSession, base_dir: str, name: str, store_dir: str | None = None) -> star.StarLoader:
+    loader = star.StarLoader(_store(spark, name, store_dir))
+    star.land_batches(loader.store, _raw(spark, base_dir))
+    loader.stage_landed_batches()
+    return loader
+
+
+def merge_dim_hotels_job(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The hotel dimension as batches add to it: stable keys, refreshed attributes."""
+    loader = _staged_loads(spark, base_dir, "merge_dim_hotels", store_dir)
+    loader.merge_dimensions()
     return loader.dim_hotels()
 
 
@@ -115,10 +120,13 @@ def refresh_star_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.refresh_star_literal(_store(spark, "refresh_star_literal"), _raw(spark, base_dir))
 
 
-def land_raw_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create the raw store and land every batch under the fixed raw schema; read it back."""
-    store = _store(spark, "land_raw_batches")
-    star.land_batches(store, _raw(spark, base_dir))
+def land_raw_batches(spark: SparkSession, base_dir: str, store_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Create the raw store if absent and land every batch under the fixed raw schema; read it back.
+
+    ``resume`` goes on after a stop: batches that are completely stored are not written again.
+    """
+    store = _store(spark, "land_raw_batches", store_dir)
+    star.land_batches(store, _raw(spark, base_dir), resume)
     return star.read_raw(store)
 
 
@@ -389,32 +397,10 @@ def restore_from_csv_backups(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- histories
 
 
-
-
-def _staged_batches(spark: SparkSession, base_dir: str, name: str):
-    """A fresh store with every raw batch landed and staged; yields (store, loader, batch ids)."""
-    store = _store(spark, name)
-    star.land_batches(store, _raw(spark, base_dir))
-    loader = star.StarLoader(store)
-    return store, loader, loader.stage_landed_batches()
-
-
 def merge_dim_hotels_literal_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The legacy hotel merge run batch by batch: renumbered keys, frozen attributes (parity mode)."""
-    store, loader, ids = _staged_batches(spark, base_dir, "merge_dim_hotels_literal")
-    latest_schema = history.latest_schema()
-    prev = None
-    for b in ids:
-        if b not in store.versions("latest"):
-            before = store.read_version("latest", latest_schema, prev) if prev is not None else None
-            store.write_version("latest", history.fold_latest(before, loader.staged(b)), b)
-        if b not in store.versions("dim_hotels_literal"):
-            dim = store.read_version("dim_hotels_literal", DIM_HOTELS_SCHEMA, prev) if prev is not None else None
-            latest = store.read_version("latest", latest_schema, b)
-            merged = history.literal_merge_step(dim, latest).select(*DIM_HOTELS_SCHEMA.fieldNames())
-            store.write_version("dim_hotels_literal", merged, b)
-        prev = b
-    return publish_dim_hotels(store.read_latest("dim_hotels_literal", DIM_HOTELS_SCHEMA))
+    """The legacy hotel merge after the last batch: renumbered keys, frozen attributes (parity mode)."""
+    batches = _raw(spark, base_dir).select("batch_id").distinct()
+    return publish_dim_hotels(history.merged_hotels_literal(staged(spark, base_dir), batches))
 
 
 def merge_dim_date_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -426,31 +412,18 @@ def merge_dim_date_literal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_hotels_changes_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch after the first: hotels whose latest rating or review changed, old and new values."""
-    store, loader, ids = _staged_batches(spark, base_dir, "dim_hotels_changes_per_batch")
-    for k, b in enumerate(ids):
-        stg = loader.staged(b)
-        loader.merge_dimensions(b, stg)
-        if k == 0 or store.is_done("changes", b):
-            continue
-        prev = store.read_version(star.DIM_HOTELS, DIM_HOTELS_SCHEMA, ids[k - 1])
-        cur = store.read_version(star.DIM_HOTELS, DIM_HOTELS_SCHEMA, b)
-        touched = stg.select("city", "hotel_name").distinct()
-        changes = history.dimension_changes(prev, cur, touched, b)
-        store.write_parts("changes", changes, ["batch_id"], done=[b])
-    schema = history.CHANGES_SCHEMA
-    return store.read_parts("changes", schema).select(*schema.fieldNames())
-
-
-def upsert_latest_stay_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest price per stay, merged batch by batch into a stored table."""
-    store, loader, ids = _staged_batches(spark, base_dir, "upsert_latest_stay_prices")
-    schema = history.LATEST_STAY_SCHEMA
-    for b in ids:
-        if b in store.versions("latest_stay_prices"):
-            continue
-        stored = store.read_latest("latest_stay_prices", schema, below=b)
-        store.write_version("latest_stay_prices", history.upsert_latest_stays(stored, loader.staged(b)), b)
-    return store.read_latest("latest_stay_prices", schema)
+    loader = _staged_loads(spark, base_dir, "dim_hotels_changes_per_batch")
+    loader.merge_dimensions()
+    return history.dimension_changes(loader.staging(), loader.dim_hotels())
+
+
+def upsert_latest_stay_prices(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The latest price per stay: the stored table with all incoming observations merged into it."""
+    store = _store(spark, "upsert_latest_stay_prices", store_dir)
+    table, schema = "latest_stay_prices", history.LATEST_STAY_SCHEMA
+    merged = history.upsert_latest_stays(store.read_latest(table, schema), staged(spark, base_dir))
+    store.write_version(table, merged, (store.latest_version(table) or 0) + 1)
+    return store.read_latest(table, schema)
 
 
 # --------------------------------------------------------------------------- sketches

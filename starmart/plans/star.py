@@ -1,25 +1,27 @@
 """Loading raw batches into the star schema.
 
 ``build_star`` derives all four tables from a raw DataFrame in memory. ``StarLoader`` keeps
-them in a :class:`~starmart.sources.store.TableStore` and applies one load at a time:
+them in a :class:`~starmart.sources.store.TableStore` and brings them up to date with all loads
+that are new or were written again, however many these are and in whatever order they came:
 
 1. land the raw rows (partition per batch, replaced on replay),
-2. stage the load's rows,
-3. merge the hotel dimension (stable keys) and the date dimension (new dates only),
-4. append the load's fact rows.
-
-Each step records its completion, so a rerun skips finished steps and resumes at the first
-unfinished one, and every step of a load is a pure function of the previous state plus the
-load's rows, so replaying a load rewrites identical content. Staging is written before the
-dimensions and the dimensions before the fact, so no fact row ever lacks its hotel.
+2. stage the new loads' rows,
+3. merge them into the hotel dimension (stable keys) and the date dimension (new dates only),
+4. write their fact rows.
+
+Each step records which take of which load it has done, so a rerun goes on at the first unfinished
+step, and a load that was landed again passes through all steps again and replaces itself. Staging
+is written before the dimensions and the dimensions before the fact, so no fact row ever lacks its
+hotel. The number of Spark jobs doesn't depend on the number of loads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +31,7 @@ from starmart.operators.dimensions import (
     build_dim_hotels,
     merge_dim_date,
     merge_dim_date_literal,
-    merge_dim_hotels_counted,
+    merge_dim_hotels,
     merge_dim_hotels_literal,
     publish_dim_hotels,
 )
@@ -48,6 +50,9 @@ from starmart.schemas import (
 from starmart.sources.store import TableStore, check_schema
 
 RAW, STAGING, DIM_HOTELS, DIM_DATE, FACT = "raw", "staging", "dim_hotels", "dim_date", "fact_hotel_prices"
+DIMENSIONS = "dimensions"  # under this name stands which loads both dimensions hold
+LANDED_TOGETHER = 200  # batches per write when landing; a stop repeats at most these
+
 
 @dataclass
 class Star:
@@ -65,21 +70,23 @@ def build_star(raw: DataFrame) -> Star:
     return Star(stg, dim_hotels, dim_date, build_fact(stg, dim_hotels, dim_date, stored_dims=False))
 
 
-def land_batches(store: TableStore, raw: DataFrame, only: list[int] | None = None) -> list[int]:
-    """Land every batch of ``raw`` not yet stored, under the fixed raw schema, in one write.
+def land_batches(store: TableStore, raw: DataFrame, resume: bool = False) -> list[int]:
+    """Land every batch of ``raw`` under the fixed raw schema; returns all batch ids the store now holds.
 
     The batch's columns must match the raw schema exactly, otherwise nothing is stored. Each
-    batch is its own partition, replaced as a whole, so a replay or a resumed run never doubles
-    or half-stores a batch. The landed batch ids are gathered during the write itself. Returns
-    every batch id the store now holds.
+    batch is its own partition, replaced as a whole, so a batch landed again replaces itself and
+    is never doubled. ``resume`` goes on with a landing that was stopped: batches that are
+    completely stored stay as they are.
     """
     check_schema(raw, RAW_SCHEMA)
     store.ensure_table(RAW, RAW_SCHEMA)
-    done = store.done_parts(RAW)
-    todo = raw if only is None else raw.where(F.col("batch_id").isin(list(only)))
-    if done:
-        todo = todo.where(~F.col("batch_id").isin(done))
-    store.write_parts(RAW, todo, ["batch_id"], done_from="batch_id")
+    stored = store.takes(RAW)
+    ids = sorted(r[0] for r in raw.select("batch_id").where("batch_id IS NOT NULL").distinct().collect())
+    todo = [b for b in ids if not (resume and b in stored)]
+    for i in range(0, len(todo), LANDED_TOGETHER):
+        group = todo[i : i + LANDED_TOGETHER]
+        rows = raw.where(F.col("batch_id").isin(group))
+        store.write_parts(RAW, rows, ["batch_id"], {b: stored.get(b, 0) + 1 for b in group})
     return store.done_parts(RAW)
 
 
@@ -87,111 +94,103 @@ def read_raw(store: TableStore) -> DataFrame:
     return store.read_parts(RAW, RAW_SCHEMA).select(*RAW_SCHEMA.fieldNames())
 
 
+def _take_of(takes: Mapping[int, int]) -> Column:
+    """The take that ``takes`` names for a row's ``load_id``; only loads written again need an entry."""
+    again = [F.lit(n).cast("bigint") for load, take in takes.items() if take > 1 for n in (load, take)]
+    return F.coalesce(F.try_element_at(F.create_map(*again), F.col("load_id")), F.lit(1)) if again else F.lit(1).cast("bigint")
+
+
 class StarLoader:
-    """Apply loads to the star schema kept in ``store``; see the module notes for the protocol."""
+    """Keep the star schema in ``store`` up to date; see the module notes for the protocol."""
 
     def __init__(self, store: TableStore):
         self.store = store
 
-    def stage(self, load_id: int, raw_rows: DataFrame) -> DataFrame:
-        """Stage one load's raw rows (skipped when already staged) and return them as stored."""
-        s = self.store
-        if not s.is_done(STAGING, load_id):
-            stg = stage_rows(raw_rows).withColumn("load_id", F.lit(load_id).cast("bigint"))
-            s.write_parts(STAGING, stg, ["load_id", "batch_id"], done=[load_id])
-        return self.staged(load_id)
-
-    def staged(self, load_id: int) -> DataFrame:
-        schema = with_columns(STAGING_SCHEMA, load_id=T.LongType())
-        df = self.store.spark.read.schema(schema).parquet(self.store.path(STAGING))
-        return df.where(F.col("load_id") == load_id).select(*STAGING_SCHEMA.fieldNames())
-
-    def merge_dimensions(self, load_id: int, stg: DataFrame) -> None:
-        """Merge the load into both dimensions; the two are independent and run as concurrent jobs."""
+    def _pending(self, table: str, source: str) -> dict[int, int]:
+        """Loads of ``source``, with their takes, that ``table`` doesn't hold yet."""
+        held = self.store.takes(table)
+        return {load: take for load, take in self.store.takes(source).items() if held.get(load, 0) < take}
+
+    def _rows(self, table: str, schema: T.StructType, takes: Mapping[int, int] | None = None) -> DataFrame:
+        """Rows of the given loads (default: all), each in its newest take, with ``load_id`` and ``take``."""
+        takes = self.store.takes(table) if takes is None else takes
+        schema = with_columns(schema, load_id=T.LongType(), take=T.LongType())
+        if not takes:
+            return self.store.spark.createDataFrame([], schema)
+        df = self.store.spark.read.schema(schema).parquet(self.store.path(table))
+        return df.where(F.col("load_id").isin(list(takes)) & (F.col("take") == _take_of(takes)))
+
+    def _write(self, table: str, rows: DataFrame, takes: Mapping[int, int]) -> None:
+        self.store.write_parts(table, rows.withColumn("take", _take_of(takes)), ["load_id", "take"], takes)
+
+    def stage(self, load_id: int, raw_rows: DataFrame) -> None:
+        """Stage one load's raw rows; a load that is already staged is left alone."""
+        if not self.store.is_done(STAGING, load_id):
+            self._write(STAGING, stage_rows(raw_rows).withColumn("load_id", F.lit(load_id).cast("bigint")), {load_id: 1})
+
+    def stage_landed_batches(self) -> None:
+        """Stage every landed batch that is new or was landed again, each as its own load."""
+        pending = self._pending(STAGING, RAW)
+        if pending:
+            raw = read_raw(self.store).where(F.col("batch_id").isin(list(pending)))
+            self._write(STAGING, stage_rows(raw).withColumn("load_id", F.col("batch_id")), pending)
+
+    def merge_dimensions(self) -> None:
+        """Merge all staged loads that the dimensions lack into both; the two run as concurrent jobs."""
         s = self.store
+        pending = self._pending(DIMENSIONS, STAGING)
+        if not pending:
+            return
+        again = any(take > 1 for take in pending.values())
+        stg = self._rows(STAGING, STAGING_SCHEMA, None if again else pending)
 
         def hotels() -> None:
-            if load_id not in s.versions(DIM_HOTELS):
-                before = s.latest_version(DIM_HOTELS, below=load_id)
-                prev = s.read_version(DIM_HOTELS, DIM_HOTELS_SCHEMA, before)
-                known = 0 if before is None else s.get_meta(DIM_HOTELS, before, "max_key")
-                merged, max_key = merge_dim_hotels_counted(prev, stg, known)
-                s.write_version(DIM_HOTELS, merged, load_id)
-                s.set_meta(DIM_HOTELS, load_id, "max_key", max_key)
+            version = s.latest_version(DIM_HOTELS)
+            known = 0 if version is None else s.get_meta(DIM_HOTELS, version, "max_key")
+            merged, max_key = merge_dim_hotels(s.read_version(DIM_HOTELS, DIM_HOTELS_SCHEMA, version), stg, known, restate=again)
+            s.write_version(DIM_HOTELS, merged, (version or 0) + 1)
+            s.set_meta(DIM_HOTELS, (version or 0) + 1, "max_key", max_key)
 
         def dates() -> None:
-            if load_id not in s.versions(DIM_DATE):
-                prev = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA, below=load_id)
-                s.write_version(DIM_DATE, merge_dim_date(prev, build_dim_date(stg)), load_id)
+            version = s.latest_version(DIM_DATE)
+            merged = merge_dim_date(s.read_version(DIM_DATE, DIM_DATE_SCHEMA, version), build_dim_date(stg))
+            s.write_version(DIM_DATE, merged, (version or 0) + 1)
 
         with ThreadPoolExecutor(max_workers=2) as pool:
             for f in [pool.submit(hotels), pool.submit(dates)]:
                 f.result()
+        s.mark_done(DIMENSIONS, pending)
 
-    def append_fact(self, load_id: int, stg: DataFrame) -> None:
-        s = self.store
-        if s.is_done(FACT, load_id):
-            return
-        hotels = s.read_version(DIM_HOTELS, DIM_HOTELS_SCHEMA, load_id)
-        dates = s.read_version(DIM_DATE, DIM_DATE_SCHEMA, load_id)
-        fact = build_fact(stg, hotels, dates).withColumn("load_id", F.lit(load_id).cast("bigint"))
-        s.write_parts(FACT, fact, ["load_id"], done=[load_id])
-
-    def apply(self, load_id: int, raw_rows: DataFrame) -> None:
-        """Stage, merge both dimensions and append facts for one load, in that order."""
-        stg = self.stage(load_id, raw_rows)
-        self.merge_dimensions(load_id, stg)
-        self.append_fact(load_id, stg)
+    def write_facts(self) -> None:
+        """Write the fact rows of all staged loads that the fact lacks.
 
-    def stage_landed_batches(self) -> list[int]:
-        """Stage every landed batch not yet staged, in one partitioned write; return all batch ids."""
-        s = self.store
-        loads = s.done_parts(RAW)
-        pending = [b for b in loads if not s.is_done(STAGING, b)]
-        if pending:
-            raw = read_raw(s).where(F.col("batch_id").isin(pending))
-            s.write_parts(STAGING, stage_rows(raw).withColumn("load_id", F.col("batch_id")), ["load_id", "batch_id"], done=pending)
-        return loads
-
-    def apply_landed_batches(self) -> None:
-        """Apply every landed raw batch, ascending, each as its own load.
-
-        Pending batches are staged together in one partitioned write (each batch its own
-        partition and completion mark), then the dimensions are merged batch after batch, then
-        the pending batches' fact rows are appended in one partitioned write. Hotel keys never
-        change once given and dates are only added, so a batch's fact rows joined with the
-        final dimensions carry exactly the keys they would have had at their own batch. The
-        order staging, dimensions, fact holds for every batch, and every step resumes where it
-        stopped.
+        Hotel keys never change once given and dates are only added, so joining with the newest
+        dimensions gives every load the keys it would have had at any earlier time.
         """
         s = self.store
-        loads = self.stage_landed_batches()
-        for b in loads:
-            self.merge_dimensions(b, self.staged(b))
-        missing = [b for b in loads if not s.is_done(FACT, b)]
-        if missing:
-            schema = with_columns(STAGING_SCHEMA, load_id=T.LongType())
-            stg = s.spark.read.schema(schema).parquet(s.path(STAGING)).where(F.col("load_id").isin(missing))
+        pending = self._pending(FACT, STAGING)
+        if pending:
             hotels = s.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA)
             dates = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA)
-            fact = build_fact(stg, hotels, dates, carry=("load_id",))
-            s.write_parts(FACT, fact, ["load_id"], done=missing)
+            self._write(FACT, build_fact(self._rows(STAGING, STAGING_SCHEMA, pending), hotels, dates, carry=("load_id",)), pending)
+
+    def apply(self, load_id: int, raw_rows: DataFrame) -> None:
+        """Stage one load, then bring dimensions and fact up to date."""
+        self.stage(load_id, raw_rows)
+        self.merge_dimensions()
+        self.write_facts()
+
+    def apply_landed_batches(self) -> None:
+        """Bring staging, dimensions and fact up to date with the landed batches."""
+        self.stage_landed_batches()
+        self.merge_dimensions()
+        self.write_facts()
 
     def fact(self) -> DataFrame:
-        schema = with_columns(FACT_SCHEMA, load_id=T.LongType())
-        done = self.store.done_parts(FACT)
-        if not done:
-            return self.store.spark.createDataFrame([], FACT_SCHEMA)
-        df = self.store.spark.read.schema(schema).parquet(self.store.path(FACT))
-        return df.where(F.col("load_id").isin(done)).select(*FACT_COLUMNS)
+        return self._rows(FACT, FACT_SCHEMA).select(*FACT_COLUMNS)
 
     def staging(self) -> DataFrame:
-        schema = with_columns(STAGING_SCHEMA, load_id=T.LongType())
-        done = self.store.done_parts(STAGING)
-        if not done:
-            return self.store.spark.createDataFrame([], STAGING_SCHEMA)
-        df = self.store.spark.read.schema(schema).parquet(self.store.path(STAGING))
-        return df.where(F.col("load_id").isin(done)).select(*STAGING_SCHEMA.fieldNames())
+        return self._rows(STAGING, STAGING_SCHEMA).select(*STAGING_SCHEMA.fieldNames())
 
     def dim_hotels(self) -> DataFrame:
         return publish_dim_hotels(self.store.read_latest(DIM_HOTELS, DIM_HOTELS_SCHEMA))
@@ -200,9 +199,9 @@ class StarLoader:
         return self.store.read_latest(DIM_DATE, DIM_DATE_SCHEMA)
 
 
-def refresh_star(store: TableStore, raw: DataFrame) -> StarLoader:
-    """Land ``raw`` batch by batch and load each landed batch into the star schema."""
-    land_batches(store, raw)
+def refresh_star(store: TableStore, raw: DataFrame, resume: bool = False) -> StarLoader:
+    """Land the batches of ``raw`` and bring the star schema up to date with them."""
+    land_batches(store, raw, resume)
     loader = StarLoader(store)
     loader.apply_landed_batches()
     return loader

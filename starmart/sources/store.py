@@ -4,7 +4,8 @@ Two kinds of table cover every load:
 
 * **Partitioned tables** (raw, staging, fact, backups) hold one partition per batch. A batch is
   written with dynamic partition overwrite, so writing it again replaces it instead of doubling
-  it, and a marker file records that it is complete. Readers only see completed batches.
+  it, and a marker file records that it is complete and how many times it was written.
+  Readers only see completed batches.
 * **Versioned tables** (dimensions, upsert targets, stream state) are rewritten as a whole: each
   version is a new folder ``v=<n>``, and the newest one holding ``_SUCCESS`` is current. A table
   is never overwritten while it is being read, and a crash leaves the previous version intact.
@@ -12,7 +13,7 @@ Two kinds of table cover every load:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class TableStore:
         # a single writer, so after one listing these stay current as this object writes; they
         # spare object stores a listing per lookup.
         self._versions: dict[str, set[int]] = {}
-        self._done: dict[str, set[int]] = {}
+        self._done: dict[str, dict[int, int]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -62,62 +63,57 @@ class TableStore:
     def _marker_dir(self, table: str) -> str:
         return f"{self.root}/{_DONE}/{table}"
 
-    def _done_set(self, table: str) -> set[int]:
+    def takes(self, table: str) -> dict[int, int]:
+        """Every completely written batch with its newest take: 1, or more where it was written again."""
         if table not in self._done:
-            names = fs.list_names(self.spark, self._marker_dir(table))
-            self._done[table] = {int(n) for n in names if n.lstrip("-").isdigit()}
-        return self._done[table]
+            done: dict[int, int] = {}
+            for name in fs.list_names(self.spark, self._marker_dir(table)):
+                part, _, take = name.partition(".")
+                done[int(part)] = max(int(take), done.get(int(part), 0))
+            self._done[table] = done
+        return dict(self._done[table])
 
     def done_parts(self, table: str) -> list[int]:
         """Partition values (batch ids) whose write completed."""
-        return sorted(self._done_set(table))
+        return sorted(self.takes(table))
 
     def is_done(self, table: str, part: int) -> bool:
-        return int(part) in self._done_set(table)
+        return int(part) in self.takes(table)
 
-    def mark_done(self, table: str, parts: Iterable[int]) -> None:
-        done = self._done_set(table)
-        for p in parts:
-            fs.touch(self.spark, f"{self._marker_dir(table)}/{int(p)}")
-            done.add(int(p))
+    def mark_done(self, table: str, takes: Mapping[int, int]) -> None:
+        """Record that these takes of these batches are complete."""
+        self.takes(table)
+        for part, take in takes.items():
+            fs.touch(self.spark, f"{self._marker_dir(table)}/{int(part)}.{take}")
+            self._done[table][int(part)] = take
 
     def write_parts(
         self,
         table: str,
         df: DataFrame,
         part_cols: Sequence[str],
-        done: Iterable[int] = (),
-        fmt: str = "parquet",
-        options: dict | None = None,
+        done: Mapping[int, int] | None = None,
         done_from: str | None = None,
-    ) -> list[int]:
-        """Replace the partitions present in ``df`` and mark ``done`` complete.
+    ) -> None:
+        """Replace the partitions present in ``df`` and mark the takes in ``done`` complete.
 
         Dynamic partition overwrite touches only the partitions the data holds, so a replayed
         batch replaces itself and every other batch stays as it was. With ``done_from`` (the
         first partition column) every partition folder present after the commit is marked
-        complete as well: a folder only appears once its partition is committed, so no extra
-        pass over the data is needed to learn which batches were written. Returns the marked
-        values.
+        complete instead: a folder only appears once its partition is committed, so no extra
+        pass over the data is needed to learn which batches were written. Rows are gathered by
+        the first partition column, so a batch becomes few files, and one too large for a task
+        is split.
         """
-        writer = (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*part_cols)
-            .format(fmt)
-        )
-        for k, v in (options or {}).items():
-            writer = writer.option(k, v)
-        writer.save(self.path(table))
-        found = set()
+        gathered = df.hint("rebalance", part_cols[0])
+        gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part_cols).parquet(self.path(table))
+        marked = dict(done or {})
         if done_from is not None:
             prefix = f"{done_from}="
             for name in fs.list_names(self.spark, self.path(table)):
                 if name.startswith(prefix) and name[len(prefix) :].lstrip("-").isdigit():
-                    found.add(int(name[len(prefix) :]))
-        marked = sorted(set(int(p) for p in done) | found)
+                    marked[int(name[len(prefix) :])] = 1
         self.mark_done(table, marked)
-        return marked
 
     def read_parts(self, table: str, schema: T.StructType, part_col: str = "batch_id") -> DataFrame:
         """Read the completed partitions of a table with its declared schema."""

@@ -5,11 +5,15 @@ pages), keeps its progress in a checkpoint folder under the run's store, and wri
 sink that is idempotent per micro-batch: the file sink's commit log, or ``foreachBatch`` writing
 a batch-id-keyed partition or table version. A restart therefore neither drops nor repeats a row.
 The jobs run with an ``availableNow`` trigger (process everything there is, then stop); the same
-plans run continuously with a processing-time trigger.
+plans run continuously with a processing-time trigger. ``store_dir`` names a lasting folder for
+tables and progress: a job started again on it goes on where the last one stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,12 +42,25 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
 
-def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str) -> tuple[TableStore, DataFrame]:
-    store = TableStore(spark, new_run_dir(spark, name))
-    star.land_batches(store, read_input(spark, base_dir, "raw_listings"))
+def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str, store_dir: str | None) -> tuple[TableStore, DataFrame]:
+    store = TableStore(spark, store_dir or new_run_dir(spark, name))
+    star.land_batches(store, read_input(spark, base_dir, "raw_listings"), resume=True)
     return store, file_stream(spark, store.path(star.RAW), RAW_SCHEMA)
 
 
+def once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``apply`` for a sink that uses a micro-batch several times: it is computed once and released after."""
+
+    def apply_kept(df: DataFrame, epoch: int) -> None:
+        kept = df.persist(StorageLevel.DISK_ONLY)
+        try:
+            apply(kept, epoch)
+        finally:
+            kept.unpersist()
+
+    return apply_kept
+
+
 def _run(writer, store: TableStore, name: str) -> None:
     q = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -68,9 +85,9 @@ def run_stage_stream(store: TableStore, raw: DataFrame) -> DataFrame:
     return store.spark.read.schema(STAGING_SCHEMA).parquet(store.path("staging")).select(*STAGING_SCHEMA.fieldNames())
 
 
-def stream_stage_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_stage_listings(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Stage raw rows as they land, appending to a staging table stored by batch_id."""
-    store, raw = _landed_raw_stream(spark, base_dir, "stream_stage_listings")
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_stage_listings", store_dir)
     return run_stage_stream(store, raw)
 
 
@@ -85,13 +102,13 @@ HOTEL_STATE_SCHEMA = T.StructType(
 )
 
 
-def stream_latest_hotel_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_hotel_state(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each hotel's latest rating and review, kept as streaming state and upserted into a table.
 
     The per-hotel maximum by the latest order lives in Spark's state store; each micro-batch
     emits the hotels it changed, which replace their rows in the state table.
     """
-    store, raw = _landed_raw_stream(spark, base_dir, "stream_latest_hotel_state")
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_latest_hotel_state", store_dir)
     best = F.max(F.struct(*[F.col(c) for c in LATEST_ORDER])).alias("m")
     state = stage_rows(raw).groupBy(*HOTEL_KEY).agg(best).select(
         *HOTEL_KEY,
@@ -103,7 +120,7 @@ def stream_latest_hotel_state(spark: SparkSession, base_dir: str) -> DataFrame:
     def upsert(df: DataFrame, epoch: int) -> None:
         _upsert_version(store, "hotel_state", HOTEL_STATE_SCHEMA, HOTEL_KEY, df, epoch)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(upsert), store, "hotel_state")
+    _run(state.writeStream.outputMode("update").foreachBatch(once(upsert)), store, "hotel_state")
     return store.read_latest("hotel_state", HOTEL_STATE_SCHEMA)
 
 
@@ -118,13 +135,13 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def stream_city_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_city_hourly_counts(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Scraped and priced rows per city and clock hour of observation, late rows included.
 
     No watermark: every window's count stays open in the state store, so a row however late
     still counts; the state holds one row per city and hour.
     """
-    store, raw = _landed_raw_stream(spark, base_dir, "stream_city_hourly_counts")
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_city_hourly_counts", store_dir)
     rows = raw.withColumn("ts", parse_utc_timestamp("crawl_time")).where(F.col("ts").isNotNull())
     counts = rows.groupBy("city", F.window("ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(is_priced("price_vnd")).alias("priced_rows")
@@ -136,7 +153,7 @@ def stream_city_hourly_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     def upsert(df: DataFrame, epoch: int) -> None:
         _upsert_version(store, "hourly_counts", HOURLY_SCHEMA, ("city", "window_start"), df, epoch)
 
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert), store, "hourly_counts")
+    _run(out.writeStream.outputMode("update").foreachBatch(once(upsert)), store, "hourly_counts")
     return store.read_latest("hourly_counts", HOURLY_SCHEMA)
 
 
@@ -153,7 +170,9 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def stream_price_drop_alerts(spark: SparkSession, base_dir: str, drop_pct: float = 20.0) -> DataFrame:
+def stream_price_drop_alerts(
+    spark: SparkSession, base_dir: str, drop_pct: float = 20.0, store_dir: str | None = None
+) -> DataFrame:
     """Alerts for observations at least ``drop_pct`` percent below the stay's previous price.
 
     Each stay's distinct (time, price) observations live in Spark's state store
@@ -164,8 +183,8 @@ def stream_price_drop_alerts(spark: SparkSession, base_dir: str, drop_pct: float
     """
     from starmart.streaming.state import STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, stay_alerts
 
-    store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts")
-    obs = usable_rows(stage_rows(raw)).select(*STAY, "crawl_time", "price_vnd")
+    store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts", store_dir)
+    obs = usable_rows(stage_rows(raw)).select(*STAY, F.unix_micros("crawl_time").alias("micros"), "price_vnd")
     alerts = obs.groupBy(*STAY).applyInPandasWithState(
         stay_alerts(drop_pct), STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, "update", "NoTimeout"
     )
@@ -176,10 +195,10 @@ def stream_price_drop_alerts(spark: SparkSession, base_dir: str, drop_pct: float
         touched = df.select(*STAY).distinct()
         prev = store.read_latest("alerts", ALERT_SCHEMA, below=epoch)
         kept = prev.join(touched, list(STAY), "left_anti")
-        fresh = df.where(~F.col("_marker")).select(*ALERT_SCHEMA.fieldNames())
-        store.write_version("alerts", kept.unionByName(fresh), epoch)
+        fresh = df.where(~F.col("_marker")).withColumn("crawl_time", F.timestamp_micros("micros"))
+        store.write_version("alerts", kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), epoch)
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), store, "alerts")
+    _run(alerts.writeStream.outputMode("update").foreachBatch(once(apply)), store, "alerts")
     return store.read_latest("alerts", ALERT_SCHEMA)
 
 
@@ -194,29 +213,29 @@ def run_refresh_stream(store: TableStore, raw: DataFrame) -> star.StarLoader:
     return loader
 
 
-def refresh_star_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def refresh_star_stream(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """The star refresh per micro-batch: stage, merge both dimensions, append facts."""
-    store, raw = _landed_raw_stream(spark, base_dir, "refresh_star_stream")
+    store, raw = _landed_raw_stream(spark, base_dir, "refresh_star_stream", store_dir)
     return run_refresh_stream(store, raw).fact()
 
 
 COLLECTED_COLUMNS = ("page_id", "card_no", *star.RAW_COLUMNS)
 
 
-def stream_pages_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_pages_to_raw(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Newly stored result pages to raw rows (one random card per page), appended per micro-batch.
 
     Each micro-batch lands as its own raw batch (batch_id = the micro-batch id), so a replayed
     micro-batch replaces itself.
     """
-    store = TableStore(spark, new_run_dir(spark, "stream_pages_to_raw"))
+    store = TableStore(spark, store_dir or new_run_dir(spark, "stream_pages_to_raw"))
     pages = file_stream(spark, f"{base_dir.rstrip('/')}/result_pages.parquet", RESULT_PAGES_SCHEMA)
     rows = pages_to_raw(pages, DRAW_SEED)
 
     def land(df: DataFrame, epoch: int) -> None:
         if not store.is_done("raw_collected", epoch):
             out = df.withColumn("batch_id", F.lit(epoch).cast("bigint"))
-            store.write_parts("raw_collected", out, ["batch_id"], done=[epoch])
+            store.write_parts("raw_collected", out, ["batch_id"], done={epoch: 1})
 
     _run(rows.writeStream.foreachBatch(land), store, "pages")
     schema = T.StructType(

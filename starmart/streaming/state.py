@@ -13,7 +13,7 @@ STAY_ALERT_SCHEMA = T.StructType(
         T.StructField("city", T.StringType()),
         T.StructField("hotel_name", T.StringType()),
         T.StructField("checkin_date", T.DateType()),
-        T.StructField("crawl_time", T.TimestampType()),
+        T.StructField("micros", T.LongType()),
         T.StructField("prev_price", T.LongType()),
         T.StructField("price_vnd", T.LongType()),
         T.StructField("change_pct", T.DoubleType()),
@@ -27,21 +27,13 @@ STAY_STATE_SCHEMA = T.StructType(
 )
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    """Microseconds since the epoch of a timestamp column (naive values are UTC)."""
-    values = ts.values
-    if values.dtype.kind != "M":
-        values = pd.to_datetime(ts, utc=True).dt.tz_convert(None).values
-    return values.astype("datetime64[us]").astype(np.int64)
-
-
 def stay_alerts(drop_pct: float):
     """The state function: fold new observations into the stay's state and emit its alerts."""
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         times, prices = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
         for pdf in batches:
-            times.extend(_micros(pdf["crawl_time"]).tolist())
+            times.extend(pdf["micros"].tolist())
             prices.extend(pdf["price_vnd"].astype(np.int64).tolist())
         obs = sorted(set(zip(times, prices)))
         state.update(([t for t, _ in obs], [p for _, p in obs]))
@@ -52,7 +44,7 @@ def stay_alerts(drop_pct: float):
                 continue
             pct = 100.0 * (p1 - p0) / p0
             if pct <= -drop_pct:
-                rows.append((city, hotel, checkin, pd.Timestamp(t1, unit="us", tz="UTC"), p0, p1, pct, False))
+                rows.append((city, hotel, checkin, t1, p0, p1, pct, False))
         if not rows:
             rows.append((city, hotel, checkin, None, None, None, None, True))
         yield pd.DataFrame(rows, columns=STAY_ALERT_SCHEMA.fieldNames())

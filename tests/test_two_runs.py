@@ -1,5 +1,7 @@
 """A two-run load, corrected and literal, pins the five load semantics; replays change nothing."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from starmart.config import new_run_dir
@@ -59,18 +61,60 @@ def test_literal(spark):
     assert sorted(r.hotel_key for r in run1) == [1, 2, 2]
 
 
-def test_resume_and_batches_equal_one_load(spark):
+def _named(loader):
+    """Every fact row with the hotel that its key names."""
+    hotels = loader.dim_hotels().select("hotel_key", "city", "hotel_name")
+    return Counter(map(tuple, loader.fact().join(hotels, "hotel_key").select("city", "hotel_name", "price_vnd", "crawl_time").collect()))
+
+
+def _staged(loader):
+    return Counter(map(tuple, loader.staging().select("city", "hotel_name", "price_vnd", "crawl_time").collect()))
+
+
+def _keys(loader):
+    return {(r.city, r.hotel_name): r.hotel_key for r in loader.dim_hotels().collect()}
+
+
+def test_resumes_at_the_first_unfinished_step(spark):
     raw = spark.createDataFrame(ROWS, RAW_SCHEMA)
     store = _store(spark, "resume")
-    star.land_batches(store, raw, only=[1])
+    star.land_batches(store, raw.where("batch_id = 1"))
     loader = star.StarLoader(store)
-    landed = star.read_raw(store)
-    stg = loader.stage(1, landed.where("batch_id = 1"))
-    loader.merge_dimensions(1, stg)  # stop before the fact of batch 1
+    loader.stage_landed_batches()
+    loader.merge_dimensions()  # stop before the fact of batch 1
+    loader = star.refresh_star(TableStore(spark, store.root), raw, resume=True)
+    once = star.refresh_star(_store(spark, "once"), raw)
+    assert store.takes(star.RAW) == {1: 1}
+    assert _named(loader) == _named(once) and _keys(loader) == _keys(once)
+
+
+def test_batches_in_any_order(spark):
+    third = ("Huế", "D Hotel", "VND 900.000", "7,0", "Tốt\n5 đánh giá", "2025-12-06", "2025-12-07", "Chủ Nhật", "2025-11-29 08:00:00", 3)
+    raw = spark.createDataFrame([*ROWS, third], RAW_SCHEMA)
+    store = _store(spark, "late")
+    early = _keys(star.refresh_star(store, raw.where("batch_id <> 2")))
+    loader = star.refresh_star(store, raw.where("batch_id = 2"))
+    keys = _keys(loader)
+    assert keys == {**early, ("Huế", "A Hotel"): 3} and len(set(keys.values())) == 3
+    assert _named(loader) == _staged(loader) and loader.fact().count() == 4
+
+
+def test_a_replayed_batch_replaces_itself(spark):
+    raw = spark.createDataFrame(ROWS, RAW_SCHEMA)
+    store = _store(spark, "replay")
     loader = star.refresh_star(store, raw)
-    once = star.refresh_star(_store(spark, "once"), raw.withColumn("batch_id", F.lit(7).cast("bigint")))
-    cols = [c for c in loader.fact().columns if c != "hotel_key"]
-    assert sorted(map(tuple, loader.fact().select(*cols).collect())) == sorted(map(tuple, once.fact().select(*cols).collect()))
+    keys, before = _keys(loader), _named(loader)
+    more = ("Huế", "E Hotel", "VND 300.000", "6,0", "Ổn\n2 đánh giá", "2025-12-05", "2025-12-06", "Thứ Bảy", "2025-11-27 09:00:00", 1)
+    first = [r for r in ROWS if r[-1] == 1]
+    loader = star.refresh_star(store, spark.createDataFrame([*first, more], RAW_SCHEMA))
+    assert star.read_raw(store).count() == 5
+    assert _named(loader) == _staged(loader)
+    assert {k[1] for k in _named(loader) - before} == {"E Hotel"} and not before - _named(loader)
+    assert _keys(loader) == {**keys, ("Huế", "E Hotel"): 3}
+    # The batch comes again without a single price: its rows go, other batches and all keys stay.
+    loader = star.refresh_star(store, spark.createDataFrame([first[1]], RAW_SCHEMA))
+    assert loader.fact().count() == 2 and _named(loader) == _staged(loader)
+    assert _keys(loader) == {**keys, ("Huế", "E Hotel"): 3}
 
 
 def test_refuses_other_schema(spark):
