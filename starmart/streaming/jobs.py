@@ -11,9 +11,6 @@ tables and progress: a job started again on it goes on where the last one stoppe
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,17 +45,13 @@ def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str, store_dir:
     return store, file_stream(spark, store.path(star.RAW), RAW_SCHEMA)
 
 
-def once(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """``apply`` for a sink that uses a micro-batch several times: it is computed once and released after."""
-
-    def apply_kept(df: DataFrame, epoch: int) -> None:
-        kept = df.persist(StorageLevel.DISK_ONLY)
-        try:
-            apply(kept, epoch)
-        finally:
-            kept.unpersist()
+def stored_changes(store: TableStore, table: str, df: DataFrame, epoch: int) -> DataFrame:
+    """A micro-batch written once and read back, for sinks that use it several times.
 
-    return apply_kept
+    Reading the micro-batch itself twice would run its stateful operators twice.
+    """
+    store.write_version(f"{table}_changes", df, epoch)
+    return store.read_version(f"{table}_changes", df.schema, epoch)
 
 
 def _run(writer, store: TableStore, name: str) -> None:
@@ -70,6 +63,7 @@ def _upsert_version(store: TableStore, table: str, schema: T.StructType, keys, u
     """Replace the rows of ``keys`` present in ``updates``; store the result as version ``epoch``."""
     if epoch in store.versions(table):
         return
+    updates = stored_changes(store, table, updates, epoch)
     prev = store.read_latest(table, schema, below=epoch)
     kept = prev.join(updates, null_safe_on(prev, updates, keys), "left_anti")
     store.write_version(table, kept.unionByName(updates.select(*schema.fieldNames())), epoch)
@@ -120,7 +114,7 @@ def stream_latest_hotel_state(spark: SparkSession, base_dir: str, store_dir: str
     def upsert(df: DataFrame, epoch: int) -> None:
         _upsert_version(store, "hotel_state", HOTEL_STATE_SCHEMA, HOTEL_KEY, df, epoch)
 
-    _run(state.writeStream.outputMode("update").foreachBatch(once(upsert)), store, "hotel_state")
+    _run(state.writeStream.outputMode("update").foreachBatch(upsert), store, "hotel_state")
     return store.read_latest("hotel_state", HOTEL_STATE_SCHEMA)
 
 
@@ -153,7 +147,7 @@ def stream_city_hourly_counts(spark: SparkSession, base_dir: str, store_dir: str
     def upsert(df: DataFrame, epoch: int) -> None:
         _upsert_version(store, "hourly_counts", HOURLY_SCHEMA, ("city", "window_start"), df, epoch)
 
-    _run(out.writeStream.outputMode("update").foreachBatch(once(upsert)), store, "hourly_counts")
+    _run(out.writeStream.outputMode("update").foreachBatch(upsert), store, "hourly_counts")
     return store.read_latest("hourly_counts", HOURLY_SCHEMA)
 
 
@@ -192,13 +186,14 @@ def stream_price_drop_alerts(
     def apply(df: DataFrame, epoch: int) -> None:
         if epoch in store.versions("alerts"):
             return
+        df = stored_changes(store, "alerts", df, epoch)
         touched = df.select(*STAY).distinct()
         prev = store.read_latest("alerts", ALERT_SCHEMA, below=epoch)
         kept = prev.join(touched, list(STAY), "left_anti")
         fresh = df.where(~F.col("_marker")).withColumn("crawl_time", F.timestamp_micros("micros"))
         store.write_version("alerts", kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), epoch)
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(once(apply)), store, "alerts")
+    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), store, "alerts")
     return store.read_latest("alerts", ALERT_SCHEMA)
 
 
