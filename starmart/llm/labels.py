@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 SAMPLE = 20_000  # most labelled documents that a classifier learns from
+TRAINING_TASKS = 8  # enough for so few rows; every step of a fit is a job over all of them
 
 
 def held_out() -> Column:
@@ -35,7 +36,7 @@ def logistic_column(training: DataFrame, features: list[Column], lasso: float =
     low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(0.5 if low is None else low)
-    rows = training.select("label", array_to_vector(F.array(*[f.cast("double") for f in features])).alias("features"))
+    rows = training.select("label", array_to_vector(F.array(*[f.cast("double") for f in features])).alias("features")).coalesce(TRAINING_TASKS)
     penalty = {"regParam": lasso, "elasticNetParam": 1.0} if lasso else {"regParam": 1e-4}
     model = LogisticRegression(maxIter=100, **penalty).fit(rows)
     total = F.lit(float(model.intercept))

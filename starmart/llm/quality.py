@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import words as W
-from starmart.llm.labels import held_out, logistic_column, training_documents
+from starmart.llm.labels import TRAINING_TASKS, held_out, logistic_column, training_documents
 from starmart.llm.tables import documents, stored
 
 PART_BYTES = 4 << 20
@@ -96,7 +96,7 @@ def _holds(rule: tuple[tuple[int, str, float], ...]) -> Column:
 def quality_column(docs: DataFrame, labels: DataFrame) -> Column:
     """The probability of good quality as an expression of ``_statistics``, learned from ``labels.quality``."""
     training = stored(measured(training_documents(docs, labels, "quality")))
-    rows = training.select("label", array_to_vector("_statistics").alias("features"))
+    rows = training.select("label", array_to_vector("_statistics").alias("features")).coalesce(TRAINING_TASKS)
     if rows.select("label").distinct().count() < 2:
         return logistic_column(training, [])
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(rows)
