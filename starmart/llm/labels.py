@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 5
 SAMPLE = 20_000  # most labelled documents that a classifier learns from
-TRAINING_TASKS = 8  # enough for so few rows; every step of a fit is a job over all of them
+TRAINING_TASKS = 4  # enough for so few rows; every step of a fit is a job, and so few sums are added up without another stage
 
 
 def held_out() -> Column:
@@ -27,20 +29,23 @@ def training_documents(docs: DataFrame, labels: DataFrame, label: str, most: int
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
-def logistic_column(training: DataFrame, features: list[Column], lasso: float = 0.0) -> Column:
+def weighted_column(intercept: float, weights: Iterable[float], features: list[Column]) -> Column:
+    """The probability that a logistic model gives; features without weight stay out of the expression."""
+    total = F.lit(float(intercept))
+    for weight, feature in zip(weights, features):
+        if weight:
+            total = total + F.lit(float(weight)) * feature.cast("double")
+    return 1 / (1 + F.exp(-total))
+
+
+def logistic_column(training: DataFrame, features: list[Column]) -> Column:
     """The probability of label 1 as an expression of ``features``, fitted to ``label`` of ``training``.
 
-    ``lasso`` is the weight of an L1 penalty, which leaves most features out of the expression.
     With labels of one kind only, or none, the result is their share (0.5 without any).
     """
     low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(0.5 if low is None else low)
     rows = training.select("label", array_to_vector(F.array(*[f.cast("double") for f in features])).alias("features")).coalesce(TRAINING_TASKS)
-    penalty = {"regParam": lasso, "elasticNetParam": 1.0} if lasso else {"regParam": 1e-4}
-    model = LogisticRegression(maxIter=100, **penalty).fit(rows)
-    total = F.lit(float(model.intercept))
-    for weight, feature in zip(model.coefficients.toArray(), features):
-        if weight:
-            total = total + F.lit(float(weight)) * feature.cast("double")
-    return 1 / (1 + F.exp(-total))
+    model = LogisticRegression(maxIter=100, regParam=1e-4).fit(rows)
+    return weighted_column(model.intercept, model.coefficients.toArray(), features)

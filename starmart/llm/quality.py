@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import words as W
-from starmart.llm.labels import TRAINING_TASKS, held_out, logistic_column, training_documents
+from starmart.llm.labels import TRAINING_TASKS, held_out, logistic_column, training_documents, weighted_column
 from starmart.llm.tables import documents, stored
 
 PART_BYTES = 4 << 20
 TREES = 12
 DEPTH = 3
 LASSO = 1e-3
+TOLERANCE = 1e-6  # the fit ends when a step moves no weight by more
 LOW = 0.3  # documents scored below this are of low quality
 
 _BYTES = np.arange(256)
@@ -93,6 +94,36 @@ def _holds(rule: tuple[tuple[int, str, float], ...]) -> Column:
     return reduce(and_, parts)
 
 
+def lasso_fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """Intercept and weights of the logistic model with the least mean loss plus ``penalty`` times its absolute weights.
+
+    Row ``i`` of ``x`` occurs ``counts[i]`` times with label ``y[i]``. The penalty is on the weights
+    of standardised columns, so rare and common rules are treated alike. Accelerated proximal
+    gradient steps, which start anew whenever they overshoot.
+    """
+    share = counts / counts.sum()
+    mean = share @ x
+    spread = np.sqrt(share @ (x - mean) ** 2)
+    varied = spread > 0
+    z = np.column_stack([np.ones(len(x)), (x[:, varied] - mean[varied]) / spread[varied]])
+    step = 4 / np.linalg.eigvalsh(z.T @ (z * share[:, None]))[-1]
+    shrink = step * np.append(0.0, np.full(varied.sum(), penalty))
+    at = ahead = np.zeros(z.shape[1])
+    pace = 1.0
+    while True:
+        moved = ahead - step * (z.T @ (share * (0.5 + 0.5 * np.tanh(z @ ahead / 2) - y)))
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        if np.abs(new - ahead).max() <= TOLERANCE:
+            break
+        if (ahead - new) @ (new - at) > 0:
+            pace = 1.0
+        faster = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        at, ahead, pace = new, new + (pace - 1) / faster * (new - at), faster
+    weights = np.zeros(x.shape[1])
+    weights[varied] = new[1:] / spread[varied]
+    return float(new[0] - weights @ mean), weights
+
+
 def quality_column(docs: DataFrame, labels: DataFrame) -> Column:
     """The probability of good quality as an expression of ``_statistics``, learned from ``labels.quality``."""
     training = stored(measured(training_documents(docs, labels, "quality")))
@@ -100,8 +131,13 @@ def quality_column(docs: DataFrame, labels: DataFrame) -> Column:
     if rows.select("label").distinct().count() < 2:
         return logistic_column(training, [])
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(rows)
-    rules = rules_of(forest.toDebugString)
-    return logistic_column(training, [_holds(r) for r in rules], lasso=LASSO) if rules else F.lit(0.5)
+    rules = [_holds(r) for r in rules_of(forest.toDebugString)]
+    if not rules:
+        return F.lit(0.5)
+    # Documents for which the same rules hold count as one row, so at most SAMPLE short rows come back.
+    alike = training.groupBy(F.array(*rules).alias("holds"), "label").count().orderBy("holds", "label").toPandas()
+    x = np.array(alike["holds"].tolist(), dtype=float)
+    return weighted_column(*lasso_fit(x, alike["label"].to_numpy(), alike["count"].to_numpy(), LASSO), rules)
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:

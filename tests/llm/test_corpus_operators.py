@@ -184,3 +184,25 @@ def test_clause_grammar():
     hits, insult = map(re.compile, toxicity._pattern([]))
     counts = toxicity.clause_kinds("you are an idiot. he is not a moron. she said the clown left. i will hurt you! trash everywhere", hits, insult)
     assert dict(zip(toxicity.KINDS, counts)) == {"insult": 1, "aimed insult": 1, "aimed threat": 1, "denied": 1, "told": 1}
+
+
+def test_lasso_fit_is_the_least_penalised_loss():
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 2, (60, 6)).astype(float)
+    x[:, 4] = x[:, 0]  # the same rule twice
+    x[:, 5] = 1.0  # a rule that always holds
+    y = (x[:, 0] + draw.random(60) > 0.8).astype(float)
+    counts = draw.integers(1, 9, 60)
+    penalty = 0.02
+
+    def loss(intercept, weights):
+        odds = intercept + x @ weights
+        return counts @ (np.logaddexp(0, odds) - y * odds) / counts.sum() + penalty * np.abs(weights) @ spread
+
+    spread = np.sqrt(np.average((x - np.average(x, axis=0, weights=counts)) ** 2, axis=0, weights=counts))
+    intercept, weights = quality.lasso_fit(x, y, counts, penalty)
+    assert weights[5] == 0 and (weights == 0).sum() >= 2 and weights[0] > 0
+    best = loss(intercept, weights)
+    for _ in range(2000):
+        near = draw.normal(0, 10.0 ** draw.integers(-4, 1), 7)
+        assert loss(intercept + near[0], weights + near[1:] * (spread > 0)) >= best - 1e-9
