@@ -39,14 +39,18 @@ def _as_dim_attributes(latest: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def hotel_attributes(stg: DataFrame) -> DataFrame:
+    """One row per (city, hotel_name) with its latest rating and review, without a key."""
+    return _as_dim_attributes(latest_hotel_rows(stg))
+
+
 def build_dim_hotels(stg: DataFrame) -> DataFrame:
     """One keyed row per (city, hotel_name) with its latest rating and review.
 
     Keys run 1..N in (city, hotel_name) code-point order, NULLs first. The stored row also keeps
     ``latest_crawl_time``, the time of the row its attributes come from.
     """
-    attrs = _as_dim_attributes(latest_hotel_rows(stg))
-    return assign_consecutive_keys(attrs, HOTEL_KEY, "hotel_key", start=1)
+    return assign_consecutive_keys(hotel_attributes(stg), HOTEL_KEY, "hotel_key", start=1)
 
 
 def publish_dim_hotels(dim: DataFrame) -> DataFrame:

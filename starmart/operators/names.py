@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.config import checkpointed
 from starmart.functions import name_normal_form
+from starmart.functions.text import nfc
+from starmart.operators.aggregates import lower_median
+from starmart.operators.dimensions import LATEST_ORDER
 from starmart.operators.graph import connected_components
 
 
@@ -66,3 +69,35 @@ def hotel_name_components(stg: DataFrame) -> DataFrame:
     comps = linked.select("city", "hotel_name", first.alias("component"))
     sizes = comps.groupBy("city", "component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, ["city", "component"]).select("city", "hotel_name", "component", "size")
+
+
+def master_hotels(stg: DataFrame) -> DataFrame:
+    """Every recorded ``city`` and ``hotel_name`` with its ``master_city`` and ``master_name``.
+
+    Spellings belong together when city and name agree but for case, Unicode form and white space
+    (for the city: Unicode form only). The most frequent spelling names the hotel.
+    """
+    names = _names(stg).withColumn("master_city", nfc("city")).transform(checkpointed)
+    uses = names.groupBy("master_city", "norm_name", "hotel_name").agg(F.sum("observations").alias("n"))
+    named = uses.groupBy("master_city", "norm_name").agg(F.min(F.struct(-F.col("n"), "hotel_name")).alias("_most"))
+    named = named.select("master_city", "norm_name", F.col("_most.hotel_name").alias("master_name"))
+    return names.join(named, ["master_city", "norm_name"]).select("city", "hotel_name", "master_city", "master_name")
+
+
+def hotel_master(stg: DataFrame, masters: DataFrame) -> DataFrame:
+    """One record per master hotel over all its spellings: observations, latest rating and review, median price."""
+    keys = ["master_city", "master_name"]
+    rows = stg.join(masters, ["city", "hotel_name"])
+    sums = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("observations"), F.max(F.struct(*LATEST_ORDER)).alias("_last"))
+    spellings = masters.groupBy(*keys).agg(F.count_distinct("hotel_name").alias("spellings"))
+    prices = lower_median(rows, keys, "price_vnd", "median_price")
+    return sums.join(spellings, keys).join(prices, keys, "left").select(
+        F.col("master_city").alias("city"),
+        F.col("master_name").alias("hotel_name"),
+        "spellings",
+        "observations",
+        F.col("_last.rating").alias("latest_rating"),
+        F.col("_last.review_score_text").alias("latest_review_text"),
+        F.col("_last.review_count").alias("latest_review_count"),
+        "median_price",
+    )

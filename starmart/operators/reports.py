@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.config import checkpointed
-from starmart.functions import parse_ymd, utc_date
+from starmart.functions import is_peak_holiday, parse_ymd, strip_ws, utc_date
 from starmart.operators.aggregates import join_on_keys, lower_median
 from starmart.operators.sequential import largest_group, scan_in_order
 from starmart.operators.staging import usable_rows
@@ -46,7 +46,7 @@ def new_hotels_per_batch(stg: DataFrame) -> DataFrame:
 
 def batch_counts(raw: DataFrame) -> DataFrame:
     """Per landed batch: raw rows, priced rows, distinct hotels among them and rows reaching the fact."""
-    from starmart.functions import is_priced, strip_ws
+    from starmart.functions import is_priced
 
     priced = is_priced("price_vnd")
     to_fact = (
@@ -177,24 +177,32 @@ def city_price_rank(stg: DataFrame) -> DataFrame:
     return med.join(levels, ["city", "median_price"]).select(*HOTEL, "median_price", "price_rank")
 
 
-def price_outliers(stg: DataFrame, factor: float = 10.0, min_rows: int = 5) -> DataFrame:
-    """Observations more than ``factor`` times above or below their hotel's lower-median price."""
+def usual_prices(stg: DataFrame, min_rows: int = 5) -> DataFrame:
+    """``hotel_median``, the lower-median price, of hotels with at least ``min_rows`` priced observations."""
     priced = _named(stg).where(F.col("price_vnd").isNotNull())
     med = lower_median(priced, HOTEL, "price_vnd", "hotel_median")
     sizes = priced.groupBy(*HOTEL).agg(_count().alias("_n"))
-    ok = med.join(sizes, list(HOTEL)).where((F.col("_n") >= min_rows) & (F.col("hotel_median") > 0))
-    j = priced.join(ok.select(*HOTEL, "hotel_median"), list(HOTEL))
+    usual = med.join(sizes, list(HOTEL)).where((F.col("_n") >= min_rows) & (F.col("hotel_median") > 0))
+    return usual.select(*HOTEL, "hotel_median")
+
+
+def is_far_off(factor: float = 10.0) -> F.Column:
+    """True for a ``price_vnd`` more than ``factor`` times above or below ``hotel_median``."""
     p, m = F.col("price_vnd").cast("double"), F.col("hotel_median").cast("double")
-    out = j.where((p > m * factor) | (p * factor < m))
-    return out.select(
-        *HOTEL, "checkin_date", "crawl_time", "batch_id", "price_vnd", "hotel_median", (p / m).alias("ratio")
-    )
+    return (p > m * factor) | (p * factor < m)
+
+
+def price_outliers(stg: DataFrame) -> DataFrame:
+    """Observations more than ten times above or below their hotel's lower-median price."""
+    out = _named(stg).join(usual_prices(stg), list(HOTEL)).where(is_far_off())
+    ratio = F.col("price_vnd").cast("double") / F.col("hotel_median").cast("double")
+    return out.select(*HOTEL, "checkin_date", "crawl_time", "batch_id", "price_vnd", "hotel_median", ratio.alias("ratio"))
 
 
-def rating_histogram(dim_hotels: DataFrame) -> DataFrame:
+def rating_histogram(hotels: DataFrame) -> DataFrame:
     """Hotels per city and whole-point bin of their latest rating."""
     b = F.floor("latest_rating").cast("bigint").alias("bin")
-    return dim_hotels.groupBy("city", b).agg(_count().alias("hotels"))
+    return hotels.groupBy("city", b).agg(_count().alias("hotels"))
 
 
 # ------------------------------------------------------------------------- prices
@@ -246,11 +254,12 @@ def city_date_price_stats(stg: DataFrame) -> DataFrame:
     return join_on_keys(stats, med, keys)
 
 
-def _premium(fact_with_city: DataFrame, flag: str, yes: str, no: str) -> DataFrame:
-    priced = F.col("price_vnd").isNotNull()
-    is_yes = priced & F.coalesce(F.col(flag), F.lit(False))
-    is_no = priced & (F.col(flag) == F.lit(False))
-    agg = fact_with_city.groupBy("city").agg(
+def _premium(stg: DataFrame, flag: F.Column, yes: str, no: str) -> DataFrame:
+    """Compares the staging rows that reach the fact: those with a hotel and both dates."""
+    facts = _named(stg).where(F.col("checkin_date").isNotNull() & F.col("checkout_date").isNotNull())
+    is_yes = F.col("price_vnd").isNotNull() & flag
+    is_no = F.col("price_vnd").isNotNull() & ~flag
+    agg = facts.groupBy("city").agg(
         F.count_if(is_yes).alias(f"{yes}_rows"),
         F.count_if(is_no).alias(f"{no}_rows"),
         F.avg(F.when(is_yes, F.col("price_vnd"))).alias(f"{yes}_avg"),
@@ -259,14 +268,14 @@ def _premium(fact_with_city: DataFrame, flag: str, yes: str, no: str) -> DataFra
     return agg.withColumn("premium_pct", F.lit(100.0) * (F.col(f"{yes}_avg") / F.col(f"{no}_avg") - F.lit(1.0)))
 
 
-def weekend_premium(fact_with_city: DataFrame) -> DataFrame:
+def weekend_premium(stg: DataFrame) -> DataFrame:
     """Per city: mean fact price of weekend versus weekday check-ins, and the premium in percent."""
-    return _premium(fact_with_city, "checkin_is_weekend", "weekend", "weekday")
+    return _premium(stg, F.weekday("checkin_date") >= 5, "weekend", "weekday")
 
 
-def holiday_premium(fact_with_city: DataFrame) -> DataFrame:
+def holiday_premium(stg: DataFrame) -> DataFrame:
     """Per city: mean fact price of peak-holiday versus other check-ins, and the premium in percent."""
-    return _premium(fact_with_city, "checkin_is_peak_holiday", "holiday", "other")
+    return _premium(stg, is_peak_holiday(F.col("checkin_date")), "holiday", "other")
 
 
 def lead_time_price_curve(stg: DataFrame) -> DataFrame:
@@ -340,6 +349,21 @@ def sold_out_rate(raw: DataFrame) -> DataFrame:
     return agg.withColumn("sold_out_share", F.col("sold_out") / F.col("rows"))
 
 
+def stay_availability_calendar(raw: DataFrame) -> DataFrame:
+    """Per hotel stay: how often it was observed, how often sold out, and the share.
+
+    Counts every raw row with a city, a name and a readable check-in date; other texts without a
+    price don't count as sold out.
+    """
+    rows = _named(raw).select(
+        "city", strip_ws("hotel_name").alias("hotel_name"), parse_ymd("checkin_date").alias("checkin_date"), "price_vnd"
+    )
+    stays = rows.where(F.col("checkin_date").isNotNull()).groupBy(*STAY).agg(
+        _count().alias("observations"), F.count_if(F.col("price_vnd") == F.lit(SOLD_OUT)).alias("sold_out")
+    )
+    return stays.withColumn("sold_out_share", F.col("sold_out") / F.col("observations"))
+
+
 def stay_price_volatility(stg: DataFrame) -> DataFrame:
     """Per stay: observations, distinct prices, price range and the range relative to the minimum.
 

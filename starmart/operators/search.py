@@ -59,3 +59,16 @@ def sample_requests(grid: DataFrame, n: int, seed: int) -> DataFrame:
     draws = draws.withColumn("_gi", F.pmod(F.xxhash64(F.lit(seed), F.col("draw_no")), F.lit(size)))
     picked = draws.join(broadcast_if_small(numbered), "_gi")
     return picked.select("draw_no", "city_no", "city", "checkin_date", "checkout_date")
+
+
+def plan_next_searches(grid: DataFrame, seen: DataFrame, now: _dt.datetime, n: int) -> DataFrame:
+    """The ``n`` upcoming searches of ``grid`` never seen before ``now``, or seen longest ago.
+
+    ``seen`` holds observations as (city, checkin_date, seen_at). Ties go to the earlier check-in,
+    then to the smaller city number.
+    """
+    last = seen.where(F.col("seen_at") < F.lit(now)).groupBy("city", "checkin_date").agg(F.max("seen_at").alias("last_seen"))
+    upcoming = grid.where(F.col("checkin_date") >= F.lit(now.date())).select("city_no", "city", "checkin_date")
+    order = [F.asc_nulls_first("last_seen"), F.asc("checkin_date"), F.asc("city_no")]
+    first = upcoming.join(last, ["city", "checkin_date"], "left").orderBy(*order).limit(n)
+    return first.withColumn("plan_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))

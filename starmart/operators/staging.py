@@ -6,10 +6,11 @@ number of scan tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import (
+    is_priced,
     parse_price,
     parse_rating,
     parse_utc_timestamp,
@@ -64,3 +65,19 @@ def usable_rows(stg: DataFrame) -> DataFrame:
         & F.col("price_vnd").isNotNull()
         & F.col("crawl_time").isNotNull()
     )
+
+
+def strict_batches(raw: DataFrame) -> DataFrame:
+    """Per batch: whether every date and time of its priced rows can be read, and how many can't.
+
+    Missing values are allowed; a text that staging would turn into NULL refuses the whole batch.
+    """
+    def unreadable(col: str, parsed: Column) -> Column:
+        return F.count_if(is_priced("price_vnd") & F.col(col).isNotNull() & parsed.isNull())
+
+    counts = raw.groupBy(F.col("batch_id").cast("bigint").alias("batch_id")).agg(
+        unreadable("checkin_date", parse_ymd("checkin_date")).alias("bad_checkin"),
+        unreadable("checkout_date", parse_ymd("checkout_date")).alias("bad_checkout"),
+        unreadable("crawl_time", parse_utc_timestamp("crawl_time")).alias("bad_crawl_time"),
+    )
+    return counts.withColumn("accepted", F.col("bad_checkin") + F.col("bad_checkout") + F.col("bad_crawl_time") == 0)

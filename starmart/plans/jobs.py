@@ -9,6 +9,8 @@ goes on with the tables it finds there, and batches that come again replace them
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ from starmart.operators.dimensions import (
     build_dim_date,
     build_dim_date_literal,
     build_dim_hotels,
+    hotel_attributes,
     publish_dim_hotels,
 )
-from starmart.operators import cards, history, quality, reports, search, sketches
+from starmart.operators import cards, history, offers, quality, reports, search, sketches
 from starmart.operators.fact import build_fact
 from starmart.operators.relational import sort_rows
-from starmart.operators.staging import stage_rows
+from starmart.operators.staging import stage_rows, strict_batches
 from starmart.plans import star
 from starmart.schemas import DIM_DATE_SCHEMA, DIM_HOTELS_SCHEMA, FACT_SCHEMA, STAGING_SCHEMA
 from starmart.sources import backups
@@ -133,13 +136,6 @@ def land_raw_batches(spark: SparkSession, base_dir: str, store_dir: str | None =
 # --------------------------------------------------------------------------- reports
 
 
-
-
-def _fact_with(spark: SparkSession, base_dir: str, carry: tuple[str, ...]) -> DataFrame:
-    stg = staged(spark, base_dir)
-    return build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=carry, stored_dims=False)
-
-
 def new_hotels_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each hotel with the batch that first brought it."""
     return reports.new_hotels_per_batch(staged(spark, base_dir))
@@ -189,7 +185,7 @@ def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most observed hotels and their share of all observations."""
-    return reports.hot_hotels(staged(spark, base_dir, reuse=True))
+    return reports.hot_hotels(staged(spark, base_dir))
 
 
 def city_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,12 +225,12 @@ def city_date_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weekend_premium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city: mean fact price of weekend against weekday check-ins, and the premium."""
-    return reports.weekend_premium(_fact_with(spark, base_dir, ("city",)))
+    return reports.weekend_premium(staged(spark, base_dir))
 
 
 def holiday_premium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city: mean fact price of peak-holiday against other check-ins, and the premium."""
-    return reports.holiday_premium(_fact_with(spark, base_dir, ("city",)))
+    return reports.holiday_premium(staged(spark, base_dir))
 
 
 def lead_time_price_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +245,7 @@ def sold_out_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hotels per city and whole-point bin of their latest rating."""
-    return reports.rating_histogram(build_dim_hotels(staged(spark, base_dir)))
+    return reports.rating_histogram(hotel_attributes(staged(spark, base_dir)))
 
 
 def validate_raw_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -497,3 +493,71 @@ def stay_price_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_supply_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city and observation day: distinct hotels seen, observations and distinct check-ins."""
     return reports.city_supply_daily(staged(spark, base_dir))
+
+
+def stay_availability_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hotel stay: the share of observations that showed it sold out."""
+    return reports.stay_availability_calendar(_raw(spark, base_dir))
+
+
+def stay_price_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the price model per week of lead time; the predictions behind it are written first."""
+    from starmart.operators import models
+
+    store = _store(spark, "stay_price_forecast_error")
+    predictions = predict_price(spark, base_dir)
+    store.write_version("predictions", predictions, 0)
+    return models.price_forecast_error(store.read_version("predictions", predictions.schema, 0))
+
+
+def _open_offers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return offers.open_offers(_raw(spark, base_dir), staged(spark, base_dir))
+
+
+def best_value_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A traveller's shortlist: offers that no other of the city and date beats on price and rating."""
+    return offers.best_value_hotels(_open_offers(spark, base_dir), hotel_attributes(staged(spark, base_dir)))
+
+
+def cheapest_multi_night_stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city, arrival and two to seven nights: the hotel where staying throughout costs least."""
+    return offers.cheapest_multi_night_stays(_open_offers(spark, base_dir))
+
+
+def hotel_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per hotel over all its spellings; the table that maps spellings to hotels is written first."""
+    from starmart.operators import names
+
+    store = _store(spark, "hotel_master")
+    stg = staged(spark, base_dir)
+    masters = names.master_hotels(stg)
+    store.write_version("master_hotels", masters, 0)
+    return names.hotel_master(stg, store.read_version("master_hotels", masters.schema, 0))
+
+
+def stage_batches_strictly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage only batches whose dates and times can all be read; report per batch what was refused and why."""
+    store = _store(spark, "stage_batches_strictly")
+    report = strict_batches(_raw(spark, base_dir)).transform(checkpointed)
+    accepted = stage_rows(_raw(spark, base_dir)).join(report.where("accepted").select("batch_id"), "batch_id", "left_semi")
+    store.write_parts("staging", accepted.select(*STAGING_SCHEMA.fieldNames()), ["batch_id"], done_from="batch_id")
+    staged_rows = store.read_parts("staging", STAGING_SCHEMA).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return report.join(staged_rows, "batch_id", "left").select(
+        "batch_id", "accepted", F.coalesce("n", F.lit(0)).cast("bigint").alias("staged_rows"), "bad_checkin", "bad_checkout", "bad_crawl_time"
+    )
+
+
+# The moment for which the named job plans searches; a deployment passes the current time.
+PLAN_TIME = _dt.datetime(2025, 12, 14, tzinfo=_dt.timezone.utc)
+
+
+def plan_next_searches(spark: SparkSession, base_dir: str, now: _dt.datetime = PLAN_TIME) -> DataFrame:
+    """The next collector run: upcoming searches whose results are missing or oldest, with their URLs."""
+    from starmart.functions import parse_utc_timestamp, parse_ymd
+
+    rows = _raw(spark, base_dir).select("city", parse_ymd("checkin_date").alias("checkin_date"), parse_utc_timestamp("crawl_time").alias("seen_at"))
+    pages = cards.summarize_pages(_pages(spark, base_dir), ("city", "checkin_date", "fetched_at")).where("cards > 0")
+    seen = rows.unionByName(pages.select("city", "checkin_date", F.col("fetched_at").alias("seen_at")))
+    plan = search.plan_next_searches(search.search_grid(_cities(spark, base_dir)), seen, now, RUN_SIZE)
+    urls = search.search_urls(plan, SEARCH_BASE_URL)
+    return plan.join(urls, ["city_no", "checkin_date"]).select("plan_no", "city_no", "city", "checkin_date", "last_seen", "url")
