@@ -113,16 +113,6 @@ def union_distinct(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.unionByName(new).distinct()
 
 
-def project_rename(df: DataFrame, mapping) -> DataFrame:
-    """Select, order and rename columns: ``mapping`` is a sequence of (source, target) pairs."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
-
-
-def count_rows(df: DataFrame, predicate: Column | None = None) -> int:
-    """Rows of ``df`` (those matching ``predicate`` when given), counted on the cluster."""
-    return (df if predicate is None else df.where(predicate)).count()
-
-
 def sort_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows in ascending order of ``cols`` (range-partitioned sort; stored order is not kept by unions)."""
     return df.orderBy(*cols)

@@ -251,8 +251,9 @@ def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_raw_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine report: failing raw rows with their rule codes, written and read back."""
     store = _store(spark, "validate_raw_listings")
-    store.write_version("quarantine", quality.validate_raw_listings(_raw(spark, base_dir)), 0)
-    return spark.read.parquet(store._version_path("quarantine", 0))
+    failing = quality.validate_raw_listings(_raw(spark, base_dir))
+    store.write_version("quarantine", failing, 0)
+    return store.read_version("quarantine", failing.schema, 0)
 
 
 def raw_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -142,18 +142,6 @@ SEARCH_CITIES_SCHEMA = T.StructType(
     [T.StructField("city_no", T.LongType()), T.StructField("city", T.StringType())]
 )
 
-CARD_SCHEMA = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("card_no", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("price", T.StringType()),
-        T.StructField("rating", T.StringType()),
-        T.StructField("review", T.StringType()),
-    ]
-)
-
-
 def with_columns(schema: T.StructType, **columns: T.DataType) -> T.StructType:
     """A copy of ``schema`` with extra nullable columns appended (``StructType.add`` mutates)."""
     return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in columns.items()])
