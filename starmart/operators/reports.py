@@ -154,7 +154,7 @@ def hotel_rating_history(stg: DataFrame) -> DataFrame:
 
 def hot_hotels(stg: DataFrame, top: int = 20) -> DataFrame:
     """The ``top`` most observed hotels with their share of all named observations."""
-    counts = _named(stg).groupBy(*HOTEL).agg(_count().alias("observations"))
+    counts = _named(stg).groupBy(*HOTEL).agg(_count().alias("observations")).transform(checkpointed)
     total = counts.agg(F.sum("observations")).first()[0] or 0
     ranked = counts.orderBy(F.desc("observations"), "city", "hotel_name").limit(top)
     w = Window.orderBy(F.desc("observations"), "city", "hotel_name")

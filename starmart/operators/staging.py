@@ -6,6 +6,8 @@ number of scan tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,13 @@ def filter_priced(df: DataFrame, col: str = "price_vnd", sold_out: str = SOLD_OU
     return df.where(p.isNotNull() & (p != F.lit(sold_out)) & p.rlike("[0-9]"))
 
 
-def stage_rows(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
+def stage_rows(raw: DataFrame, strict_dates: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Typed, priced observations from raw rows (every repeat kept).
 
     Price: all digits joined (NULL on overflow). Rating: first number, comma as decimal point,
     0.0 when none. Review: first line as label, digits of the second line as count. Dates
     ``yyyy-M-d`` and crawl time ``yyyy-MM-dd HH:mm:ss`` (UTC); malformed values become NULL,
-    or raise with ``strict_dates``.
+    or raise with ``strict_dates``. Columns named in ``carry`` come along unchanged.
     """
     lines = review_lines("review_text")
     return filter_priced(raw).select(
@@ -53,6 +55,7 @@ def stage_rows(raw: DataFrame, strict_dates: bool = False) -> DataFrame:
         F.col("day_of_week"),
         parse_utc_timestamp("crawl_time").alias("crawl_time"),
         F.col("batch_id").cast("bigint").alias("batch_id"),
+        *carry,
     )
 
 

@@ -562,3 +562,18 @@ def plan_next_searches(spark: SparkSession, base_dir: str, now: _dt.datetime = P
     plan = search.plan_next_searches(search.search_grid(_cities(spark, base_dir)), seen, now, RUN_SIZE)
     urls = search.search_urls(plan, SEARCH_BASE_URL)
     return plan.join(urls, ["city_no", "checkin_date"]).select("plan_no", "city_no", "city", "checkin_date", "last_seen", "url")
+
+
+def pages_to_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price fact of every card on every stored page, with its page and place; all tables are written."""
+    store, card = _store(spark, "pages_to_star"), ("page_id", "card_no")
+
+    def kept(table: str, rows: DataFrame) -> DataFrame:
+        store.write_version(table, rows, 0)
+        return store.read_version(table, rows.schema, 0)
+
+    raw = kept(star.RAW, cards.cards_to_raw_records(_pages(spark, base_dir)).withColumn("batch_id", F.lit(1).cast("bigint")))
+    stg = kept(star.STAGING, stage_rows(raw, carry=card))
+    hotels = kept(star.DIM_HOTELS, build_dim_hotels(stg))
+    dates = kept(star.DIM_DATE, build_dim_date(stg))
+    return kept(star.FACT, build_fact(stg, hotels, dates, carry=card).select(*card, *FACT_SCHEMA.fieldNames()))

@@ -67,3 +67,12 @@ def test_forecast_error_by_week(spark):
     predictions = spark.createDataFrame(rows, "checkin_date date, crawl_time timestamp, price_vnd long, predicted_price double")
     got = {r.lead_week: (r["rows"], r.median_error, r.p90_error) for r in models.price_forecast_error(predictions).collect()}
     assert got == {-1: (1, 0.5, 0.5), 0: (10, 0.04, 0.08)}
+
+
+def test_every_priced_card_reaches_the_fact(spark, sf_small):
+    fact = jobs.pages_to_star(spark, sf_small)
+    cards = jobs.cards_to_raw_records(spark, sf_small).where("price_vnd rlike '[0-9]'")
+    both = fact.join(cards.select("page_id", "card_no", "city", F.trim("hotel_name").alias("name")), ["page_id", "card_no"])
+    pairs = both.select("hotel_key", "city", "name").distinct()
+    assert fact.count() == cards.count() == both.count() > 0
+    assert pairs.count() == pairs.select("hotel_key").distinct().count() == pairs.select("city", "name").distinct().count()
