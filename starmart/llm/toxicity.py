@@ -5,6 +5,7 @@ negation into its denied form, the next turns what is told in reported speech, t
 insults and threats with the person they aim at. Each matched clause so gets one kind, and a
 logistic model learns from labelled documents what the kinds weigh. Insults themselves are partly
 listed and partly learned, as beginnings of words that toxic texts use in many different places.
+Other texts may use them now and then: the model also weighs their share of all words.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ REPORTS = "said says say called calls wrote writes claimed claims quoted told re
 REACH = 3  # words that a negation covers
 SHORTEST, LONGEST = 3, 8  # letters of a learned beginning
 PLACES = 8  # different places in toxic texts that a learned beginning needs
-PURITY = 50  # times as many as in other texts
+PURITY = 4  # times as many as in other texts
 SHARED = 0.9  # of the places of a beginning that a longer one must keep to replace it
 TOXIC = 0.5
 
@@ -95,20 +96,29 @@ def _match(names: list[str], patterns: tuple[str, str]):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, insult = map(re.compile, patterns)
         for batch in batches:
-            kinds = pa.array([clause_kinds((t.as_py() or "").lower(), hits, insult) for t in batch.column("text")], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], kinds], names=[*names, "_clauses"])
+            kinds, found, words = [], [], []
+            for t in batch.column("text"):
+                text = (t.as_py() or "").lower()
+                kinds.append(clause_kinds(text, hits, insult))
+                found.append(len(hits.findall(text)) if any(kinds[-1]) else 0)
+                words.append(len(text.split()))
+            more = [pa.array(kinds, pa.list_(pa.int32())), pa.array(found, pa.int32()), pa.array(words, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], *more], names=[*names, "_clauses", "_found", "_words"])
 
     return match
 
 
 def matched(docs: DataFrame, beginnings: list[str]) -> DataFrame:
-    """``docs`` with ``_clauses``: how many clauses are of each of ``KINDS``."""
-    schema = docs.withColumn("_clauses", F.array(F.lit(0))).schema
+    """``docs`` with ``_clauses``: how many clauses are of each of ``KINDS``.
+
+    ``_found`` counts the insults and threats in texts with such clauses, ``_words`` all words.
+    """
+    schema = docs.select("*", F.array(F.lit(0)).alias("_clauses"), F.lit(0).alias("_found"), F.lit(0).alias("_words")).schema
     return docs.mapInArrow(_match(docs.columns, _pattern(beginnings)), schema)
 
 
 def learned_beginnings(training: DataFrame) -> list[str]:
-    """Beginnings of words that occur in many places of toxic texts and hardly anywhere else.
+    """Beginnings of words that occur in many places of toxic texts and in far fewer of others.
 
     A place is a word with the word before it, so copies of one text don't add up.
     """
@@ -131,14 +141,15 @@ def learned_beginnings(training: DataFrame) -> list[str]:
 
 
 def toxicity_of(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` with ``_clauses``, and the probability of toxicity as an expression of them.
+    """``docs`` with the columns of ``matched``, and the probability of toxicity as an expression of them.
 
     Learned from ``labels.toxic``. Null and empty texts have no clauses and score lowest.
     """
     training = stored(training_documents(docs, labels, "toxic"))
     beginnings = learned_beginnings(training)
     weights = [F.log1p(F.col("_clauses")[i]) for i in range(len(KINDS))]
-    score = logistic_column(stored(matched(training, beginnings)), [(F.aggregate("_clauses", F.lit(0), lambda a, n: a + n) > 0), *weights])
+    share = F.col("_found") / F.greatest("_words", F.lit(1))
+    score = logistic_column(stored(matched(training, beginnings)), [F.col("_found") > 0, share, F.log1p("_found"), *weights])
     return matched(docs, beginnings), score
 
 

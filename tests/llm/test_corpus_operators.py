@@ -179,6 +179,22 @@ def test_classifiers_on_held_out_labels(spark, sf_mid):
         assert right >= 0.9 * len(rows)
 
 
+def test_toxic_words_that_other_texts_use_too(spark):
+    # Made-up words: "grumox" with changing endings marks toxic texts, but a tenth of the others has it once.
+    r = random.Random(5)
+    words = ["".join(r.choices("abcdeilnorst", k=r.randint(2, 7))) for _ in range(300)]
+    rows = []
+    for i in range(600):
+        text, toxic = r.choices(words, k=60), i % 6 == 0
+        for at in r.sample(range(60), 6 if toxic else i % 10 == 1):
+            text[at] = "grumox" + r.choice(words) + "."
+        rows.append((i, " ".join(text), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, score = toxicity.toxicity_of(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    got = {x.doc_id: x.toxic for x in docs.select("doc_id", (score >= toxicity.TOXIC).cast("int").alias("toxic")).collect()}
+    assert got == {i: toxic for i, _, toxic in rows}
+
+
 def test_clause_grammar():
     # Made-up insults, to test negated and reported clauses.
     hits, insult = map(re.compile, toxicity._pattern([]))
