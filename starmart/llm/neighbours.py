@@ -4,11 +4,16 @@ Each table turns all vectors by its own pseudo-random rotation (signs and fast H
 and files a vector under the signed axis nearest to it. A query looks under many axes of each table,
 nearest first. In 64 dimensions unrelated vectors are nearly orthogonal, so a query's twentieth
 neighbour stands out little from the rest; the share of axes probed is set for that case.
+
+Vectors are hashed by direction within classes of similar length, and a query searches every class,
+so a few very long vectors don't change how the others are filed. Large bins are split into blocks
+of bounded size, each of which meets all queries of its bin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,12 @@ PROBED = 0.3125  # share of the signed axes of each table that a query looks und
 NEAREST = 20
 QUERY_EVERY = 20
 SEED = 7
+CLASSES = 2  # of lengths, for each doubling
+FEW = 1000  # vectors of a class that need no hashing
+BLOCK_BYTES = 32 << 20  # of vectors that a task holds at once
+PRODUCTS = 1 << 22  # computed at once
+KEPT = 50_000  # queries whose best are kept across blocks
+SENT = 10_000  # rows
 _HITS = "query_id long, ids binary, scores binary"
 
 
@@ -33,7 +44,7 @@ def rotate(x: np.ndarray, table: int, seed: int = SEED) -> np.ndarray:
         y *= s
         half = 1
         while half < size:
-            pairs = y.reshape(len(y), -1, 2, half)
+            pairs = y.reshape(len(y), size // (2 * half), 2, half)
             y = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], axis=2).reshape(len(y), size)
             half *= 2
         y /= np.sqrt(size)
@@ -64,35 +75,96 @@ def _fewest_copies(ids: np.ndarray, x: np.ndarray, most: int) -> np.ndarray:
     return order[rank < most]
 
 
-def _file(tables: int, probed: float, every: int, most: int, longest: float, even: bool):
+def _directions(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``x`` at length 1, and the class of similar lengths that each is in."""
+    largest = np.abs(x).max(1)
+    x = x / largest[:, None]
+    n = np.sqrt((x * x).sum(1))
+    return x / n[:, None], np.rint(CLASSES * (np.log2(largest) + np.log2(n))).astype(np.int64)
+
+
+def _axes(unit: np.ndarray, table: int) -> np.ndarray:
+    """The signed axis of a table that each row is filed under."""
+    y = rotate(unit, table)
+    axis = np.abs(y).argmax(1)
+    return axis + y.shape[1] * (y[np.arange(len(y)), axis] < 0)
+
+
+def _census(tables: int, most: int):
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many vectors of each dimension and class of lengths are filed under each axis."""
+        for batch in batches:
+            for ids, x in _usable(batch):
+                rows = _fewest_copies(ids, x, most + 1)
+                unit, kind = (part[rows] for part in _directions(x))
+                for t in range(tables):
+                    at, n = np.unique(np.c_[kind, _axes(unit, t)], axis=0, return_counts=True)
+                    same = np.ones(len(n), np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (same * x.shape[1], at[:, 0], same * t, at[:, 1], n)], names=["size", "kind", "table", "axis", "n"])
+
+    return census
+
+
+class _Blocks:
+    """Numbers the blocks that vectors are compared in: each bin is one block, or several if it is large.
+
+    ``of[size][kind]`` holds the first block and the number of blocks by table and axis. A kind of
+    few vectors is one bin without axes; the kind None stands for vectors of all lengths.
+    """
+
+    def __init__(self) -> None:
+        self.of: dict[int, dict[int | None, tuple[np.ndarray, np.ndarray]]] = {}
+        self.total = 0
+
+    def add(self, size: int, kind: int | None, counts: np.ndarray) -> None:
+        tiles = -(-counts // max(1, BLOCK_BYTES // (8 * size)))
+        first = self.total + np.cumsum(tiles).reshape(tiles.shape) - tiles
+        self.of.setdefault(size, {})[kind] = first, tiles
+        self.total += int(tiles.sum())
+
+
+def _file(blocks: _Blocks, probed: float, most: int):
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors go to one block of their bin in each table, queries to all blocks of the bins they look under."""
         for batch in batches:
+            asking = np.array([i for i, asks in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()) if asks], np.int64)
             for ids, x in _usable(batch):
-                asks = ids % every == 0
+                kinds = blocks.of[x.shape[1]]
+                vectors = pa.array([v.tobytes() for v in x], pa.binary())
+                asks = np.flatnonzero(np.isin(ids, asking))
                 rows = _fewest_copies(ids, x, most + 1)  # one more, as a query skips itself
-                # A last coordinate evens out lengths, so that the largest product is the smallest angle.
-                flat = x / longest if even else np.c_[x / longest, np.sqrt(np.maximum(0, 1 - (x * x).sum(1) / longest**2))]
-                query = x[asks] if even else np.c_[x[asks], np.zeros(asks.sum())]
-                for t in range(tables):
-                    y = rotate(flat[rows], t)
-                    axis = np.abs(y).argmax(1)
-                    axis = axis + y.shape[1] * (y[np.arange(len(y)), axis] < 0)
-                    q = rotate(query, t)
+                unit, kind = _directions(x)
+                deal = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+                for t in range(max(len(first) for first, _ in kinds.values())):
+                    axis = np.zeros(len(x), np.int64)
+                    axis[rows] = _axes(unit[rows], t)
+                    q = rotate(unit[asks], t)
                     looks = int(np.ceil(2 * q.shape[1] * probed))
                     near = np.argsort(np.concatenate([-q, q], axis=1), axis=1, kind="stable")[:, :looks]
-                    name = (x.shape[1] * tables + t) << 32
-                    bins = np.concatenate([axis, near.reshape(-1)]) + name
-                    who = np.concatenate([ids[rows], np.repeat(ids[asks], looks)])
-                    raw = np.concatenate([rows, np.repeat(np.flatnonzero(asks), looks)])
-                    vectors = [v.tobytes() for v in x]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(bins), pa.array(np.arange(len(bins)) >= len(rows)), pa.array(who), pa.array([vectors[i] for i in raw], pa.binary())],
-                        names=["bin", "asks", "vec_id", "vector"],
-                    )
+                    for k, (first, tiles) in kinds.items():
+                        if t >= len(first):
+                            continue
+                        mine = rows if k is None else rows[kind[rows] == k]
+                        whole = first.shape[1] == 1
+                        at = axis[mine] * (not whole)
+                        yield from _rows(first[t, at] + deal[mine] % tiles[t, at], False, ids, vectors, mine)
+                        under = near[:, :1] * 0 if whole else near
+                        n = tiles[t, under].reshape(-1)
+                        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                        yield from _rows(np.repeat(first[t, under].reshape(-1), n) + step, True, ids, vectors, np.repeat(np.repeat(asks, under.shape[1]), n))
 
     return file
 
 
+def _rows(block: np.ndarray, asks: bool, ids: np.ndarray, vectors: pa.Array, at: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(at), SENT):
+        part = at[i : i + SENT]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(block[i : i + SENT]), pa.array(np.full(len(part), asks)), pa.array(ids[part]), vectors.take(pa.array(part))],
+            names=["block", "asks", "vec_id", "vector"],
+        )
+
+
 def _nearest(ids: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``most`` of possibly repeated candidates, ties to the smaller id."""
     ids, at = np.unique(ids, return_index=True)
@@ -102,13 +174,12 @@ def _nearest(ids: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray
 
 def _rank(most: int):
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by bin, filed vectors first; a query's best so far are kept across bins."""
+        """Rows come sorted by block, filed vectors first; the best so far of some queries are kept across blocks."""
         found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         name, ids, held = None, [], []
+        who, x = np.zeros(0, np.int64), np.zeros((0, 0))
 
         def look(queries: list[tuple[int, bytes]]) -> None:
-            x = np.frombuffer(b"".join(held)).reshape(len(held), -1)
-            who = np.array(ids)
             q = np.frombuffer(b"".join(v for _, v in queries)).reshape(len(queries), -1)
             for (query, _), own, score in zip(queries, q, q @ x.T):
                 score[who == query] = -np.inf
@@ -118,44 +189,70 @@ def _rank(most: int):
                 old = found.get(query, (who[:0], exact[:0]))
                 found[query] = _nearest(np.append(old[0], who[best]), np.append(old[1], exact), most)
 
+        def hits() -> pa.RecordBatch:
+            rows = [(q, i.tobytes(), s.tobytes()) for q, (i, s) in found.items() if len(i)]
+            found.clear()
+            columns = list(zip(*rows)) if rows else [[], [], []]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["query_id", "ids", "scores"]
+            )
+
         for batch in batches:
             queries: list[tuple[int, bytes]] = []
-            for bin_, asks, vec_id, vector in zip(*[c.to_pylist() for c in batch.columns]):
-                if bin_ != name:
-                    if queries and held:
+            for block, asks, vec_id, vector in zip(*[c.to_pylist() for c in batch.columns]):
+                if block != name:
+                    if queries:
                         look(queries)
-                    name, ids, held, queries = bin_, [], [], []
-                if asks:
-                    queries.append((vec_id, vector))
-                else:
+                    name, ids, held, queries = block, [], [], []
+                    who, x = who[:0], x[:0]
+                if not asks:
                     ids.append(vec_id)
                     held.append(vector)
-            if queries and held:
+                    continue
+                if held:
+                    who, x = np.array(ids), np.frombuffer(b"".join(held)).reshape(len(held), -1)
+                    held = []
+                if len(x):
+                    queries.append((vec_id, vector))
+                    if len(queries) * len(x) >= PRODUCTS:
+                        look(queries)
+                        queries = []
+            if queries:
                 look(queries)
-        rows = [(q, i.tobytes(), s.tobytes()) for q, (i, s) in found.items() if len(i)]
-        columns = list(zip(*rows)) if rows else [[], [], []]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["query_id", "ids", "scores"]
-        )
+            if len(found) >= KEPT:
+                yield hits()
+        yield hits()
 
     return rank
 
 
 def _merge(most: int):
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for query, ids, scores in zip(*[c.to_pylist() for c in batch.columns]):
-                best = _nearest(np.frombuffer(b"".join(ids), np.int64), np.frombuffer(b"".join(scores)), most)
-                out.append((np.full(len(best[0]), query), np.arange(1, len(best[0]) + 1, dtype=np.int32), *best))
-            if out:
+        """Hits come sorted by query."""
+        rows = (r for b in batches for r in zip(*[c.to_pylist() for c in b.columns]))
+        out = []
+        for query, hits in groupby(rows, key=lambda r: r[0]):
+            _, ids, scores = zip(*hits)
+            best = _nearest(np.frombuffer(b"".join(ids), np.int64), np.frombuffer(b"".join(scores)), most)
+            out.append((np.full(len(best[0]), query), np.arange(1, len(best[0]) + 1, dtype=np.int32), *best))
+            if len(out) == 1000:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "rank", "vec_id", "score"])
+                out = []
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "rank", "vec_id", "score"])
 
     return merge
 
 
+def _compared(vectors: DataFrame, blocks: _Blocks, probed: float, most: int) -> DataFrame:
+    """The best ``most`` that each row with ``asks`` finds in its blocks."""
+    filed = vectors.mapInArrow(_file(blocks, probed, most), "block long, asks boolean, vec_id long, vector binary")
+    hits = filed.repartition("block").sortWithinPartitions("block", "asks").mapInArrow(_rank(most), _HITS)
+    return hits.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(_merge(most), "query_id long, rank int, vec_id long, score double")
+
+
 def nearest_vectors(
-    vectors: DataFrame, every: int = QUERY_EVERY, most: int = NEAREST, tables: int = TABLES, probed: float = PROBED
+    vectors: DataFrame, every: int = QUERY_EVERY, most: int = NEAREST, tables: int = TABLES, probed: float = PROBED, few: int = FEW
 ) -> DataFrame:
     """For each row of ``vec_id``, ``embedding`` whose id is divisible by ``every``: the ``most`` nearest other rows found.
 
@@ -163,16 +260,19 @@ def nearest_vectors(
     precision. Ties go to the smaller id. Null, empty and zero vectors and those with null or
     non-finite components neither ask nor are found; vectors of different dimensions never meet.
     Equal vectors are filed with their smallest ids only, as many as could be among the nearest.
+    Up to ``few`` vectors of similar length are compared with every query.
     """
-    v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where("vec_id is not null")
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
-    finite = v.select(length.alias("n")).where("n > 0 and n < double('infinity')")
-    low, high = finite.agg(F.min("n"), F.max("n")).first()
-    even = high is None or high - low <= 1e-6 * high
-    filed = v.mapInArrow(_file(tables, probed, every, most, high or 1.0, even), "bin long, asks boolean, vec_id long, vector binary")
-    hits = filed.repartition("bin").sortWithinPartitions("bin", "asks").mapInArrow(_rank(most), _HITS)
-    merged = hits.groupBy("query_id").agg(F.collect_list("ids").alias("ids"), F.collect_list("scores").alias("scores"))
-    return merged.mapInArrow(_merge(most), "query_id long, rank int, vec_id long, score double")
+    asks = (F.col("vec_id") % every == 0).alias("asks")
+    v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), asks).where("vec_id is not null")
+    census = v.mapInArrow(_census(tables, most), "size long, kind long, table long, axis long, n long")
+    counts: dict[tuple[int, int], np.ndarray] = {}
+    for size, kind, table, axis, n in census.groupBy("size", "kind", "table", "axis").agg(F.sum("n")).collect():
+        counts.setdefault((size, kind), np.zeros((tables, 2 << (size - 1).bit_length()), np.int64))[table, axis] = n
+    blocks = _Blocks()
+    for (size, kind), n in sorted(counts.items(), key=lambda c: c[0]):
+        total = int(n[0].sum())
+        blocks.add(size, kind, n if total > few else np.array([[total]]))
+    return _compared(v, blocks, probed, most)
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

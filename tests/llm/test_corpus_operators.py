@@ -141,6 +141,39 @@ def test_nearest_vectors(spark):
     assert not got and hits >= 0.9 * 75
 
 
+def neighbours_found(spark, x: np.ndarray, **how) -> tuple[float, list[int]]:
+    """The share of the true 20 nearest that is found, and how many rows each query gets."""
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for row in neighbours.nearest_vectors(rows, **how).collect():
+        got[row.query_id].add(row.vec_id)
+    hits, asked = 0, range(0, len(x), 20)
+    for q in asked:
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(got[q] & set(np.argsort(-score)[:20].tolist()))
+    return hits / (len(asked) * min(20, len(x) - 1)), [len(got[q]) for q in asked]
+
+
+def test_one_very_long_vector_hides_no_neighbours(spark):
+    x = np.random.default_rng(2).normal(size=(3000, 32))
+    x /= np.sqrt((x * x).sum(1))[:, None]
+    x[7] *= 100
+    share, rows = neighbours_found(spark, x)
+    assert share >= 0.95 and set(rows) == {20}
+
+
+def test_large_bins_are_compared_in_blocks(spark, monkeypatch):
+    x = np.random.default_rng(3).normal(size=(2000, 16))
+    x[:1500] = x[0] + 1e-3 * x[:1500]  # close but not equal: one bin
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 100 * 8 * 16)
+    held = neighbours._Blocks()
+    held.add(16, 0, np.array([[1500, 0, 100]]))
+    assert held.of[16][0][1].tolist() == [[15, 0, 1]] and held.total == 16
+    share, rows = neighbours_found(spark, x, few=0)
+    assert share >= 0.9 and set(rows) == {20}
+
+
 def test_url_rules(spark):
     pages = [(1, "http://a.com"), (2, "HTTPS://WWW.Example.com/en/x?y"), (3, "http://example.com/en/"), (4, "x://q.net/es/#"), (5, None), (6, "no scheme"), (7, "http://xnet/es/")]
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
