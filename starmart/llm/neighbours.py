@@ -12,6 +12,7 @@ of bounded size, each of which meets all queries of its bin.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import stored
+
 TABLES = 4
 PROBED = 0.3125  # share of the signed axes of each table that a query looks under
 NEAREST = 20
@@ -251,6 +254,16 @@ def _compared(vectors: DataFrame, blocks: _Blocks, probed: float, most: int) ->
     return hits.repartition("query_id").sortWithinPartitions("query_id").mapInArrow(_merge(most), "query_id long, rank int, vec_id long, score double")
 
 
+def _wanted(most: int, sizes: dict[int, int]):
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many neighbours there are for each query, ``most`` at most."""
+        for batch in batches:
+            for ids, x in _usable(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.full(len(ids), min(most, sizes[x.shape[1]] - 1)))], names=["query_id", "wanted"])
+
+    return wanted
+
+
 def nearest_vectors(
     vectors: DataFrame, every: int = QUERY_EVERY, most: int = NEAREST, tables: int = TABLES, probed: float = PROBED, few: int = FEW
 ) -> DataFrame:
@@ -260,7 +273,8 @@ def nearest_vectors(
     precision. Ties go to the smaller id. Null, empty and zero vectors and those with null or
     non-finite components neither ask nor are found; vectors of different dimensions never meet.
     Equal vectors are filed with their smallest ids only, as many as could be among the nearest.
-    Up to ``few`` vectors of similar length are compared with every query.
+    Up to ``few`` vectors of similar length are compared with every query. A query that finds less
+    than ``most`` is compared with all vectors.
     """
     asks = (F.col("vec_id") % every == 0).alias("asks")
     v = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), asks).where("vec_id is not null")
@@ -268,11 +282,22 @@ def nearest_vectors(
     counts: dict[tuple[int, int], np.ndarray] = {}
     for size, kind, table, axis, n in census.groupBy("size", "kind", "table", "axis").agg(F.sum("n")).collect():
         counts.setdefault((size, kind), np.zeros((tables, 2 << (size - 1).bit_length()), np.int64))[table, axis] = n
-    blocks = _Blocks()
+    blocks, everything, sizes = _Blocks(), _Blocks(), Counter()
     for (size, kind), n in sorted(counts.items(), key=lambda c: c[0]):
         total = int(n[0].sum())
+        sizes[size] += total
         blocks.add(size, kind, n if total > few else np.array([[total]]))
-    return _compared(v, blocks, probed, most)
+    for size, n in sizes.items():
+        everything.add(size, None, np.array([[n]]))
+    found = stored(_compared(v, blocks, probed, most))
+    wanted = v.where("asks").mapInArrow(_wanted(most, dict(sizes)), "query_id long, wanted long")
+    short = stored(
+        wanted.join(found.groupBy("query_id").count(), "query_id", "left").where("coalesce(count, 0) < wanted").select("query_id")
+    )
+    if short.isEmpty():
+        return found
+    again = v.drop("asks").join(short.select(F.col("query_id").alias("vec_id"), F.lit(True).alias("asks")), "vec_id", "left")
+    return found.join(short, "query_id", "left_anti").unionByName(_compared(again, everything, probed, most))
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

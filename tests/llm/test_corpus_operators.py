@@ -174,6 +174,11 @@ def test_large_bins_are_compared_in_blocks(spark, monkeypatch):
     assert share >= 0.9 and set(rows) == {20}
 
 
+def test_few_vectors_are_all_found(spark):
+    x = np.random.default_rng(4).normal(size=(15, 16))
+    assert neighbours_found(spark, x, few=0) == (1, [14])
+
+
 def test_url_rules(spark):
     pages = [(1, "http://a.com"), (2, "HTTPS://WWW.Example.com/en/x?y"), (3, "http://example.com/en/"), (4, "x://q.net/es/#"), (5, None), (6, "no scheme"), (7, "http://xnet/es/")]
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
