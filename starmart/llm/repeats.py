@@ -1,9 +1,9 @@
 """Repeated passages: word sequences that occur more than once in a corpus are found and cut out.
 
-Every position of every text starts a suffix. Suffixes are dealt out by a prefix of their hashed
-first ``window`` words, as the subtrees of one large suffix tree are: the prefix takes as many bits
-as it needs for a group to fit in a task. A node of a subtree at the depth of ``window`` words with
-two or more suffixes below it is a repeat; overlapping repeats together make up the maximal ones.
+Every position of every text starts a suffix, known by the hash of its first ``window`` words.
+Suffixes are dealt out by ranges of these hashes, small enough for a group to fit in a task. Equal
+hashes there are a repeat; overlapping repeats together make up the longest ones. No suffix tree is
+built: what gets cut depends only on which sequences of ``window`` words occur twice.
 
 Suffixes travel as packed arrays, one row for each part of the corpus and group. A part sends each
 distinct sequence once, so a passage that a third of all documents share costs a group one entry
