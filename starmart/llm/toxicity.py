@@ -3,8 +3,8 @@
 Words become symbols: insult, threat, target, negation, report. One transducer turns what follows a
 negation into its denied form, the next turns what is told in reported speech, the last joins
 insults and threats with the person they aim at. Each matched clause so gets one kind, and a
-logistic model learns from labelled documents what the kinds weigh. Insults themselves are partly
-listed and partly learned, as beginnings of words that toxic texts use in many different places.
+logistic model learns from labelled documents what the kinds weigh. Insults themselves are
+learned too, as beginnings of words that toxic texts use in many different places.
 Other texts may use them now and then: the model also weighs their share of all words.
 """
 
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from starmart.llm.labels import held_out, logistic_column, training_documents
 from starmart.llm.tables import documents, stored
 
-INSULTS = "idiot moron stupid loser clown trash scum pathetic worthless disgusting".split()
 THREATS = "kill hurt destroy beat burn hang shoot stab punch crush".split()
 TARGETS = "you your yours he him she her they them their people everyone".split()
 NEGATIONS = "not no never nobody isn't aren't wasn't don't doesn't without nicht kein nie pas jamais nunca".split()
@@ -88,7 +87,7 @@ def clause_kinds(text: str, hits: re.Pattern, insult: re.Pattern) -> list[int]:
 
 def _pattern(beginnings: list[str]) -> tuple[str, str]:
     """Patterns of an insulting word and of any word worth a look."""
-    insult = "|".join([*(f"{w}s?(?!\\w)" for w in INSULTS), *map(re.escape, beginnings)])
+    insult = "|".join(map(re.escape, beginnings)) or "(?!)"
     return rf"(?<!\w)(?:{insult}|(?:{'|'.join(THREATS)})(?!\w))", f"(?:{insult})"
 
 

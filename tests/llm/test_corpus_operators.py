@@ -235,11 +235,18 @@ def test_toxic_words_that_other_texts_use_too(spark):
 
 def test_clause_grammar():
     # Made-up insults, to test negated and reported clauses.
-    hits, insult = map(re.compile, toxicity._pattern([]))
+    hits, insult = map(re.compile, toxicity._pattern(["clown", "idiot", "moron", "trash"]))
     counts = toxicity.clause_kinds("you are an idiot. he is not a moron. she said the clown left. i will hurt you! trash everywhere", hits, insult)
     assert dict(zip(toxicity.KINDS, counts)) == {"insult": 1, "aimed insult": 1, "aimed threat": 1, "denied": 1, "told": 1}
 
 
+def test_insults_come_from_labels_alone():
+    # Made-up insult and threat: without labels only the threat is known.
+    hits, insult = map(re.compile, toxicity._pattern([]))
+    counts = toxicity.clause_kinds("you clown. i will hurt you", hits, insult)
+    assert dict(zip(toxicity.KINDS, counts)) == {"insult": 0, "aimed insult": 0, "aimed threat": 1, "denied": 0, "told": 0}
+
+
 def test_lasso_fit_is_the_least_penalised_loss():
     draw = np.random.default_rng(3)
     x = draw.integers(0, 2, (60, 6)).astype(float)
