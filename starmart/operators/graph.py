@@ -28,8 +28,9 @@ def smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 
 
 def _label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    edges = pd.concat(list(frames))
-    if len(edges):
+    held = [frame for frame in frames if len(frame)]
+    if held:
+        edges = pd.concat(held)
         nodes, at = np.unique(np.concatenate([edges["u"], edges["v"]]), return_inverse=True)
         root = smallest_linked(at[: len(edges)], at[len(edges) :], len(nodes))
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from starmart.operators.graph import connected_components
+from starmart.operators.names import hotel_name_components
 
 
 @pytest.mark.parametrize("limit", [1_000_000, 200])
@@ -24,3 +25,15 @@ def test_stars_alone_settle_every_component(spark):
     whole = {r.node: r.component for r in connected_components(df).collect()}
     stars = {r.node: r.component for r in connected_components(df, 0).collect()}
     assert {k: v for k, v in whole.items() if k in stars} == stars
+
+
+def test_no_edges_give_no_components(spark):
+    empty = spark.createDataFrame([], "u long, v long")
+    assert connected_components(empty).collect() == []
+    assert connected_components(spark.createDataFrame([(None, 1)], "u long, v long")).collect() == []
+
+
+def test_hotel_names_without_close_ones_stay_alone(spark):
+    rows = [("A", "Lotus Bay"), ("A", "Pine Hill Lodge"), ("B", "Lotus Bay")]
+    found = hotel_name_components(spark.createDataFrame(rows, "city string, hotel_name string"))
+    assert {tuple(r) for r in found.collect()} == {(city, name, name, 1) for city, name in rows}
