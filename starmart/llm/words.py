@@ -32,6 +32,8 @@ _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _ODD)
 _BYTES[_SPACE] = 0
 _FOLDED = _BYTES.copy()
 _FOLDED[65:91] = _BYTES[97:123]
+# Words of letters and digits: all other ASCII characters separate them, and A-Z count as a-z.
+ALPHANUMERIC = np.where([i > 127 or chr(i).isalnum() for i in range(256)], _FOLDED, np.uint64(0))
 _MARK = np.isin(np.arange(256), [ord("."), ord(",")])
 _LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
 _powers = np.cumprod(np.full(4096, _ODD, dtype=np.uint64))
@@ -78,14 +80,15 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np
     return mix(out + (ends - starts).astype(np.uint64))
 
 
-def words_of(texts: pa.Array, fold_case: bool = False, split_marks: bool = False) -> Words:
+def words_of(texts: pa.Array, fold_case: bool = False, split_marks: bool = False, table: np.ndarray | None = None) -> Words:
     """The words of every text.
 
     ``fold_case`` treats A-Z as a-z. ``split_marks`` makes a word of a single ``.`` or ``,`` that
-    closes a word and follows an ASCII letter.
+    closes a word and follows an ASCII letter. A ``table`` of a number for each byte replaces the usual
+    one: bytes with 0 separate words, and words of equal numbers are equal.
     """
     data, at = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~_SPACE[data] if table is None else (table != 0)[data]
     first = np.empty(len(data), dtype=bool)
     last = np.empty(len(data), dtype=bool)
     if len(data):
@@ -101,7 +104,7 @@ def words_of(texts: pa.Array, fold_case: bool = False, split_marks: bool = False
             first[mark] = last[mark - 1] = True
     starts = np.flatnonzero(first)
     ends = np.flatnonzero(last) + 1
-    hashes = hash_spans(data, starts, ends, _FOLDED if fold_case else _BYTES)
+    hashes = hash_spans(data, starts, ends, table if table is not None else _FOLDED if fold_case else _BYTES)
     return Words(hashes, np.searchsorted(starts, at), starts, ends, data)
 
 
