@@ -29,6 +29,7 @@ from starmart.operators.staging import stage_rows, strict_batches
 from starmart.plans import star
 from starmart.schemas import DIM_DATE_SCHEMA, DIM_HOTELS_SCHEMA, FACT_SCHEMA, STAGING_SCHEMA
 from starmart.sources import backups
+from starmart.sources.catalog import Namespace, data_dictionary
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 
@@ -133,6 +134,17 @@ def land_raw_batches(spark: SparkSession, base_dir: str, store_dir: str | None =
     return star.read_raw(store)
 
 
+def publish_star_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None, namespace: str = "hotel_prices") -> DataFrame:
+    """Publish the raw, staging, dimension and fact tables by name; returns their data dictionary.
+
+    Files go to ``store_dir``. Publishing again replaces the tables. Where the session's catalog has a
+    metastore, later applications find the tables too.
+    """
+    tables = Namespace(spark, namespace, store_dir or new_run_dir(spark, "published"))
+    star.publish_star(tables, _raw(spark, base_dir))
+    return checkpointed(data_dictionary(tables, star.PUBLISHED))
+
+
 # --------------------------------------------------------------------------- reports
 
 

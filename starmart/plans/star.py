@@ -39,6 +39,7 @@ from starmart.operators.fact import build_fact
 from starmart.operators.staging import stage_rows
 from starmart.schemas import (
     DIM_DATE_SCHEMA,
+    DIM_HOTELS_COLUMNS,
     DIM_HOTELS_SCHEMA,
     FACT_COLUMNS,
     FACT_SCHEMA,
@@ -47,6 +48,7 @@ from starmart.schemas import (
     STAGING_SCHEMA,
     with_columns,
 )
+from starmart.sources.catalog import Namespace
 from starmart.sources.store import TableStore, check_schema
 
 RAW, STAGING, DIM_HOTELS, DIM_DATE, FACT = "raw", "staging", "dim_hotels", "dim_date", "fact_hotel_prices"
@@ -70,6 +72,25 @@ def build_star(raw: DataFrame) -> Star:
     return Star(stg, dim_hotels, dim_date, build_fact(stg, dim_hotels, dim_date, stored_dims=False))
 
 
+PUBLISHED = ("raw_listings", "staging", "dim_hotels", "dim_date", "fact_hotel_prices")
+
+
+def publish_star(tables: Namespace, raw: DataFrame) -> None:
+    """Build all tables from ``raw`` as new versions, then show them under their names together.
+
+    Each table is written once and the next one built from what was stored. Versions that nothing
+    reads any more are removed at the end.
+    """
+    check_schema(raw, RAW_SCHEMA)
+    landed = tables.write("raw_listings", raw.hint("rebalance"))
+    stg = tables.write("staging", stage_rows(landed))
+    hotels = tables.write("dim_hotels", build_dim_hotels(stg), columns=DIM_HOTELS_COLUMNS)
+    dates = tables.write("dim_date", build_dim_date(stg))
+    tables.write("fact_hotel_prices", build_fact(stg, hotels, dates))
+    tables.publish()
+    tables.sweep(PUBLISHED)
+
+
 def land_batches(store: TableStore, raw: DataFrame, resume: bool = False) -> list[int]:
     """Land every batch of ``raw`` under the fixed raw schema; returns all batch ids the store now holds.
 

@@ -42,3 +42,33 @@ def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
         f, p = _fs(spark, path)
         total += int(f.getFileStatus(p).getLen())
     return total
+
+
+_made: set[str] = set()  # folders that this process created, as full addresses
+
+
+def _address(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet, and remember that it is ours."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    fs.mkdirs(p)
+    _made.add(_address(spark, path))
+
+
+def made_here(spark: SparkSession, path: str) -> bool:
+    return _address(spark, path) in _made
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``make_dir`` created in this process; no other folder is ever removed."""
+    if not made_here(spark, path):
+        raise PermissionError(f"{path} was not made by this run")
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    _made.discard(_address(spark, path))
