@@ -228,6 +228,39 @@ def refresh_star(store: TableStore, raw: DataFrame, resume: bool = False) -> Sta
     return loader
 
 
+def _batch_marks(raw: DataFrame) -> DataFrame:
+    """A row count and an order-free checksum per batch; columns that are NULL count too."""
+    mark = F.xxhash64(*RAW_COLUMNS, *[F.isnull(c) for c in RAW_COLUMNS]).cast("decimal(38,0)")
+    return raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(mark).alias("mark"))
+
+
+def changed_batches(store: TableStore, raw: DataFrame) -> list[int]:
+    """The batches of ``raw`` that ``store`` lacks or holds with other rows."""
+    stored = store.takes(RAW)
+    fresh = {r.batch_id: (r.rows, r.mark) for r in _batch_marks(raw.where("batch_id IS NOT NULL")).collect()}
+    again = [b for b in fresh if b in stored]
+    known = _batch_marks(read_raw(store).where(F.col("batch_id").isin(again))).collect() if again else []
+    same = {r.batch_id for r in known if fresh[r.batch_id] == (r.rows, r.mark)}
+    return sorted(set(fresh) - same)
+
+
+def repair_star(store: TableStore, batches: DataFrame) -> StarLoader:
+    """Add missed batches to a loaded star schema and replace faulty ones by their corrected rows.
+
+    ``batches`` holds whole batches, whatever their age. Hotels that they bring first get the next keys;
+    no hotel ever loses or changes its key, even if a correction takes its last row. Its attributes follow
+    the latest observation that is left. Batches that are stored with just these rows are not written
+    again, so repeating a repair changes nothing, and a repair that was stopped goes on where it ended.
+    """
+    check_schema(batches, RAW_SCHEMA)
+    changed = changed_batches(store, batches)
+    if changed:
+        land_batches(store, batches.where(F.col("batch_id").isin(changed)))
+    loader = StarLoader(store)
+    loader.apply_landed_batches()
+    return loader
+
+
 def refresh_star_literal(store: TableStore, raw: DataFrame) -> DataFrame:
     """The legacy warehouse scripts' run-by-run refresh, reproduced for parity checks.
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,15 @@ class TableStore:
         # spare object stores a listing per lookup.
         self._versions: dict[str, set[int]] = {}
         self._done: dict[str, dict[int, int]] = {}
+        self.rows: dict[str, int] = {}  # rows written to each table so far, counted by the writes themselves
+
+    def _write(self, table: str, df: DataFrame, path: str, part_cols: Sequence[str] = ()) -> None:
+        counted = Observation()
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        if part_cols:
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*part_cols)
+        writer.parquet(path)
+        self.rows[table] = self.rows.get(table, 0) + counted.get["rows"]
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -105,8 +114,7 @@ class TableStore:
         the first partition column, so a batch becomes few files, and one too large for a task
         is split.
         """
-        gathered = df.hint("rebalance", part_cols[0])
-        gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part_cols).parquet(self.path(table))
+        self._write(table, df.hint("rebalance", part_cols[0]), self.path(table), part_cols)
         marked = dict(done or {})
         if done_from is not None:
             prefix = f"{done_from}="
@@ -144,7 +152,7 @@ class TableStore:
 
     def write_version(self, table: str, df: DataFrame, version: int) -> None:
         self.versions(table)
-        df.write.mode("overwrite").parquet(self._version_path(table, version))
+        self._write(table, df, self._version_path(table, version))
         self._versions[table].add(int(version))
 
     def read_version(self, table: str, schema: T.StructType, version: int | None) -> DataFrame:

@@ -30,6 +30,7 @@ def test_corrected(spark):
     assert fact.count() == 3
     keys = {r.hotel_name: r.hotel_key for r in loader.dim_hotels().collect()}
     assert keys == {"B Hotel": 1, "A Hotel": 2}
+    assert store.rows == {star.RAW: 4, star.STAGING: 3, star.DIM_HOTELS: 2, star.DIM_DATE: 5, star.FACT: 3}
     b = [r for r in loader.dim_hotels().collect() if r.hotel_name == "B Hotel"][0]
     assert b.latest_rating == 8.4
     dates = {str(r.date_key): r for r in loader.dim_date().collect()}
@@ -117,6 +118,22 @@ def test_a_replayed_batch_replaces_itself(spark):
     assert _keys(loader) == {**keys, ("Huế", "E Hotel"): 3}
 
 
+def test_repairs_add_and_correct_batches(spark):
+    raw = spark.createDataFrame(ROWS, RAW_SCHEMA)
+    store = _store(spark, "repair")
+    keys = _keys(star.refresh_star(store, raw.where("batch_id = 2")))
+    missed = star.repair_star(TableStore(spark, store.root), raw.where("batch_id = 1"))
+    assert _keys(missed) == keys == {("Huế", "A Hotel"): 1, ("Huế", "B Hotel"): 2}
+    corrected = spark.createDataFrame([(*ROWS[2][:2], "VND 1", *ROWS[2][3:])], RAW_SCHEMA)  # B Hotel's newer row goes
+    star.land_batches(TableStore(spark, store.root), corrected)  # stops before the rest of the repair
+    fixed = star.repair_star(TableStore(spark, store.root), corrected)
+    assert _named(fixed) == _staged(fixed) and sorted(r.price_vnd for r in fixed.fact().collect()) == [1, 500000]
+    assert _keys(fixed) == keys and {r.hotel_name: r.latest_rating for r in fixed.dim_hotels().collect()} == {"A Hotel": 9.0, "B Hotel": 8.0}
+    again = TableStore(spark, store.root)
+    assert star.changed_batches(again, corrected) == [] and _named(star.repair_star(again, corrected)) == _named(fixed)
+    assert again.rows == {} and again.takes(star.RAW) == {1: 1, 2: 2}
+
+
 def test_refuses_other_schema(spark):
     bad = spark.createDataFrame(ROWS, RAW_SCHEMA).withColumn("rating", F.lit(8.0))
     store = _store(spark, "refuse")
