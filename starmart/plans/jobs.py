@@ -134,6 +134,11 @@ def land_raw_batches(spark: SparkSession, base_dir: str, store_dir: str | None =
     return star.read_raw(store)
 
 
+def city_summary_by_load(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per batch and city: observations, distinct hotels and median price of all batches so far, from stored summaries."""
+    return _staged_loads(spark, base_dir, "city_summary_by_load", store_dir).summarize_cities()
+
+
 def publish_star_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None, namespace: str = "hotel_prices") -> DataFrame:
     """Publish the raw, staging, dimension and fact tables by name; returns their data dictionary.
 

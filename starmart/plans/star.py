@@ -37,6 +37,7 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.fact import build_fact
 from starmart.operators.staging import stage_rows
+from starmart.operators.summaries import CITY_SUMMARY_SCHEMA, city_summaries, running_city_summary
 from starmart.schemas import (
     DIM_DATE_SCHEMA,
     DIM_HOTELS_COLUMNS,
@@ -52,6 +53,7 @@ from starmart.sources.catalog import Namespace
 from starmart.sources.store import TableStore, check_schema
 
 RAW, STAGING, DIM_HOTELS, DIM_DATE, FACT = "raw", "staging", "dim_hotels", "dim_date", "fact_hotel_prices"
+CITY_SUMMARY = "city_summary"
 DIMENSIONS = "dimensions"  # under this name stands which loads both dimensions hold
 LANDED_TOGETHER = 200  # batches per write when landing; a stop repeats at most these
 
@@ -195,6 +197,13 @@ class StarLoader:
             dates = s.read_latest(DIM_DATE, DIM_DATE_SCHEMA)
             self._write(FACT, build_fact(self._rows(STAGING, STAGING_SCHEMA, pending), hotels, dates, carry=("load_id",)), pending)
 
+    def summarize_cities(self) -> DataFrame:
+        """Sum up the staged loads that have no summary yet; totals per load and city over all summaries."""
+        pending = self._pending(CITY_SUMMARY, STAGING)
+        if pending:
+            self._write(CITY_SUMMARY, city_summaries(self._rows(STAGING, STAGING_SCHEMA, pending)), pending)
+        return running_city_summary(self._rows(CITY_SUMMARY, CITY_SUMMARY_SCHEMA), self.store.done_parts(STAGING))
+
     def apply(self, load_id: int, raw_rows: DataFrame) -> None:
         """Stage one load, then bring dimensions and fact up to date."""
         self.stage(load_id, raw_rows)
