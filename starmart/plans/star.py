@@ -145,6 +145,7 @@ class StarLoader:
 
     def _write(self, table: str, rows: DataFrame, takes: Mapping[int, int]) -> None:
         self.store.write_parts(table, rows.withColumn("take", _take_of(takes)), ["load_id", "take"], takes)
+        self.store.sweep(table)
 
     def stage(self, load_id: int, raw_rows: DataFrame) -> None:
         """Stage one load's raw rows; a load that is already staged is left alone."""
@@ -183,6 +184,8 @@ class StarLoader:
             for f in [pool.submit(hotels), pool.submit(dates)]:
                 f.result()
         s.mark_done(DIMENSIONS, pending)
+        s.sweep(DIM_HOTELS)
+        s.sweep(DIM_DATE)
 
     def write_facts(self) -> None:
         """Write the fact rows of all staged loads that the fact lacks.

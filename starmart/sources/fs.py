@@ -61,12 +61,18 @@ def make_dir(spark: SparkSession, path: str) -> None:
     _made.add(_address(spark, path))
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Remember a folder that is about to be written as ours, unless something stands there already."""
+    if not exists(spark, path):
+        _made.add(_address(spark, path))
+
+
 def made_here(spark: SparkSession, path: str) -> bool:
     return _address(spark, path) in _made
 
 
 def remove_made(spark: SparkSession, path: str) -> None:
-    """Remove a folder that ``make_dir`` created in this process; no other folder is ever removed."""
+    """Remove a folder that this process created (see ``make_dir`` and ``claim``); no other is ever removed."""
     if not made_here(spark, path):
         raise PermissionError(f"{path} was not made by this run")
     fs, p = _fs(spark, path)

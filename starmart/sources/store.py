@@ -9,6 +9,8 @@ Two kinds of table cover every load:
 * **Versioned tables** (dimensions, upsert targets, stream state) are rewritten as a whole: each
   version is a new folder ``v=<n>``, and the newest one holding ``_SUCCESS`` is current. A table
   is never overwritten while it is being read, and a crash leaves the previous version intact.
+
+``sweep`` removes what newer versions and takes have replaced, as far as this process wrote it.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ class TableStore:
         # spare object stores a listing per lookup.
         self._versions: dict[str, set[int]] = {}
         self._done: dict[str, dict[int, int]] = {}
+        self._replaceable: dict[str, dict[int, list[str]]] = {}  # folders of each batch's takes, oldest first
         self.rows: dict[str, int] = {}  # rows written to each table so far, counted by the writes themselves
 
     def _write(self, table: str, df: DataFrame, path: str, part_cols: Sequence[str] = ()) -> None:
@@ -114,7 +117,14 @@ class TableStore:
         the first partition column, so a batch becomes few files, and one too large for a task
         is split.
         """
+        folders = {}
+        if len(part_cols) == 2:  # batches and their takes: each take has a folder of its own
+            folders = {part: f"{self.path(table)}/{part_cols[0]}={part}/{part_cols[1]}={take}" for part, take in (done or {}).items()}
+        for folder in folders.values():
+            fs.claim(self.spark, folder)
         self._write(table, df.hint("rebalance", part_cols[0]), self.path(table), part_cols)
+        for part, folder in folders.items():
+            self._replaceable.setdefault(table, {}).setdefault(part, []).append(folder)
         marked = dict(done or {})
         if done_from is not None:
             prefix = f"{done_from}="
@@ -123,10 +133,13 @@ class TableStore:
                     marked[int(name[len(prefix) :])] = 1
         self.mark_done(table, marked)
 
+    def has_files(self, table: str) -> bool:
+        return fs.exists(self.spark, self.path(table))
+
     def read_parts(self, table: str, schema: T.StructType, part_col: str = "batch_id") -> DataFrame:
         """Read the completed partitions of a table with its declared schema."""
         done = self.done_parts(table)
-        if not done or not fs.exists(self.spark, self.path(table)):
+        if not done or not self.has_files(table):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.where(F.col(part_col).isin(done))
@@ -152,6 +165,7 @@ class TableStore:
 
     def write_version(self, table: str, df: DataFrame, version: int) -> None:
         self.versions(table)
+        fs.claim(self.spark, self._version_path(table, version))
         self._write(table, df, self._version_path(table, version))
         self._versions[table].add(int(version))
 
@@ -160,6 +174,26 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._version_path(table, version))
 
+    def sweep(self, table: str, keep: int = 2) -> None:
+        """Remove all but the ``keep`` newest versions of ``table``, and of each batch all but its newest takes.
+
+        What came just before the newest stays by default, so readers that began with it can finish.
+        Folders that another run wrote are left alone.
+        """
+        for version in self.versions(table)[:-keep]:
+            self.drop_version(table, version)
+        for folders in self._replaceable.get(table, {}).values():
+            for folder in folders[:-keep]:
+                fs.remove_made(self.spark, folder)
+            del folders[:-keep]
+
+    def drop_version(self, table: str, version: int) -> None:
+        """Remove one version, for work tables and replaced versions, if this run wrote it."""
+        path = self._version_path(table, version)
+        if fs.made_here(self.spark, path):
+            fs.remove_made(self.spark, path)
+            self._versions[table].discard(version)
+
     def set_meta(self, table: str, version: int, key: str, value: int) -> None:
         """Record a small integer fact about a version (an empty marker file named key=value)."""
         fs.touch(self.spark, f"{self.root}/_meta/{table}/{version}/{key}={int(value)}")

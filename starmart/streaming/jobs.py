@@ -19,7 +19,6 @@ from starmart.config import new_run_dir
 from starmart.functions import is_priced, parse_utc_timestamp
 from starmart.operators.cards import pages_to_raw
 from starmart.operators.dimensions import HOTEL_KEY, LATEST_ORDER
-from starmart.operators.relational import null_safe_on
 from starmart.operators.reports import STAY
 from starmart.operators.staging import stage_rows, usable_rows
 from starmart.plans import star
@@ -27,6 +26,8 @@ from starmart.schemas import RAW_SCHEMA, RESULT_PAGES_SCHEMA, STAGING_SCHEMA
 from starmart.sources import fs
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
+from starmart.streaming.keyed import KeyedTable
+from starmart.streaming.state import DROP_SCHEMA, PriceDrops
 
 DRAW_SEED = 20251201
 # Files read per micro-batch (a rate limit; the landed store holds several files per batch).
@@ -45,30 +46,11 @@ def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str, store_dir:
     return store, file_stream(spark, store.path(star.RAW), RAW_SCHEMA)
 
 
-def stored_changes(store: TableStore, table: str, df: DataFrame, epoch: int) -> DataFrame:
-    """A micro-batch written once and read back, for sinks that use it several times.
-
-    Reading the micro-batch itself twice would run its stateful operators twice.
-    """
-    store.write_version(f"{table}_changes", df, epoch)
-    return store.read_version(f"{table}_changes", df.schema, epoch)
-
-
 def _run(writer, store: TableStore, name: str) -> None:
     q = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def _upsert_version(store: TableStore, table: str, schema: T.StructType, keys, updates: DataFrame, epoch: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates``; store the result as version ``epoch``."""
-    if epoch in store.versions(table):
-        return
-    updates = stored_changes(store, table, updates, epoch)
-    prev = store.read_latest(table, schema, below=epoch)
-    kept = prev.join(updates, null_safe_on(prev, updates, keys), "left_anti")
-    store.write_version(table, kept.unionByName(updates.select(*schema.fieldNames())), epoch)
-
-
 # ------------------------------------------------------------------------------- jobs
 
 
@@ -111,11 +93,9 @@ def stream_latest_hotel_state(spark: SparkSession, base_dir: str, store_dir: str
         F.col("m.review_count").alias("latest_review_count"),
     )
 
-    def upsert(df: DataFrame, epoch: int) -> None:
-        _upsert_version(store, "hotel_state", HOTEL_STATE_SCHEMA, HOTEL_KEY, df, epoch)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(upsert), store, "hotel_state")
-    return store.read_latest("hotel_state", HOTEL_STATE_SCHEMA)
+    table = KeyedTable(store, "hotel_state", HOTEL_STATE_SCHEMA, HOTEL_KEY)
+    _run(state.writeStream.outputMode("update").foreachBatch(table.upsert), store, "hotel_state")
+    return table.read()
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -144,24 +124,14 @@ def stream_city_hourly_counts(spark: SparkSession, base_dir: str, store_dir: str
         "city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "priced_rows"
     )
 
-    def upsert(df: DataFrame, epoch: int) -> None:
-        _upsert_version(store, "hourly_counts", HOURLY_SCHEMA, ("city", "window_start"), df, epoch)
-
-    _run(out.writeStream.outputMode("update").foreachBatch(upsert), store, "hourly_counts")
-    return store.read_latest("hourly_counts", HOURLY_SCHEMA)
+    table = KeyedTable(store, "hourly_counts", HOURLY_SCHEMA, ("city", "window_start"))
+    _run(out.writeStream.outputMode("update").foreachBatch(table.upsert), store, "hourly_counts")
+    return table.read()
 
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("city", T.StringType()),
-        T.StructField("hotel_name", T.StringType()),
-        T.StructField("checkin_date", T.DateType()),
-        T.StructField("crawl_time", T.TimestampType()),
-        T.StructField("prev_price", T.LongType()),
-        T.StructField("price_vnd", T.LongType()),
-        T.StructField("change_pct", T.DoubleType()),
-    ]
-)
+DROPS_SCHEMA = T.StructType([f for f in DROP_SCHEMA.fields if f.name != "_gone"])
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def stream_price_drop_alerts(
@@ -169,33 +139,24 @@ def stream_price_drop_alerts(
 ) -> DataFrame:
     """Alerts for observations at least ``drop_pct`` percent below the stay's previous price.
 
-    Each stay's distinct (time, price) observations live in Spark's state store
-    (``applyInPandasWithState``). A late observation can change the predecessor of later ones,
-    so whenever a micro-batch touches a stay, the stay re-emits its complete current alert set
-    (or a marker row when it has none), and the sink replaces that stay's alerts. The final
-    table is the same whatever the arrival order.
+    Every observation of a stay is an entry of Spark's state store (RocksDB, on each executor's disk)
+    that names the one before it. A late observation changes the predecessor of the one after it, whose
+    alert is then replaced or taken back. The final table is the same whatever the arrival order.
     """
-    from starmart.streaming.state import STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, stay_alerts
-
     store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts", store_dir)
     obs = usable_rows(stage_rows(raw)).select(*STAY, F.unix_micros("crawl_time").alias("micros"), "price_vnd")
-    alerts = obs.groupBy(*STAY).applyInPandasWithState(
-        stay_alerts(drop_pct), STAY_ALERT_SCHEMA, STAY_STATE_SCHEMA, "update", "NoTimeout"
+    drops = obs.groupBy(*STAY).transformWithStateInPandas(PriceDrops(drop_pct), DROP_SCHEMA, "update", "none")
+    table = KeyedTable(store, "price_drops", DROPS_SCHEMA, (*STAY, "micros", "price_vnd"))
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        _run(drops.writeStream.outputMode("update").foreachBatch(table.upsert), store, "price_drops")
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+    return table.read().select(
+        *STAY, F.timestamp_micros("micros").alias("crawl_time"), "prev_price", "price_vnd", "change_pct"
     )
 
-    def apply(df: DataFrame, epoch: int) -> None:
-        if epoch in store.versions("alerts"):
-            return
-        df = stored_changes(store, "alerts", df, epoch)
-        touched = df.select(*STAY).distinct()
-        prev = store.read_latest("alerts", ALERT_SCHEMA, below=epoch)
-        kept = prev.join(touched, list(STAY), "left_anti")
-        fresh = df.where(~F.col("_marker")).withColumn("crawl_time", F.timestamp_micros("micros"))
-        store.write_version("alerts", kept.unionByName(fresh.select(*ALERT_SCHEMA.fieldNames())), epoch)
-
-    _run(alerts.writeStream.outputMode("update").foreachBatch(apply), store, "alerts")
-    return store.read_latest("alerts", ALERT_SCHEMA)
-
 
 def run_refresh_stream(store: TableStore, raw: DataFrame) -> star.StarLoader:
     """Run (or resume) the star refresh stream into ``store``."""

@@ -1,55 +1,84 @@
-"""Per-stay streaming state for price-drop alerts (used with ``applyInPandasWithState``)."""
+"""Price drops from keyed streaming state: every observation remembers the one before it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-STAY_ALERT_SCHEMA = T.StructType(
+_OBSERVATION = T.StructType([T.StructField("micros", T.LongType()), T.StructField("price_vnd", T.LongType())])
+
+# An observation whose predecessor is new or has changed; ``_gone`` if no drop is to be reported for it (any more).
+DROP_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
         T.StructField("hotel_name", T.StringType()),
         T.StructField("checkin_date", T.DateType()),
         T.StructField("micros", T.LongType()),
-        T.StructField("prev_price", T.LongType()),
         T.StructField("price_vnd", T.LongType()),
+        T.StructField("prev_price", T.LongType()),
         T.StructField("change_pct", T.DoubleType()),
-        T.StructField("_marker", T.BooleanType()),
+        T.StructField("_gone", T.BooleanType()),
     ]
 )
 
-# A stay's distinct observations: times (microseconds since the epoch, UTC) and prices.
-STAY_STATE_SCHEMA = T.StructType(
-    [T.StructField("times", T.ArrayType(T.LongType())), T.StructField("prices", T.ArrayType(T.LongType()))]
-)
 
+class PriceDrops(StatefulProcessor):
+    """Per stay a chain of its observations, by time and price, from the newest back.
+
+    A new observation is put in its place by walking back from the newest one, which takes one step unless
+    it is late; older history is never read. Only the new observation and the one that now follows it can
+    change, so just these are given out. An observation that comes again changes nothing.
+    """
+
+    def __init__(self, drop_pct: float):
+        self.drop_pct = drop_pct
 
-def stay_alerts(drop_pct: float):
-    """The state function: fold new observations into the stay's state and emit its alerts."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        times, prices = ([], []) if not state.exists else (list(state.get[0]), list(state.get[1]))
-        for pdf in batches:
-            times.extend(pdf["micros"].tolist())
-            prices.extend(pdf["price_vnd"].astype(np.int64).tolist())
-        obs = sorted(set(zip(times, prices)))
-        state.update(([t for t, _ in obs], [p for _, p in obs]))
-        city, hotel, checkin = key
-        rows = []
-        for (_, p0), (t1, p1) in zip(obs, obs[1:]):
-            if p1 == p0 or p0 == 0:
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.before = handle.getMapState("before", _OBSERVATION, _OBSERVATION)
+        self.newest = handle.getValueState("newest", _OBSERVATION)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        newest = tuple(self.newest.get()) if self.newest.exists() else None
+        before: dict[tuple, tuple | None] = {}  # what was read or changed of the chain
+
+        def previous(at: tuple) -> tuple | None:
+            if at not in before:
+                found = tuple(self.before.getValue(at))
+                before[at] = None if found[0] is None else found
+            return before[at]
+
+        changed = set()
+        for micros, price in sorted({(int(t), int(p)) for pdf in rows for t, p in zip(pdf["micros"], pdf["price_vnd"])}):
+            own, after, at = (micros, price), None, newest
+            while at is not None and at > own:
+                after, at = at, previous(at)
+            if at == own:
                 continue
-            pct = 100.0 * (p1 - p0) / p0
-            if pct <= -drop_pct:
-                rows.append((city, hotel, checkin, t1, p0, p1, pct, False))
-        if not rows:
-            rows.append((city, hotel, checkin, None, None, None, None, True))
-        yield pd.DataFrame(rows, columns=STAY_ALERT_SCHEMA.fieldNames())
-
-    return fn
+            before[own] = at
+            changed.add(own)
+            if after is None:
+                newest = own
+            else:
+                before[after] = own
+                changed.add(after)
+        for own in changed:
+            self.before.updateValue(own, before[own] or (None, None))
+        if changed:
+            self.newest.update(newest)
+            yield pd.DataFrame([(*key, *own, *self._drop(before[own], own[1])) for own in sorted(changed)], columns=DROP_SCHEMA.fieldNames())
+
+    def _drop(self, previous: tuple | None, price: int) -> tuple:
+        if previous and previous[1]:
+            change = 100.0 * (price - previous[1]) / previous[1]
+            if change <= -self.drop_pct:
+                return previous[1], change, False
+        return None, None, True
+
+    def close(self) -> None:
+        pass
 
 
 def _register() -> None:
