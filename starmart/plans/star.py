@@ -35,7 +35,7 @@ from starmart.operators.dimensions import (
     merge_dim_hotels_literal,
     publish_dim_hotels,
 )
-from starmart.operators.fact import build_fact
+from starmart.operators.fact import build_fact, keys_by_slot, spread_large_groups
 from starmart.operators.staging import stage_rows
 from starmart.operators.summaries import CITY_SUMMARY_SCHEMA, city_summaries, running_city_summary
 from starmart.schemas import (
@@ -77,18 +77,35 @@ def build_star(raw: DataFrame) -> Star:
 PUBLISHED = ("raw_listings", "staging", "dim_hotels", "dim_date", "fact_hotel_prices")
 
 
-def publish_star(tables: Namespace, raw: DataFrame) -> None:
+ROWS_PER_BUCKET = 5_000_000  # rows of raw listings that a bucket of the published staging table stands for
+
+
+def publish_star(tables: Namespace, raw: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
     """Build all tables from ``raw`` as new versions, then show them under their names together.
 
-    Each table is written once and the next one built from what was stored. Versions that nothing
-    reads any more are removed at the end.
+    Each table is written once and the next one built from what was stored. Large staging tables are
+    stored in buckets by hotel, and so is a work table of hotel keys: the fact's join, and any later join of
+    staging by hotel, then needs no shuffle. Hotels with more rows than a bucket should have are spread over
+    several. Versions that nothing reads any more are removed at the end.
     """
     check_schema(raw, RAW_SCHEMA)
     landed = tables.write("raw_listings", raw.hint("rebalance"))
-    stg = tables.write("staging", stage_rows(landed))
+    buckets = tables.rows["raw_listings"] // rows_per_bucket
+    hotel = ["city", "hotel_name", "slot"] if buckets > 1 else ["city", "hotel_name"]
+    if buckets > 1:
+        spread, large = spread_large_groups(stage_rows(landed), hotel[:2], rows_per_bucket)
+        by_hotel = (buckets, hotel)
+        stg = tables.write("staging", spread.repartition(buckets, *hotel), STAGING_SCHEMA.fieldNames(), by_hotel)
+    else:
+        stg = tables.write("staging", stage_rows(landed))
     hotels = tables.write("dim_hotels", build_dim_hotels(stg), columns=DIM_HOTELS_COLUMNS)
     dates = tables.write("dim_date", build_dim_date(stg))
-    tables.write("fact_hotel_prices", build_fact(stg, hotels, dates))
+    if buckets > 1:
+        keys = tables.write("hotel_keys", keys_by_slot(hotels, large).repartition(buckets, *hotel), buckets=by_hotel)
+        tables.write("fact_hotel_prices", build_fact(stg, keys, dates, stored_dims=False, hotel=hotel))
+        tables.drop("hotel_keys")
+    else:
+        tables.write("fact_hotel_prices", build_fact(stg, hotels, dates))
     tables.publish()
     tables.sweep(PUBLISHED)
 

@@ -1,12 +1,15 @@
 """Published tables: read by name from another session, replaced whole, old versions removed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.config import new_run_dir
+from starmart.operators.fact import lookup_key
 from starmart.plans import jobs, star
 from starmart.schemas import RAW_SCHEMA
 from starmart.sources import fs
 from starmart.sources.catalog import Namespace
+from starmart.sources.inputs import read_input
 from tests.test_two_runs import ROWS
 
 
@@ -78,3 +81,27 @@ def test_folders_of_others_are_never_removed(spark):
         tables.write("numbers", spark.range(n))
         tables.publish()
     assert tables.sweep(["numbers"]) == ["numbers_v1"] and spark.read.parquet(path).count() == 2
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf_small):
+    raw = read_input(spark, sf_small, "raw_listings")
+    small, large = (Namespace(spark, name, new_run_dir(spark, name)) for name in ("unbucketed", "bucketed"))
+    star.publish_star(small, raw)
+    star.publish_star(large, raw, rows_per_bucket=100)  # the most frequent hotel has more rows than that
+    for name in star.PUBLISHED:
+        assert small.table(name).schema == large.table(name).schema
+        assert small.table(name).count() == large.table(name).count()
+        assert small.table(name).exceptAll(large.table(name)).isEmpty()
+    assert "hotel_keys_v1" not in {r.tableName for r in spark.sql("SHOW TABLES IN bucketed").collect()}
+    stg = spark.table("bucketed.staging_v1")
+    assert stg.groupBy("city", "hotel_name", "slot").count().agg(F.max("count")).first()[0] < stg.groupBy("city", "hotel_name").count().agg(F.max("count")).first()[0]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hotel = ["city", "hotel_name", "slot"]
+        n = spark.sql("DESCRIBE TABLE EXTENDED bucketed.staging_v1").where("col_name = 'Num Buckets'").first()["data_type"]
+        keys = large.write("keys", stg.select(*hotel).distinct().withColumn("hotel_key", F.lit(1)), buckets=(int(n), hotel))
+        plan = lookup_key(stg, keys, hotel, "hotel_key")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
