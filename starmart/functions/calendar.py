@@ -12,21 +12,24 @@ _YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _YMD_HMS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def parse_ymd(c, strict: bool = False) -> Column:
-    """Parse ``yyyy-M-d`` (one- or two-digit month and day); anything else is NULL.
+def _or_error(text: Column, parsed: Column, kind: str) -> Column:
+    """``parsed``, with an error where it is NULL although ``text`` is not."""
+    message = F.concat(F.lit(f"unreadable {kind}: "), text)
+    return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message).cast(kind)).otherwise(parsed)
+
 
-    With ``strict`` a text of the right shape that is not a calendar date raises an error.
-    """
+def parse_ymd(c, strict: bool = False) -> Column:
+    """Parse ``yyyy-M-d`` (one- or two-digit month and day); anything else is NULL, or an error with ``strict``."""
     text = _col(c)
-    parsed = F.to_date(text, "yyyy-M-d") if strict else F.try_to_date(text, "yyyy-M-d")
-    return F.when(text.rlike(_YMD), parsed)
+    parsed = F.when(text.rlike(_YMD), F.try_to_date(text, "yyyy-M-d"))
+    return _or_error(text, parsed, "date") if strict else parsed
 
 
-def parse_utc_timestamp(c) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; anything else is NULL."""
+def parse_utc_timestamp(c, strict: bool = False) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC instant; anything else is NULL, or an error with ``strict``."""
     text = _col(c)
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
-    return F.when(text.rlike(_YMD_HMS), parsed)
+    parsed = F.when(text.rlike(_YMD_HMS), F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")))
+    return _or_error(text, parsed, "timestamp") if strict else parsed
 
 
 def utc_date(ts) -> Column:

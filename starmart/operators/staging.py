@@ -40,7 +40,7 @@ def stage_rows(raw: DataFrame, strict_dates: bool = False, carry: Sequence[str]
     Price: all digits joined (NULL on overflow). Rating: first number, comma as decimal point,
     0.0 when none. Review: first line as label, digits of the second line as count. Dates
     ``yyyy-M-d`` and crawl time ``yyyy-MM-dd HH:mm:ss`` (UTC); malformed values become NULL,
-    or raise with ``strict_dates``. Columns named in ``carry`` come along unchanged.
+    or stop the job with ``strict_dates``. Columns named in ``carry`` come along unchanged.
     """
     lines = review_lines("review_text")
     return filter_priced(raw).select(
@@ -53,7 +53,7 @@ def stage_rows(raw: DataFrame, strict_dates: bool = False, carry: Sequence[str]
         parse_ymd("checkin_date", strict_dates).alias("checkin_date"),
         parse_ymd("checkout_date", strict_dates).alias("checkout_date"),
         F.col("day_of_week"),
-        parse_utc_timestamp("crawl_time").alias("crawl_time"),
+        parse_utc_timestamp("crawl_time", strict_dates).alias("crawl_time"),
         F.col("batch_id").cast("bigint").alias("batch_id"),
         *carry,
     )

@@ -22,10 +22,10 @@ from starmart.operators.dimensions import (
     hotel_attributes,
     publish_dim_hotels,
 )
-from starmart.operators import cards, history, offers, quality, reports, search, sketches
+from starmart.operators import asof, cards, history, offers, quality, reports, search, sketches
 from starmart.operators.fact import build_fact
 from starmart.operators.relational import sort_rows
-from starmart.operators.staging import stage_rows, strict_batches
+from starmart.operators.staging import stage_rows, strict_batches, usable_rows
 from starmart.plans import star
 from starmart.schemas import DIM_DATE_SCHEMA, DIM_HOTELS_SCHEMA, FACT_SCHEMA, STAGING_SCHEMA
 from starmart.sources import backups
@@ -139,6 +139,11 @@ def city_summary_by_load(spark: SparkSession, base_dir: str, store_dir: str | No
     return _staged_loads(spark, base_dir, "city_summary_by_load", store_dir).summarize_cities()
 
 
+def price_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable price observation with what was known just before it: last price, rating, history, city median."""
+    return asof.price_training_set(usable_rows(staged(spark, base_dir)).transform(checkpointed))
+
+
 def publish_star_tables(spark: SparkSession, base_dir: str, store_dir: str | None = None, namespace: str = "hotel_prices") -> DataFrame:
     """Publish the raw, staging, dimension and fact tables by name; returns their data dictionary.
 
@@ -343,15 +348,17 @@ def pages_to_raw(spark: SparkSession, base_dir: str) -> DataFrame:
     return cards.pages_to_raw(_pages(spark, base_dir), DRAW_SEED)
 
 
-def collect_batch_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One collector run: the first pages with cards, one random card each, backed up and landed."""
-    store = _store(spark, "collect_batch_from_pages")
+def collect_batch_from_pages(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """One collector run: the first pages with cards, one random card each, backed up and landed.
+
+    The batch gets the number after the largest in the raw store of ``store_dir`` and is added to it.
+    """
+    store = _store(spark, "collect_batch_from_pages", store_dir)
     pages = cards.first_pages_with_cards(_pages(spark, base_dir), RUN_SIZE)
     rows = cards.pages_to_raw(pages, DRAW_SEED)
-    store.write_version("collected", rows, 0)
-    batch = store.read_version("collected", rows.schema, 0)
-    landed = store.done_parts(star.RAW)
-    batch_id = (max(landed) + 1) if landed else 1
+    batch_id = max(store.done_parts(star.RAW), default=0) + 1
+    store.write_version("collected", rows, batch_id)
+    batch = store.read_version("collected", rows.schema, batch_id)
     raw = batch.select(*star.RAW_COLUMNS, F.lit(batch_id).cast("bigint").alias("batch_id"))
     backups.write_backups(raw, store.path("csv_backup"))
     star.land_batches(store, raw)

@@ -27,11 +27,13 @@ _CSV_OPTIONS = {
 def write_backups(raw: DataFrame, path: str) -> None:
     """Write one CSV backup per batch of ``raw`` under ``path``, replacing those batches' backups.
 
+    A batch's rows are gathered first, so it becomes one file, or a few if it is large.
+
     Spark has no UTF-8-with-BOM charset; naming the first header column with a leading U+FEFF
     gives every file the same leading bytes.
     """
     cols = [F.col(RAW_COLUMNS[0]).alias(BOM + RAW_COLUMNS[0])] + [F.col(c) for c in RAW_COLUMNS[1:]]
-    out = raw.select(*cols, "batch_id")
+    out = raw.select(*cols, "batch_id").hint("rebalance", "batch_id")
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
     for k, v in _CSV_OPTIONS.items():
         writer = writer.option(k, v)

@@ -96,3 +96,11 @@ def test_dates_times_and_names(spark):
     assert out[1].checkin_date is None and out[2].checkin_date is None
     assert out[3].crawl_time is None and out[4].crawl_time is None
     assert out[5].hotel_name == "B Hotel"
+
+
+@pytest.mark.parametrize("column,text", [("checkin_date", "05/12/2025"), ("checkout_date", "2025-02-30"), ("crawl_time", "2025-11-27T08:00:00"), ("crawl_time", "")])
+def test_strict_staging_stops_at_unreadable_dates(spark, column, text):
+    good = {"checkin_date": None, "crawl_time": "2025-11-27 08:00:00"}
+    assert stage_rows(_raw(spark, [good]), strict_dates=True).collect() == stage_rows(_raw(spark, [good])).collect()
+    with pytest.raises(Exception, match="unreadable"):
+        stage_rows(_raw(spark, [good, {column: text}]), strict_dates=True).collect()

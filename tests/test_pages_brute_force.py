@@ -4,8 +4,11 @@ from collections import Counter
 
 import pytest
 
+from starmart.config import new_run_dir
 from starmart.functions.html_cards import parse_cards
-from starmart.plans import jobs
+from starmart.plans import jobs, star
+from starmart.sources import backups, fs
+from starmart.sources.store import TableStore
 from tests.compare import duck
 
 
@@ -45,3 +48,12 @@ def test_collect_batch_takes_first_pages_with_cards(spark, sf_mid):
     rows = jobs.collect_batch_from_pages(spark, sf_mid).collect()
     assert {r.page_id for r in rows} == set(want)
     assert all(1 <= r.card_no <= want[r.page_id] for r in rows)
+
+
+def test_a_second_collector_run_adds_a_batch(spark, sf_small):
+    root = new_run_dir(spark, "collected")
+    sizes = [jobs.collect_batch_from_pages(spark, sf_small, root).count() for _ in range(2)]
+    store = TableStore(spark, root)
+    assert store.done_parts(star.RAW) == [1, 2]
+    assert star.read_raw(store).count() == sum(sizes) == backups.read_backups(spark, store.path("csv_backup")).count()
+    assert all(sum(n.startswith("part-") for n in fs.list_names(spark, f"{store.path('csv_backup')}/batch_id={b}")) == 1 for b in (1, 2))
