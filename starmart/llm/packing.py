@@ -178,27 +178,12 @@ def fractional_fillings(demand: np.ndarray, rounds: int = ROUNDS) -> Counter:
     return used
 
 
-def plan_fillings(demand: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
-    """Whole numbers of fillings that hold exactly the pieces counted in ``demand``: (times, ((length, pieces), ...)).
+Plan = list[tuple[int, tuple[tuple[int, int], ...]]]
 
-    The fractional solution is rounded up, most used fillings first, as far as the pieces last.
-    The rest is packed by best fit: the longest piece left, then always the longest that still fits.
-    """
-    capacity, left, plan = len(demand) - 1, demand.copy(), []
 
-    def use(filling, most):
-        times = int(min(most, *(left[n] // k for n, k in filling)))
-        if times > 0:
-            plan.append((times, filling))
-            for n, k in filling:
-                left[n] -= times * k
-
-    if left[capacity]:
-        use(((capacity, 1),), left[capacity])
-    if left.any():
-        full = [(often, f) for f, often in fractional_fillings(left, rounds).items() if sum(n * k for n, k in f) == capacity]
-        for often, filling in sorted(full, reverse=True):
-            use(filling, np.ceil(often))
+def _best_fit(left: np.ndarray) -> Plan:
+    """Pack what is counted in ``left``, which is emptied: the longest piece left, then always the longest that still fits."""
+    capacity, plan = len(left) - 1, []
     below = np.arange(-1, capacity)  # where to look on from a length that has run out
 
     def longest(room: int) -> int:
@@ -215,10 +200,51 @@ def plan_fillings(demand: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int, t
             filling.append((n, int(min(left[n], room // n))))
             room -= n * filling[-1][1]
             n = longest(min(room, n - 1))
-        use(tuple(filling), np.inf)
+        times = int(min(left[n] // k for n, k in filling))
+        plan.append((times, tuple(filling)))
+        for n, k in filling:
+            left[n] -= times * k
     return plan
 
 
+def _rounded(demand: np.ndarray, fillings: list[tuple[float, tuple[tuple[int, int], ...]]]) -> Plan:
+    """Use each filling in turn, at most so often and as far as the pieces last; best fit packs the rest."""
+    left, plan = demand.copy(), []
+    for most, filling in fillings:
+        times = int(min(most, *(left[n] // k for n, k in filling)))
+        if times > 0:
+            plan.append((times, filling))
+            for n, k in filling:
+                left[n] -= times * k
+    return plan + _best_fit(left)
+
+
+def plan_fillings(demand: np.ndarray, rounds: int = ROUNDS) -> Plan:
+    """Whole numbers of fillings that hold exactly the pieces counted in ``demand``: (times, ((length, pieces), ...)).
+
+    The fractional solution is rounded in several ways, and the plan with the fewest sequences is kept:
+    its fillings up to the number they are used, only those that leave no room or all of them, or the fullest
+    ones as long as the pieces last. A plan without the program, by best fit alone, competes with them.
+    """
+    capacity = len(demand) - 1
+    whole = [(int(demand[capacity]), ((capacity, 1),))] if demand[capacity] else []
+    rest = demand.copy()
+    rest[capacity] = 0
+    if not rest.any():
+        return whole
+    size = lambda filling: sum(n * k for n, k in filling)
+    found = sorted(((size(f), often, f) for f, often in fractional_fillings(rest, rounds).items()), reverse=True)
+    up_to_use = [(np.ceil(often), f) for _, often, f in found]
+    ways = [
+        [(most, f) for (most, f), (held, _, _) in zip(up_to_use, found) if held == capacity],
+        up_to_use,
+        [(np.floor(often), f) for _, often, f in found],
+        [(np.inf, f) for _, _, f in found],
+        [],
+    ]
+    return whole + min((_rounded(rest, way) for way in ways), key=lambda plan: sum(times for times, _ in plan))
+
+
 def _places(plan: list) -> np.ndarray:
     """Columns: length and first number (as one ascending key), pieces per sequence, first sequence, first offset."""
     rows, numbered, sequence = [], Counter(), 0
