@@ -229,7 +229,7 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     pieces = nodes.where("ids is not null").select("key", "conv_id", "ids").repartition("key").sortWithinPartitions("key", "conv_id")
     skeleton = counted.join(pieces.mapInArrow(_hash_ends, "key binary, ends_sha256 string"), "key", "left")
     rolled = stored(skeleton.repartition(1).sortWithinPartitions(F.desc("key")).mapInArrow(_roll_up, _NODES_SQL))
-    parents = small_side(rolled.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("above")), F.length("parent_key") / TURN)
+    parents = small_side(rolled.select(F.col("key").alias("parent_key"), F.col("conv_id").alias("above")))
     whole = nodes.where("key is null").unionByName(rolled).join(parents, "parent_key", "left")
     return whole.select(
         "conv_id", "depth", F.coalesce("parent_conv_id", "above").alias("parent_conv_id"), "n_convs", "n_children",

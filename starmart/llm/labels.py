@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,11 +42,13 @@ def weighted_column(intercept: float, weights: Iterable[float], features: list[C
 def logistic_column(training: DataFrame, features: list[Column]) -> Column:
     """The probability of label 1 as an expression of ``features``, fitted to ``label`` of ``training``.
 
+    No weight is negative: the more of any feature, the higher the probability.
     With labels of one kind only, or none, the result is their share (0.5 without any).
     """
     low, high = training.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return F.lit(0.5 if low is None else low)
     rows = training.select("label", array_to_vector(F.array(*[f.cast("double") for f in features])).alias("features")).coalesce(TRAINING_TASKS)
-    model = LogisticRegression(maxIter=100, regParam=1e-4).fit(rows)
+    least = Matrices.dense(1, len(features), [0.0] * len(features))
+    model = LogisticRegression(maxIter=100, regParam=1e-4, lowerBoundsOnCoefficients=least).fit(rows)
     return weighted_column(model.intercept, model.coefficients.toArray(), features)

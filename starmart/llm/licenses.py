@@ -138,7 +138,7 @@ def license_notices(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notic
     or more, with single spaces. A null or empty text has no words and no notices. Equal rows get equal results.
     """
     texts, labels = [*phrases, *notices], [*phrases.values(), *notices.values()]
-    places = small_side(stored(_candidates(docs, texts, len(phrases))), F.size("places"))
+    places = small_side(stored(_candidates(docs, texts, len(phrases))))
     item = pa.struct([("label", pa.string()), ("exact", pa.bool_()), ("first", pa.int32()), ("end", pa.int32()), ("share", pa.float64())])
     found = "array<struct<label: string, exact: boolean, first: int, end: int, share: double>>"
     joined = docs.select(row_key().alias("key"), F.struct("*").alias("doc")).join(places, "key", "left").select("doc", "places")

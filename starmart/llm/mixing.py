@@ -41,13 +41,13 @@ def source_targets(sized: DataFrame, weights=WEIGHTS, total: float = TOTAL, repe
 
 
 def _drawn(rate: Column, seed: Column) -> Column:
-    """1 if a number drawn from a hash of the seed and the row's ``_key`` lies below the rate's fraction."""
-    draw = F.shiftrightunsigned(F.xxhash64(seed, "_key"), 11) / F.lit(float(1 << 53))
+    """1 if a number drawn from a hash of the seed and the row's ``key`` lies below the rate's fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "key"), 11) / F.lit(float(1 << 53))
     return F.when(draw < rate - F.floor(rate), 1).otherwise(0)
 
 
 def copies_of_documents(docs: DataFrame, seeds: int = SEEDS, **shares) -> DataFrame:
-    """``docs`` with ``_size``, ``_source_size``, ``_target`` and ``_copies``: how often the mix takes each document.
+    """``doc`` (a struct with all columns of ``docs``), ``size``, ``source_size``, ``target`` and ``copies``: how often the mix takes it.
 
     A source's rate is its target over its size. Each document is taken as often as the rate's
     whole part says, and once more if a number drawn from a hash of a seed and the document lies
@@ -56,35 +56,28 @@ def copies_of_documents(docs: DataFrame, seeds: int = SEEDS, **shares) -> DataFr
     Null texts have size 0, and a null source is a source like any other. Rows that are equal are
     drawn alike. Only the table of sources, one row each, passes through single tasks.
     """
-    sized = stored(docs.select(row_key().alias("_key"), "source", word_count().alias("size")))
+    sized = stored(docs.select(row_key().alias("key"), "source", word_count().alias("size")))
     targets = stored(source_targets(sized, **shares).withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))))
     named = small_side(targets.withColumnRenamed("source", "_source"))
     taken = [F.sum(F.col("size") * _drawn(F.col("rate"), F.lit(k))).alias(f"_{k}") for k in range(seeds)]
     drawn = sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).groupBy("_source").agg(F.first("target").alias("target"), F.first("source_size").alias("source_size"), F.first("rate").alias("rate"), *taken)
     wanted = F.col("target") - F.floor("rate") * F.col("source_size")
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{k}") - wanted), F.lit(k).alias("seed")) for k in range(seeds)]))
-    chosen = stored(drawn.select("_source", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("rate").alias("_rate"), best["seed"].alias("_seed")))
-    joined = docs.withColumns({"_key": row_key(), "_size": word_count()}).join(
-        small_side(chosen), F.col("source").eqNullSafe(F.col("_source")), "left"
-    )
-    copies = F.floor("_rate") + _drawn(F.col("_rate"), F.col("_seed"))
-    return joined.withColumn("_copies", copies.cast("long")).drop("_source", "_rate", "_seed", "_key")
+    chosen = stored(drawn.select("_source", "source_size", "target", "rate", best["seed"].alias("seed")))
+    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("key"), word_count().alias("size"))
+    joined = rows.join(small_side(chosen), F.col("doc.source").eqNullSafe(F.col("_source")), "left")
+    copies = F.floor("rate") + _drawn(F.col("rate"), F.col("seed"))
+    return joined.select("doc", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def mix_documents(docs: DataFrame, **shares) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken, with the same columns."""
-    taken = copies_of_documents(docs, **shares).where("_copies > 0")
-    again = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("_copy")
+    """The mix itself: every row of ``docs`` as often as it is taken, with the same columns, whatever their names."""
+    taken = copies_of_documents(docs, **shares).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its size in words, its source's size and target, and the words that the mix takes."""
     docs = documents(spark, base_dir).select("doc_id", "text", "source")
-    return copies_of_documents(docs).select(
-        "doc_id",
-        F.col("_size").alias("size"),
-        F.col("_source_size").alias("source_size"),
-        F.col("_target").alias("target"),
-        (F.col("_copies") * F.col("_size")).alias("taken"),
-    )
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return copies_of_documents(docs).select("doc.doc_id", "size", "source_size", "target", taken)

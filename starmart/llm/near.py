@@ -241,7 +241,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     # A block of t tiles becomes one task for each pair of tiles; with one tile that is the block itself.
     pairs = F.transform(F.sequence(F.lit(0), tiles - 1), lambda i: F.xxhash64("block", F.least(i, own), F.greatest(i, own)))
     meetings = stored(met.join(blocks, "block").select("class", F.explode(pairs).alias("block")).groupBy("class").agg(F.collect_set("block").alias("blocks")))
-    near = small_side(meetings, F.size("blocks"))
+    near = small_side(meetings)
     sets = keyed.select("key", "text").join(near.withColumnRenamed("class", "key"), "key").mapInArrow(
         _with_sets(shingle), "key long, blocks array<long>, shingles binary"
     )
@@ -261,11 +261,12 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE, percent: int = PER
     """``docs`` with the smallest ``doc_id`` of each group of near duplicates alone; texts without words all stay."""
     found = stored(near_duplicates(docs, shingle, percent).where("n > 0"))
     first = found.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).getField("key").alias("key"))
-    others = small_side(stored(found.join(first, ["group", "key"], "left_anti").select(F.col("key").alias("_key"))))
-    kept = docs.withColumn("_key", row_key()).join(others, "_key", "left_anti")
-    if found.groupBy("key").count().where("count > 1").isEmpty():
-        return kept.drop("_key")
-    return kept.withColumn("_any", F.when(F.length(F.trim("text")) > 0, 0).otherwise(F.monotonically_increasing_id())).dropDuplicates(["_key", "_any"]).drop("_key", "_any")
+    others = small_side(stored(found.join(first, ["group", "key"], "left_anti").select("key")))
+    kept = docs.select(F.struct("*").alias("doc"), row_key().alias("key")).join(others, "key", "left_anti")
+    if not found.groupBy("key").count().where("count > 1").isEmpty():
+        own = F.when(F.length(F.trim("doc.text")) > 0, 0).otherwise(F.monotonically_increasing_id())
+        kept = kept.withColumn("own", own).dropDuplicates(["key", "own"])
+    return kept.select("doc.*")
 
 
 def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -152,55 +152,48 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return spans.dropDuplicates(["key"])
 
 
-def _cut(names: list[str]):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in W.slices(whole, "text", PART_BYTES):
-                texts = batch.column("text")
-                found = W.words_of(texts)
-                n = np.diff(found.bounds)
-                removed = np.zeros(batch.num_rows, dtype=np.int64)
-                out = texts.to_pylist()
-                _, at = W.text_bytes(texts)
-                spans = zip(batch.column("_starts").to_pylist(), batch.column("_ends").to_pylist())
-                for i, (starts, ends) in enumerate(spans):
-                    if starts:
-                        kept, cursor = [], at[i]
-                        for a, b in zip(starts, ends):
-                            kept.append(found.data[cursor : found.starts[found.bounds[i] + a]])
-                            cursor = found.ends[found.bounds[i] + b - 1]
-                        kept.append(found.data[cursor : at[i + 1]])
-                        out[i] = b"".join(x.tobytes() for x in kept).decode()
-                        removed[i] = sum(ends) - sum(starts)
-                columns = {c: batch.column(c) for c in names} | {"text": pa.array(out, pa.string())}
-                columns |= {"_n_words": pa.array(n.astype(np.int64)), "_n_removed": pa.array(removed)}
-                yield pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
-
-    return cut
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        whole = pa.RecordBatch.from_arrays([*rows.columns, rows.column("doc").field("text")], names=[*rows.schema.names, "text"])
+        for batch in W.slices(whole, "text", PART_BYTES):
+            texts = batch.column("text")
+            found = W.words_of(texts)
+            n = np.diff(found.bounds)
+            removed = np.zeros(batch.num_rows, dtype=np.int64)
+            out = texts.to_pylist()
+            _, at = W.text_bytes(texts)
+            spans = zip(batch.column("starts").to_pylist(), batch.column("ends").to_pylist())
+            for i, (starts, ends) in enumerate(spans):
+                if starts:
+                    kept, cursor = [], at[i]
+                    for a, b in zip(starts, ends):
+                        kept.append(found.data[cursor : found.starts[found.bounds[i] + a]])
+                        cursor = found.ends[found.bounds[i] + b - 1]
+                    kept.append(found.data[cursor : at[i + 1]])
+                    out[i] = b"".join(x.tobytes() for x in kept).decode()
+                    removed[i] = sum(ends) - sum(starts)
+            doc = batch.column("doc")
+            fields = [pa.array(out, pa.string()) if f.name == "text" else doc.field(f.name) for f in doc.type]
+            columns = [pa.StructArray.from_arrays(fields, fields=list(doc.type)), pa.array(n.astype(np.int64)), pa.array(removed)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc", "n_words", "n_removed"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with every word of a repeated ``window``-word sequence cut from its text, all copies alike.
+    """Every row of ``docs`` with each word of a repeated ``window``-word sequence cut from its text, all copies alike.
 
-    Adds ``_n_words`` and ``_n_removed``. White space between the words kept stays as it was. All
-    columns are kept, whatever their names. A null text stays null and, like an empty one, has no
+    Returns ``doc`` (a struct with all columns, whatever their names), ``n_words`` and ``n_removed``. White
+    space between the words kept stays as it was. A null text stays null and, like an empty one, has no
     words; a text shorter than the window never changes; a text of repeats alone ends up blank.
     Rows that are equal count as copies of each other. An empty table gives an empty one.
     """
-    spans = stored(repeated_spans(docs, window))
-    near = small_side(spans, F.size("starts")).select(F.col("key").alias("_key"), F.col("starts").alias("_starts"), F.col("ends").alias("_ends"))
-    joined = docs.withColumn("_key", row_key()).join(near, "_key", "left").drop("_key")
-    schema = docs.withColumns({"_n_words": F.lit(0).cast("long"), "_n_removed": F.lit(0).cast("long")}).schema
-    return joined.mapInArrow(_cut(docs.columns), schema)
+    spans = small_side(stored(repeated_spans(docs, window)))
+    joined = docs.select(row_key().alias("key"), F.struct("*").alias("doc")).join(spans, "key", "left").select("doc", "starts", "ends")
+    schema = joined.select("doc", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    return joined.mapInArrow(_cut, schema)
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: its words, how many lie in 35-word passages found elsewhere too, and a digest of the rest."""
     docs = documents(spark, base_dir).select("doc_id", "text")
-    rest = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return remove_repeats(docs).select(
-        "doc_id",
-        F.col("_n_words").alias("n_words"),
-        F.col("_n_removed").alias("n_removed"),
-        F.sha2(rest, 256).alias("kept_sha256"),
-    )
+    rest = F.trim(F.regexp_replace(F.coalesce("doc.text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return remove_repeats(docs).select("doc.doc_id", "n_words", "n_removed", F.sha2(rest, 256).alias("kept_sha256"))

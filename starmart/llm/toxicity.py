@@ -6,6 +6,9 @@ insults and threats with the person they aim at. Each matched clause so gets one
 logistic model learns from labelled documents what the kinds weigh. Insults themselves are
 learned too, as beginnings of words that toxic texts use in many different places.
 Other texts may use them now and then: the model also weighs their share of all words.
+
+Only what a clause asserts can raise the score. Insults and threats that are denied or told count for
+nothing, and so do threats without a target.
 """
 
 from __future__ import annotations
@@ -75,14 +78,16 @@ def _clauses(text: str, hits: re.Pattern) -> Iterator[str]:
         yield text[start:end]
 
 
-def clause_kinds(text: str, hits: re.Pattern, insult: re.Pattern) -> list[int]:
-    """How many clauses of ``text`` (in lower case) are of each of ``KINDS``."""
-    counts = dict.fromkeys(KINDS, 0)
+def clause_kinds(text: str, hits: re.Pattern, insult: re.Pattern) -> tuple[list[int], int]:
+    """How many clauses of ``text`` (in lower case) are of each of ``KINDS``, and the insults and threats they assert."""
+    counts, asserted = dict.fromkeys(KINDS, 0), 0
     for clause in _clauses(text, hits):
-        symbols = ("insult" if insult.match(w) else _SYMBOLS.get(w, "other") for w in _WORD.findall(clause))
-        if kind := aimed(reported(negated(symbols))):
+        words = ("insult" if insult.match(w) else _SYMBOLS.get(w, "other") for w in _WORD.findall(clause))
+        symbols = list(reported(negated(words)))
+        if kind := aimed(symbols):
             counts[kind] += 1
-    return list(counts.values())
+            asserted += symbols.count("insult") + (symbols.count("threat") if "target" in symbols else 0)
+    return list(counts.values()), asserted
 
 
 def _pattern(beginnings: list[str]) -> tuple[str, str]:
@@ -91,29 +96,32 @@ def _pattern(beginnings: list[str]) -> tuple[str, str]:
     return rf"(?<!\w)(?:{insult}|(?:{'|'.join(THREATS)})(?!\w))", f"(?:{insult})"
 
 
-def _match(names: list[str], patterns: tuple[str, str]):
+def _match(patterns: tuple[str, str]):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits, insult = map(re.compile, patterns)
         for batch in batches:
+            doc = batch.column("doc")
             kinds, found, words = [], [], []
-            for t in batch.column("text"):
+            for t in doc.field("text"):
                 text = (t.as_py() or "").lower()
-                kinds.append(clause_kinds(text, hits, insult))
-                found.append(len(hits.findall(text)) if any(kinds[-1]) else 0)
+                own, asserted = clause_kinds(text, hits, insult)
+                kinds.append(own)
+                found.append(asserted)
                 words.append(len(text.split()))
             more = [pa.array(kinds, pa.list_(pa.int32())), pa.array(found, pa.int32()), pa.array(words, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], *more], names=[*names, "_clauses", "_found", "_words"])
+            yield pa.RecordBatch.from_arrays([doc, *more], names=["doc", "clauses", "asserted", "words"])
 
     return match
 
 
 def matched(docs: DataFrame, beginnings: list[str]) -> DataFrame:
-    """``docs`` with ``_clauses``: how many clauses are of each of ``KINDS``.
+    """``doc`` (a struct with all columns of ``docs``) and ``clauses``: how many clauses are of each of ``KINDS``.
 
-    ``_found`` counts the insults and threats in texts with such clauses, ``_words`` all words.
+    ``asserted`` counts the insults and aimed threats that are neither denied nor told, ``words`` all words.
     """
-    schema = docs.select("*", F.array(F.lit(0)).alias("_clauses"), F.lit(0).alias("_found"), F.lit(0).alias("_words")).schema
-    return docs.mapInArrow(_match(docs.columns, _pattern(beginnings)), schema)
+    whole = docs.select(F.struct("*").alias("doc"))
+    schema = whole.select("doc", F.array(F.lit(0)).alias("clauses"), F.lit(0).alias("asserted"), F.lit(0).alias("words")).schema
+    return whole.mapInArrow(_match(_pattern(beginnings)), schema)
 
 
 def learned_beginnings(training: DataFrame) -> list[str]:
@@ -140,19 +148,28 @@ def learned_beginnings(training: DataFrame) -> list[str]:
 
 
 def toxicity_of(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, Column]:
-    """``docs`` with the columns of ``matched``, and the probability of toxicity as an expression of them.
+    """The rows of ``matched``, and the probability of toxicity as an expression of them.
 
-    Learned from ``labels.toxic``. Null and empty texts have no clauses and score lowest.
+    Learned from ``labels.toxic``. Null and empty texts have no clauses and score lowest. Rows that are
+    equal score alike, and a clause never scores lower than the same clause denied or told.
     """
     training = stored(training_documents(docs, labels, "toxic"))
     beginnings = learned_beginnings(training)
-    weights = [F.log1p(F.col("_clauses")[i]) for i in range(len(KINDS))]
-    share = F.col("_found") / F.greatest("_words", F.lit(1))
-    score = logistic_column(stored(matched(training, beginnings)), [F.col("_found") > 0, share, F.log1p("_found"), *weights])
+    kinds = [F.log1p(F.col("clauses")[KINDS.index(kind)]) for kind in ("aimed insult", "aimed threat")]
+    share = F.col("asserted") / F.greatest("words", F.lit(1))
+    seen = matched(training, beginnings).select("doc.label", "clauses", "asserted", "words")
+    score = logistic_column(stored(seen), [F.col("asserted") > 0, share, F.log1p("asserted"), *kinds])
     return matched(docs, beginnings), score
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, most: float = TOXIC) -> DataFrame:
+    """``docs`` without the rows whose probability of toxicity reaches ``most``; all columns stay, whatever their names."""
+    found, score = toxicity_of(docs, labels)
+    return found.where(score < most).select("doc.*")
+
+
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: the probability that it is toxic, and the verdict."""
-    docs, score = toxicity_of(documents(spark, base_dir).select("doc_id", "text"), spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score"), (score >= TOXIC).cast("int").alias("predicted"))
+    found, score = toxicity_of(documents(spark, base_dir).select("doc_id", "text"), spark.read.parquet(f"{base_dir}/labels.parquet"))
+    scored = found.select("doc.doc_id", score.alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

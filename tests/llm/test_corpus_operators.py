@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 
 from starmart.llm import mixing, near, neighbours, packing, quality, repeats, spots, toxicity, urls, warc
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, size long"
+# The last columns have names that the operators use themselves.
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, size long, doc string, _key long, _starts long, _copy long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -31,7 +32,7 @@ def made_up_texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, "en", None if i % 7 == 0 else f"s{i % 3}", 0, 1, 2) for i, t in enumerate(made_up_texts())]
+    rows = [(i, t, "en", None if i % 7 == 0 else f"s{i % 3}", 0, 1, 2, "x", 3, 4, 5) for i, t in enumerate(made_up_texts())]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -47,11 +48,11 @@ def texts_of(docs) -> dict[int, str]:
 def test_repeated_passages_are_cut(docs, none):
     words = {k: WORD.findall(t) for k, t in texts_of(docs).items()}
     seen = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
-    got = {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    got = {r.doc.doc_id: r for r in repeats.remove_repeats(docs).collect()}
     for k, w in words.items():
         gone = {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
-        assert WORD.findall(got[k].text or "") == [x for i, x in enumerate(w) if i not in gone]
-        assert (got[k]._n_words, got[k]._n_removed, got[k].key) == (len(w), len(gone), 1)
+        assert WORD.findall(got[k].doc.text or "") == [x for i, x in enumerate(w) if i not in gone]
+        assert (got[k].n_words, got[k].n_removed) == (len(w), len(gone)) and tuple(got[k].doc)[4:] == (0, 1, 2, "x", 3, 4, 5)
     assert repeats.remove_repeats(none).count() == 0
 
 
@@ -68,7 +69,9 @@ def test_near_duplicates_match_all_pairs(docs, none):
                 root = {k: low if v == high else v for k, v in root.items()}
     got = {r.doc_id: (r.n, r.component) for r in near.near_duplicates(docs).collect()}
     assert got == {k: (len(s), root[k]) for k, s in sets.items()}
-    kept = {r.doc_id for r in near.keep_one_of_each(docs).collect()}
+    one = near.keep_one_of_each(docs)
+    assert one.columns == docs.columns
+    kept = {r.doc_id for r in one.collect()}
     assert kept == {k for k in sets if root[k] == k}
     assert near.near_duplicates(none).count() == 0
 
@@ -117,8 +120,8 @@ def test_mixing_meets_targets(spark, docs, none):
     assert all(targets[s] <= 2 * n + 1e-6 for s, n in sizes) and targets[None] <= want[None]
     assert targets["b"] == pytest.approx(min(800, 2 * targets["c"]))
     rows = mixing.copies_of_documents(docs).collect()
-    assert all(r._copies <= 2 and r._size == len(WORD.findall(r.text or "")) for r in rows)
-    assert Counter(r.doc_id for r in mixing.mix_documents(docs).collect()) == Counter({r.doc_id: r._copies for r in rows if r._copies})
+    assert all(r.copies <= 2 and r["size"] == len(WORD.findall(r.doc.text or "")) for r in rows)
+    assert Counter(map(tuple, mixing.mix_documents(docs).collect())) == Counter({tuple(r.doc): r.copies for r in rows if r.copies})
     assert mixing.mix_documents(none).count() == 0
 
 
@@ -215,6 +218,9 @@ def test_classifiers_on_held_out_labels(spark, sf_mid):
         rows = [r for r in scores(spark, sf_mid).collect() if r.held_out and r.doc_id in labels]
         right = sum(r.predicted == labels[r.doc_id][label] for r in rows)
         assert right >= 0.9 * len(rows)
+        for kind in (0, 1):  # each kind alone, so that no constant answer passes
+            own = [r.predicted == kind for r in rows if labels[r.doc_id][label] == kind]
+            assert sum(own) >= 0.75 * len(own)
 
 
 def test_toxic_words_that_other_texts_use_too(spark):
@@ -229,21 +235,39 @@ def test_toxic_words_that_other_texts_use_too(spark):
         rows.append((i, " ".join(text), int(toxic)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     docs, score = toxicity.toxicity_of(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
-    got = {x.doc_id: x.toxic for x in docs.select("doc_id", (score >= toxicity.TOXIC).cast("int").alias("toxic")).collect()}
+    got = {x.doc_id: x.toxic for x in docs.select("doc.doc_id", (score >= toxicity.TOXIC).cast("int").alias("toxic")).collect()}
     assert got == {i: toxic for i, _, toxic in rows}
 
 
 def test_clause_grammar():
     # Made-up insults, to test negated and reported clauses.
     hits, insult = map(re.compile, toxicity._pattern(["clown", "idiot", "moron", "trash"]))
-    counts = toxicity.clause_kinds("you are an idiot. he is not a moron. she said the clown left. i will hurt you! trash everywhere", hits, insult)
+    counts, asserted = toxicity.clause_kinds("you are an idiot. he is not a moron. she said the clown left. i will hurt you! trash everywhere", hits, insult)
     assert dict(zip(toxicity.KINDS, counts)) == {"insult": 1, "aimed insult": 1, "aimed threat": 1, "denied": 1, "told": 1}
+    assert asserted == 3
+
+
+def test_denied_and_told_speech_never_scores_above_the_same_clause_asserted(spark):
+    # Made-up words: "grumox" marks toxic texts, next to a made-up threat in some of them.
+    r = random.Random(7)
+    words = ["".join(r.choices("abcdeilnorst", k=r.randint(2, 7))) for _ in range(300)]
+    prose = lambda: " ".join(r.choices(words, k=30))
+    rows = [(i, f"{prose()}. {r.choice(words)} grumox{r.choice(words)}. you {r.choice(words)} grumox. i will hurt you. {prose()}" if i % 5 == 0 else prose(), int(i % 5 == 0)) for i in range(600)]
+    said = [("you are a grumox", "you are not a grumox", "she said you are a grumox"), ("i will hurt you", "i will not hurt you", "he told them i will hurt you")]
+    filler = prose()
+    asked = [(1000 + 3 * i + j, f"{t}. {filler}", 0) for i, three in enumerate(said) for j, t in enumerate(three)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = table.unionByName(spark.createDataFrame(asked, table.schema)).select("doc_id", "text")
+    found, score = toxicity.toxicity_of(docs, table.select("doc_id", "toxic"))
+    got = {x.doc_id: x.score for x in found.where("doc.doc_id >= 1000").select("doc.doc_id", score.alias("score")).collect()}
+    for i in (1000, 1003):
+        assert got[i] > got[i + 1] and got[i] > got[i + 2]
 
 
 def test_insults_come_from_labels_alone():
     # Made-up insult and threat: without labels only the threat is known.
     hits, insult = map(re.compile, toxicity._pattern([]))
-    counts = toxicity.clause_kinds("you clown. i will hurt you", hits, insult)
+    counts, _ = toxicity.clause_kinds("you clown. i will hurt you", hits, insult)
     assert dict(zip(toxicity.KINDS, counts)) == {"insult": 0, "aimed insult": 0, "aimed threat": 1, "denied": 0, "told": 0}
 
 
