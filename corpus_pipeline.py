@@ -17,24 +17,23 @@ from starmart.llm.mixing import mix_documents
 from starmart.llm.near import keep_one_of_each
 from starmart.llm.packing import pack_documents
 from starmart.llm.repeats import remove_repeats
-from starmart.llm.toxicity import TOXIC, toxicity_of
+from starmart.llm.toxicity import without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Toxic documents go."""
-    matched, score = toxicity_of(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return matched.where(score < TOXIC).select(*docs.columns)
+    """Toxic documents go. Null and empty texts stay."""
+    return without_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates stays."""
+    """One document of each group of near duplicates stays, equal rows included; all texts without words stay."""
     return keep_one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Passages that stand in several places are cut from all of them; every document stays."""
-    cut = remove_repeats(docs)
-    return cut.withColumn("n_chars", F.when(F.col("_n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    size = F.when(F.col("n_removed") > 0, F.length("doc.text")).otherwise(F.col("doc.n_chars"))
+    return remove_repeats(docs).select(F.col("doc").withField("n_chars", size.cast(docs.schema["n_chars"].dataType)).alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in training sequences."""
+    """Every document's token pieces with their places in training sequences; a null or empty text is one end mark."""
     return pack_documents(docs.select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
