@@ -34,7 +34,7 @@ PERCENT = 80
 KEYS = 16  # each made of two min-hashes
 PART_BYTES = 8 << 20
 BRANCH = 8  # children of a tree node
-TILE = 20_000  # most documents of a key that one side of a task's comparison holds
+TILE = 2_000_000  # shingles of a key's documents that one side of a task's comparison holds, or a single longer document
 _PAIRS = 1 << 15  # node pairs looked at together
 
 _SEEDS = W.mix(np.arange(1, 2 * KEYS + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
@@ -219,7 +219,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     ``component`` is the smallest ``doc_id`` reachable by links, ``group`` a number of its own for each
     component. A text without words has no
     shingles and links with nothing. Rows that are equal share a ``key`` and a component; a null
-    ``doc_id`` takes part and counts as larger than any other. A key with more documents than one
+    ``doc_id`` takes part and counts as larger than any other. A key with more shingles than one
     task should hold is compared tile by tile, so no group is ever cut short.
     """
     keyed = docs.select(row_key().alias("key"), "doc_id", "text")
@@ -227,16 +227,16 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         keyed.mapInArrow(_sketch(shingle), "key long, doc_id long, n long, one long, two long, keys array<long>")
     )
     classes = stored(
-        sketches.where("n > 0").groupBy("one", "two").agg(F.min("key").alias("class"), F.min("doc_id").alias("least"), F.first("keys").alias("keys"))
+        sketches.where("n > 0").groupBy("one", "two").agg(F.min("key").alias("class"), F.min("doc_id").alias("least"), F.first("keys").alias("keys"), F.first("n").alias("n"))
     )
-    met = classes.select("class", F.explode("keys").alias("block"))
+    met = classes.select("class", "n", F.explode("keys").alias("block"))
     members = F.sum(F.xxhash64("class").cast("decimal(38,0)")).alias("members")
     # Documents that meet under several keys with just the same others need only one of them.
     blocks = (
-        met.groupBy("block").agg(F.count(F.lit(1)).alias("size"), members).where("size > 1")
-        .groupBy("size", "members").agg(F.min("block").alias("block"))
+        met.groupBy("block").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"), members).where("size > 1")
+        .groupBy("size", "shingles", "members").agg(F.min("block").alias("block"))
     )
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
+    tiles = F.least(F.ceil(F.col("shingles") / TILE), F.col("size")).cast("int")
     own = F.pmod(F.xxhash64("class"), tiles).cast("int")
     # A block of t tiles becomes one task for each pair of tiles; with one tile that is the block itself.
     pairs = F.transform(F.sequence(F.lit(0), tiles - 1), lambda i: F.xxhash64("block", F.least(i, own), F.greatest(i, own)))

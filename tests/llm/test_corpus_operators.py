@@ -76,6 +76,12 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_are_found_across_tiles(spark, docs, monkeypatch):
+    whole = {tuple(r) for r in near.near_duplicates(docs).select("doc_id", "n", "component").collect()}
+    monkeypatch.setattr(near, "TILE", 500)  # about one long text
+    assert {tuple(r) for r in near.near_duplicates(docs).select("doc_id", "n", "component").collect()} == whole
+
+
 def test_signature_tree_finds_every_link():
     r = np.random.default_rng(4)
     base = [np.unique(r.integers(0, 1 << 62, 60, dtype=np.uint64)) for _ in range(40)]
