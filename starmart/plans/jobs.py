@@ -22,7 +22,7 @@ from starmart.operators.dimensions import (
     hotel_attributes,
     publish_dim_hotels,
 )
-from starmart.operators import asof, cards, history, offers, quality, reports, search, sketches
+from starmart.operators import asof, cards, comparable, discounts, history, offers, quality, reports, search, sketches
 from starmart.operators.fact import build_fact
 from starmart.operators.relational import sort_rows
 from starmart.operators.staging import stage_rows, strict_batches, usable_rows
@@ -549,6 +549,18 @@ def cheapest_multi_night_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     return offers.cheapest_multi_night_stays(_open_offers(spark, base_dir))
 
 
+def like_for_like_date_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per city and check-in date: how much dearer it is when the same hotels are compared."""
+    stays = reports.latest_price_per_stay(offers.plausible_prices(staged(spark, base_dir, reuse=True)))
+    return comparable.like_for_like_date_prices(stays)
+
+
+def check_discounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every advertised discount, from listings and stored pages, against the prices asked before."""
+    listings = _raw(spark, base_dir).select(*star.RAW_COLUMNS).unionByName(cards_to_raw_records(spark, base_dir).select(*star.RAW_COLUMNS))
+    return discounts.check_discounts(listings)
+
+
 def hotel_master(spark: SparkSession, base_dir: str) -> DataFrame:
     """One record per hotel over all its spellings; the table that maps spellings to hotels is written first."""
     from starmart.operators import names
