@@ -170,7 +170,7 @@ def batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reconcile_staging_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch: staging rows against fact rows, with the reasons rows miss the fact."""
-    stg = staged(spark, base_dir)
+    stg = staged(spark, base_dir, reuse=True)
     fact = build_fact(stg, build_dim_hotels(stg), build_dim_date(stg), carry=("batch_id",), stored_dims=False)
     return reports.reconcile_staging_fact(stg, fact)
 
@@ -535,18 +535,22 @@ def stay_price_forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.price_forecast_error(store.read_version("predictions", predictions.schema, 0))
 
 
-def _open_offers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return offers.open_offers(_raw(spark, base_dir), staged(spark, base_dir))
-
-
 def best_value_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
     """A traveller's shortlist: offers that no other of the city and date beats on price and rating."""
-    return offers.best_value_hotels(_open_offers(spark, base_dir), hotel_attributes(staged(spark, base_dir)))
+    stg = staged(spark, base_dir, reuse=True)
+    return offers.best_value_hotels(offers.open_offers(_raw(spark, base_dir), stg), hotel_attributes(stg))
+
+
+def compare_with_competitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rated offer against those of similarly rated hotels in the same city for the same date."""
+    stg = staged(spark, base_dir, reuse=True)
+    open_now = offers.open_offers(_raw(spark, base_dir), stg)
+    return offers.compare_with_competitors(offers.rated_offers(open_now, hotel_attributes(stg)).transform(checkpointed))
 
 
 def cheapest_multi_night_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city, arrival and two to seven nights: the hotel where staying throughout costs least."""
-    return offers.cheapest_multi_night_stays(_open_offers(spark, base_dir))
+    return offers.cheapest_multi_night_stays(offers.open_offers(_raw(spark, base_dir), staged(spark, base_dir, reuse=True)))
 
 
 def like_for_like_date_prices(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from starmart.operators.comparable import like_for_like_date_prices
+from starmart.operators.offers import compare_with_competitors
 from starmart.plans import jobs
 
 
@@ -74,3 +75,25 @@ def test_discounts(spark, request, folder):
         past = [p for at, p in stays[row[:3]] if at < row[3]]
         want[(*row, len(past), max(past, default=None), row[4] > max(past) if past else None)] += 1
     assert Counter(map(tuple, jobs.check_discounts(spark, base).collect())) == want and want
+
+
+@pytest.mark.parametrize("largest", [None, 3])
+def test_competitors(spark, largest):
+    r = np.random.default_rng(9)
+    rows = [(c, f"h{i}", d, int(r.integers(0, 6)) * 100, float(r.integers(70, 90)) / 10) for c in "AB" for d in ("2025-12-01", "2025-12-02") for i in range(25)]
+    rows += [("C", "alone", "2025-12-01", 5, 9.0), ("C", "worse", "2025-12-01", 5, 8.4), ("D", "x", "2025-12-01", 0, 8.8), ("D", "y", "2025-12-01", 9, 8.3)]
+    rated = spark.createDataFrame(rows, "city string, hotel_name string, checkin_date string, price_vnd long, rating double")
+    want = set()
+    for city, hotel, date, price, rating in rows:
+        rivals = sorted(p for c, h, d, p, x in rows if (c, d) == (city, date) and h != hotel and round(abs(x - rating), 6) <= 0.5)
+        median = rivals[(len(rivals) - 1) // 2] if rivals else None
+        gap = round(100 * (price - median) / median, 6) if median else None
+        want.add((city, date, hotel, price, rating, len(rivals), sum(p < price for p in rivals), median, gap))
+    got = [tuple(x)[:-1] + (None if x.gap_pct is None else round(x.gap_pct, 6),) for x in compare_with_competitors(rated, max_group_rows=largest).collect()]
+    assert len(got) == len(rows) and set(got) == want
+
+
+def test_competitors_of_given_offers(spark, odd_dir):
+    rows = jobs.compare_with_competitors(spark, odd_dir).collect()
+    best = jobs.best_value_hotels(spark, odd_dir).collect()
+    assert {(r.city, r.checkin_date, r.hotel_name, r.price_vnd, r.rating) for r in best} <= {tuple(r)[:5] for r in rows}
