@@ -28,7 +28,7 @@ from starmart.llm.tables import documents, small_side, stored
 CAPACITY = 4096
 END_ID = 1
 ROUNDS = 8  # of the linear program; each prices all lengths anew
-PART_BYTES = 8 << 20
+PART_BYTES = 2 << 20
 KNOWN_WORDS = 1 << 20  # word encodings that a worker keeps
 NUMBERED_ROWS = 100_000  # pieces of one length that one task numbers, on average
 
