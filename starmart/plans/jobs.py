@@ -105,6 +105,17 @@ def refresh_star_job(spark: SparkSession, base_dir: str, store_dir: str | None =
     return star.refresh_star(_store(spark, "refresh_star", store_dir), _raw(spark, base_dir)).fact()
 
 
+def retire_old_batches(spark: SparkSession, base_dir: str, store_dir: str | None = None, keep: int = 2) -> DataFrame:
+    """The fact after all but the ``keep`` newest batches were archived and removed; hotels keep their keys.
+
+    With ``store_dir`` only batches that the tables there never held are loaded first.
+    """
+    store = _store(spark, "retire_old_batches", store_dir)
+    star.refresh_star(store, _raw(spark, base_dir), resume=True)
+    star.retire_batches(store, keep)
+    return star.StarLoader(store).fact()
+
+
 def _staged_loads(spark: SparkSession, base_dir: str, name: str, store_dir: str | None = None) -> star.StarLoader:
     loader = star.StarLoader(_store(spark, name, store_dir))
     star.land_batches(loader.store, _raw(spark, base_dir))

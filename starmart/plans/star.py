@@ -17,7 +17,7 @@ hotel. The number of Spark jobs doesn't depend on the number of loads.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -55,6 +55,8 @@ from starmart.sources.store import TableStore, check_schema
 RAW, STAGING, DIM_HOTELS, DIM_DATE, FACT = "raw", "staging", "dim_hotels", "dim_date", "fact_hotel_prices"
 CITY_SUMMARY = "city_summary"
 DIMENSIONS = "dimensions"  # under this name stands which loads both dimensions hold
+ARCHIVE = "archive"
+RETIRED = "retired"  # under this name stands which takes of which loads were retired
 LANDED_TOGETHER = 200  # batches per write when landing; a stop repeats at most these
 
 
@@ -130,8 +132,21 @@ def land_batches(store: TableStore, raw: DataFrame, resume: bool = False) -> lis
     return store.done_parts(RAW)
 
 
+def _live(store: TableStore, table: str) -> dict[int, int]:
+    """The loads of ``table`` with their takes, without retired ones."""
+    gone = store.takes(RETIRED)
+    return {load: take for load, take in store.takes(table).items() if take > gone.get(load, 0)}
+
+
 def read_raw(store: TableStore) -> DataFrame:
-    return store.read_parts(RAW, RAW_SCHEMA).select(*RAW_SCHEMA.fieldNames())
+    raw = store.read_parts(RAW, RAW_SCHEMA).select(*RAW_SCHEMA.fieldNames())
+    return raw.where(F.col("batch_id").isin(list(_live(store, RAW)))) if store.takes(RETIRED) else raw
+
+
+def read_archive(store: TableStore) -> DataFrame:
+    """The raw rows of all batches that are retired now."""
+    gone = set(store.takes(ARCHIVE)) - set(_live(store, RAW))
+    return store.read_parts(ARCHIVE, RAW_SCHEMA).select(*RAW_SCHEMA.fieldNames()).where(F.col("batch_id").isin(list(gone)))
 
 
 def _take_of(takes: Mapping[int, int]) -> Column:
@@ -149,11 +164,11 @@ class StarLoader:
     def _pending(self, table: str, source: str) -> dict[int, int]:
         """Loads of ``source``, with their takes, that ``table`` doesn't hold yet."""
         held = self.store.takes(table)
-        return {load: take for load, take in self.store.takes(source).items() if held.get(load, 0) < take}
+        return {load: take for load, take in _live(self.store, source).items() if held.get(load, 0) < take}
 
     def _rows(self, table: str, schema: T.StructType, takes: Mapping[int, int] | None = None) -> DataFrame:
         """Rows of the given loads (default: all), each in its newest take, with ``load_id`` and ``take``."""
-        takes = self.store.takes(table) if takes is None else takes
+        takes = _live(self.store, table) if takes is None else takes
         schema = with_columns(schema, load_id=T.LongType(), take=T.LongType())
         if not takes:
             return self.store.spark.createDataFrame([], schema)
@@ -184,6 +199,9 @@ class StarLoader:
             return
         again = any(take > 1 for take in pending.values())
         stg = self._rows(STAGING, STAGING_SCHEMA, None if again else pending)
+        if again and s.takes(RETIRED):  # hotels remember retired rows too
+            archived = stage_rows(read_archive(s)).withColumn("load_id", F.col("batch_id"))
+            stg = stg.unionByName(archived, allowMissingColumns=True)
 
         def hotels() -> None:
             version = s.latest_version(DIM_HOTELS)
@@ -222,7 +240,7 @@ class StarLoader:
         pending = self._pending(CITY_SUMMARY, STAGING)
         if pending:
             self._write(CITY_SUMMARY, city_summaries(self._rows(STAGING, STAGING_SCHEMA, pending)), pending)
-        return running_city_summary(self._rows(CITY_SUMMARY, CITY_SUMMARY_SCHEMA), self.store.done_parts(STAGING))
+        return running_city_summary(self._rows(CITY_SUMMARY, CITY_SUMMARY_SCHEMA, self.store.takes(CITY_SUMMARY)), self.store.done_parts(STAGING))
 
     def apply(self, load_id: int, raw_rows: DataFrame) -> None:
         """Stage one load, then bring dimensions and fact up to date."""
@@ -290,6 +308,35 @@ def repair_star(store: TableStore, batches: DataFrame) -> StarLoader:
     return loader
 
 
+def retire_batches(store: TableStore, keep: int) -> list[str]:
+    """Archive all but the ``keep`` newest batches and remove them from raw store, staging and fact.
+
+    A batch's raw rows are archived before any of its rows goes, and a marker then hides it everywhere
+    at once. Both dimensions stay as they are. Repeating this, or going on after a stop, changes nothing more.
+    Landing an archived batch again brings it back with the same hotel keys. Whoever reads old
+    batches must have finished. Returns folders that another run wrote, for their owner to remove.
+    """
+    loader = StarLoader(store)
+    loader.apply_landed_batches()
+    if store.takes(CITY_SUMMARY):
+        loader.summarize_cities()
+    live = _live(store, RAW)
+    old = {batch: live[batch] for batch in sorted(live, reverse=True)[keep:]}
+    archived = store.takes(ARCHIVE)
+    missing = {batch: take for batch, take in old.items() if archived.get(batch, 0) < take}
+    if missing:
+        store.write_parts(ARCHIVE, read_raw(store).where(F.col("batch_id").isin(list(missing))), ["batch_id"], missing)
+    store.mark_done(RETIRED, old)
+    gone = set(store.takes(RAW)) - set(_live(store, RAW))
+    return [f for table, column in ((RAW, "batch_id"), (STAGING, "load_id"), (FACT, "load_id")) for f in store.drop_parts(table, column, gone)]
+
+
+def restore_batches(store: TableStore, batches: Sequence[int]) -> StarLoader:
+    """Load archived batches again; batches that aren't retired stay as they are."""
+    archived = read_archive(store)
+    return refresh_star(store, archived.where(F.col("batch_id").isin(list(batches))))
+
+
 def refresh_star_literal(store: TableStore, raw: DataFrame) -> DataFrame:
     """The legacy warehouse scripts' run-by-run refresh, reproduced for parity checks.
 
@@ -334,4 +381,6 @@ __all__ = [
     "read_raw",
     "refresh_star",
     "refresh_star_literal",
+    "restore_batches",
+    "retire_batches",
 ]

@@ -77,4 +77,5 @@ def remove_made(spark: SparkSession, path: str) -> None:
         raise PermissionError(f"{path} was not made by this run")
     fs, p = _fs(spark, path)
     fs.delete(p, True)
-    _made.discard(_address(spark, path))
+    gone = _address(spark, path)
+    _made.difference_update([m for m in _made if m == gone or m.startswith(f"{gone}/")])

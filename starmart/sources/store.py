@@ -15,7 +15,7 @@ Two kinds of table cover every load:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +120,7 @@ class TableStore:
         folders = {}
         if len(part_cols) == 2:  # batches and their takes: each take has a folder of its own
             folders = {part: f"{self.path(table)}/{part_cols[0]}={part}/{part_cols[1]}={take}" for part, take in (done or {}).items()}
-        for folder in folders.values():
+        for folder in [*(self._part_path(table, part_cols[0], part) for part in done or {}), *folders.values()]:
             fs.claim(self.spark, folder)
         self._write(table, df.hint("rebalance", part_cols[0]), self.path(table), part_cols)
         for part, folder in folders.items():
@@ -133,6 +133,21 @@ class TableStore:
                     marked[int(name[len(prefix) :])] = 1
         self.mark_done(table, marked)
 
+    def _part_path(self, table: str, part_col: str, part: int) -> str:
+        return f"{self.path(table)}/{part_col}={part}"
+
+    def drop_parts(self, table: str, part_col: str, parts: Iterable[int]) -> list[str]:
+        """Remove the folders of these batches; those that another run wrote are named for their owner to remove."""
+        present, left = set(fs.list_names(self.spark, self.path(table))), []
+        for part in parts:
+            folder = self._part_path(table, part_col, part)
+            if fs.made_here(self.spark, folder):
+                fs.remove_made(self.spark, folder)
+                self._replaceable.get(table, {}).pop(part, None)
+            elif f"{part_col}={part}" in present:
+                left.append(folder)
+        return left
+
     def has_files(self, table: str) -> bool:
         return fs.exists(self.spark, self.path(table))
 
