@@ -27,7 +27,7 @@ from starmart.sources import fs
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 from starmart.streaming.keyed import KeyedTable
-from starmart.streaming.state import DROP_SCHEMA, PriceDrops
+from starmart.streaming.state import PriceDrops
 
 DRAW_SEED = 20251201
 # Files read per micro-batch (a rate limit; the landed store holds several files per batch).
@@ -129,31 +129,20 @@ def stream_city_hourly_counts(spark: SparkSession, base_dir: str, store_dir: str
     return table.read()
 
 
-DROPS_SCHEMA = T.StructType([f for f in DROP_SCHEMA.fields if f.name != "_gone"])
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
 def stream_price_drop_alerts(
     spark: SparkSession, base_dir: str, drop_pct: float = 20.0, store_dir: str | None = None
 ) -> DataFrame:
     """Alerts for observations at least ``drop_pct`` percent below the stay's previous price.
 
-    Every observation of a stay is an entry of Spark's state store (RocksDB, on each executor's disk)
-    that names the one before it. A late observation changes the predecessor of the one after it, whose
-    alert is then replaced or taken back. The final table is the same whatever the arrival order.
+    The state is every stay's stored history, to which each micro-batch adds its observations. A late
+    observation changes the predecessor of the one after it, whose alert is then replaced or taken back.
+    The final table is the same whatever the arrival order.
     """
     store, raw = _landed_raw_stream(spark, base_dir, "stream_price_drop_alerts", store_dir)
     obs = usable_rows(stage_rows(raw)).select(*STAY, F.unix_micros("crawl_time").alias("micros"), "price_vnd")
-    drops = obs.groupBy(*STAY).transformWithStateInPandas(PriceDrops(drop_pct), DROP_SCHEMA, "update", "none")
-    table = KeyedTable(store, "price_drops", DROPS_SCHEMA, (*STAY, "micros", "price_vnd"))
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB)
-    try:
-        _run(drops.writeStream.outputMode("update").foreachBatch(table.upsert), store, "price_drops")
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
-    return table.read().select(
+    drops = PriceDrops(store, drop_pct)
+    _run(obs.writeStream.foreachBatch(drops.apply), store, "price_drops")
+    return drops.table.read().select(
         *STAY, F.timestamp_micros("micros").alias("crawl_time"), "prev_price", "price_vnd", "change_pct"
     )
 

@@ -3,13 +3,17 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.config import new_run_dir
+from starmart.config import checkpointed, new_run_dir
+from starmart.operators.reports import STAY
+from starmart.operators.staging import usable_rows
 from starmart.plans import duckdb_sql as sql
 from starmart.plans import jobs, star
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 from starmart.streaming import jobs as streams
+from starmart.streaming.state import PriceDrops
 from tests.compare import assert_same_rows, duck, rows_of_spark
 
 CASES = [
@@ -52,3 +56,14 @@ def test_restart_neither_drops_nor_repeats(spark, sf_small):
     loader = streams.run_refresh_stream(store, source)
     n = loader.fact().count()
     assert streams.run_refresh_stream(store, source).fact().count() == n
+
+
+def test_price_drops_over_many_micro_batches(spark, odd_dir):
+    store = TableStore(spark, new_run_dir(spark, "drops"))
+    obs = usable_rows(jobs.staged(spark, odd_dir)).select(*STAY, F.unix_micros("crawl_time").alias("micros"), "price_vnd")
+    obs = obs.transform(checkpointed)
+    drops = PriceDrops(store, 20.0)
+    for epoch in (0, 1, 2, 2):  # the last one comes again, as after a stop
+        drops.apply(obs.where(F.pmod(F.xxhash64("micros", "price_vnd"), F.lit(3)) == epoch), epoch)
+    found = drops.table.read().select(*STAY, F.timestamp_micros("micros").alias("crawl_time"), "prev_price", "price_vnd", "change_pct")
+    assert_same_rows(found, duck(odd_dir), sql.PRICE_DROP_ALERTS)
