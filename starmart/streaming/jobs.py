@@ -30,14 +30,14 @@ from starmart.streaming.keyed import KeyedTable
 from starmart.streaming.state import PriceDrops
 
 DRAW_SEED = 20251201
-# Files read per micro-batch (a rate limit; the landed store holds several files per batch).
-FILES_PER_TRIGGER = 32
+# Bytes of stored files read per micro-batch. A limit in files would make a micro-batch of every few small ones.
+BYTES_PER_TRIGGER = 256 << 20
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """A Parquet file stream over a folder, or over a single stored file (matched by a glob)."""
     source = path if fs.is_dir(spark, path) else path[:-1] + f"[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(source)
 
 
 def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str, store_dir: str | None) -> tuple[TableStore, DataFrame]:

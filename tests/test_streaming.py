@@ -10,11 +10,13 @@ from starmart.operators.reports import STAY
 from starmart.operators.staging import usable_rows
 from starmart.plans import duckdb_sql as sql
 from starmart.plans import jobs, star
+from starmart.schemas import RAW_SCHEMA
 from starmart.sources.inputs import read_input
 from starmart.sources.store import TableStore
 from starmart.streaming import jobs as streams
 from starmart.streaming.state import PriceDrops
 from tests.compare import assert_same_rows, duck, rows_of_spark
+from tests.test_two_runs import ROWS
 
 CASES = [
     (streams.stream_stage_listings, sql.STAGE_LISTINGS),
@@ -58,6 +60,15 @@ def test_restart_neither_drops_nor_repeats(spark, sf_small):
     assert streams.run_refresh_stream(store, source).fact().count() == n
 
 
+def test_micro_batches_follow_bytes_not_files(spark):
+    store = TableStore(spark, new_run_dir(spark, "small-files"))
+    row = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(ROWS[0], RAW_SCHEMA)])
+    raw = spark.range(40).select(row.alias("r"), "id").select("r.*", "id").withColumn("batch_id", F.col("id")).drop("id")
+    star.land_batches(store, raw)
+    loader = streams.run_refresh_stream(store, streams.file_stream(spark, store.path(star.RAW), RAW_SCHEMA))
+    assert store.done_parts(star.STAGING) == [0] and loader.fact().count() == 40
+
+
 def test_price_drops_over_many_micro_batches(spark, odd_dir):
     store = TableStore(spark, new_run_dir(spark, "drops"))
     obs = usable_rows(jobs.staged(spark, odd_dir)).select(*STAY, F.unix_micros("crawl_time").alias("micros"), "price_vnd")
