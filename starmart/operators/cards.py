@@ -1,21 +1,21 @@
 """From stored result pages to raw listing rows, as the collector builds them.
 
-Pages are parsed where they lie: ``mapInPandas`` runs the standard-library HTML parser over
+Pages are parsed where they lie: ``mapInArrow`` runs the standard-library HTML parser over
 Arrow batches of pages in each task, so no page is shuffled and no page reaches the driver.
 Everything after the parse (defaults, trimming, dates, the random card choice) is JVM-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions import format_date, format_utc_timestamp, strip_ws, weekday_name_vn
-from starmart.functions.html_cards import parse_cards
+from starmart.functions.html_cards import Card, parse_cards
 from starmart.schemas import NO_NAME, NO_REVIEW, SOLD_OUT
 
 CARD_FIELDS = T.StructType(
@@ -29,6 +29,8 @@ CARD_FIELDS = T.StructType(
     ]
 )
 
+PAGES_AT_ONCE = 64  # pages whose cards a task gives out together
+
 PAGE_SUMMARY_FIELDS = T.StructType(
     [
         T.StructField("cards", T.LongType()),
@@ -52,46 +54,55 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def describe_pages(
+    batches: Iterable[pa.RecordBatch], describe: Callable[[list[Card]], list[tuple]], names: Sequence[str], types: Sequence[pa.DataType]
+) -> Iterator[pa.RecordBatch]:
+    """The rows that ``describe`` gives for each page's cards, after the page's own columns; html comes last in ``batches``.
+
+    Rows are given out every few pages, so a task holds one Arrow batch of pages and little else.
+    """
+    for whole in batches:
+        for start in range(0, whole.num_rows, PAGES_AT_ONCE):
+            *carried, html = whole.slice(start, PAGES_AT_ONCE).columns
+            at, rows = [], []
+            for i, text in enumerate(html):
+                found = describe(parse_cards(text.as_py()))
+                at += [i] * len(found)
+                rows += found
+            made = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([c.take(pa.array(at, pa.int64())) for c in carried] + made, names=list(names))
+
+
+def _map_pages(
+    pages: DataFrame, carry: Sequence[str], html_col: str, fields: T.StructType, describe: Callable[[list[Card]], list[tuple]]
+) -> DataFrame:
+    schema = T.StructType([pages.schema[c] for c in carry] + fields.fields)
+    names = schema.fieldNames()
+    types = [pa.int64() if isinstance(f.dataType, T.LongType) else pa.string() for f in fields]
+    return pages.select(*carry, html_col).mapInArrow(lambda batches: describe_pages(batches, describe, names, types), schema)
+
+
 def extract_cards(pages: DataFrame, carry: Sequence[str] = ("page_id",), html_col: str = "html") -> DataFrame:
     """One row per property card, in document order, with its texts (NULL for a missing element).
 
     ``carry`` columns of the page are repeated on each of its cards; ``n_cards`` is the page's
     card count. Pages with NULL, empty or card-less html give no rows.
     """
-    carry = list(carry)
-    schema = T.StructType([pages.schema[c] for c in carry] + CARD_FIELDS.fields)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                vals = rec._asdict()
-                cards = parse_cards(vals[html_col])
-                for i, c in enumerate(cards, start=1):
-                    rows.append([vals[k] for k in carry] + [i, len(cards), c.name, c.price, c.rating, c.review])
-            yield pd.DataFrame(rows, columns=schema.fieldNames())
+    def describe(cards: list[Card]) -> list[tuple]:
+        return [(i, len(cards), c.name, c.price, c.rating, c.review) for i, c in enumerate(cards, start=1)]
 
-    return _spread(pages.select(*carry, html_col)).mapInPandas(run, schema)
+    return _map_pages(_spread(pages.select(*carry, html_col)), carry, html_col, CARD_FIELDS, describe)
 
 
 def summarize_pages(pages: DataFrame, carry: Sequence[str], html_col: str = "html") -> DataFrame:
     """One row per page: its cards, cards without a price element and cards without a title."""
-    carry = list(carry)
-    schema = T.StructType([pages.schema[c] for c in carry] + PAGE_SUMMARY_FIELDS.fields)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for rec in pdf.itertuples(index=False):
-                vals = rec._asdict()
-                cards = parse_cards(vals[html_col])
-                rows.append(
-                    [vals[k] for k in carry]
-                    + [len(cards), sum(c.price is None for c in cards), sum(c.name is None for c in cards)]
-                )
-            yield pd.DataFrame(rows, columns=schema.fieldNames())
-
-    return _spread(pages.select("page_id", *[c for c in carry if c != "page_id"], html_col)).select(*carry, html_col).mapInPandas(run, schema)
+
+    def describe(cards: list[Card]) -> list[tuple]:
+        return [(len(cards), sum(c.price is None for c in cards), sum(c.name is None for c in cards))]
+
+    spread = _spread(pages.select("page_id", *[c for c in carry if c != "page_id"], html_col))
+    return _map_pages(spread, carry, html_col, PAGE_SUMMARY_FIELDS, describe)
 
 
 def normalize_cards(cards: DataFrame) -> DataFrame:

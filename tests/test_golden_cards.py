@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from starmart.functions.html_cards import parse_cards
-from starmart.operators.cards import cards_to_raw_records, pages_to_raw
+from starmart.operators.cards import PAGES_AT_ONCE, cards_to_raw_records, describe_pages, pages_to_raw
 from starmart.schemas import RESULT_PAGES_SCHEMA
 
 CARD = """<div data-testid="property-card">
@@ -79,3 +81,10 @@ def test_one_card_per_page_is_uniform(spark):
     assert min(counts) > 100 and max(counts) < 230
     again = [r.card_no for r in pages_to_raw(pages, seed=3).collect()]
     assert sorted(picks) == sorted(again)
+
+
+def test_cards_are_given_out_every_few_pages():
+    pages = pa.record_batch({"page_id": range(200), "html": [CARD * 2] * 200})
+    out = list(describe_pages([pages], lambda cards: [(c.name,) for c in cards], ["page_id", "name"], [pa.string()]))
+    assert max(b.num_rows for b in out) == 2 * PAGES_AT_ONCE
+    assert [r["page_id"] for b in out for r in b.to_pylist()] == [i for i in range(200) for _ in range(2)]
