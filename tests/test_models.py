@@ -31,6 +31,11 @@ def test_predict_sold_out_quality(spark, sf_mid):
     assert auc >= 0.6
 
 
+def test_sold_out_rows_are_scored_by_plain_expressions(spark, sf_small):
+    plan = jobs.predict_sold_out(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "p_sold_out" in plan and "UDF" not in plan
+
+
 def test_kmeans_one_row_per_hotel(spark, sf_small):
     prof = jobs.kmeans_price_profiles(spark, sf_small)
     rows = prof.collect()
