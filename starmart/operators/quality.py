@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.config import checkpointed
 from starmart.functions import (
     ascii_digits_long,
     has_ascii_digit,
@@ -15,6 +16,7 @@ from starmart.functions import (
     strip_ws,
     weekday_name_vn,
 )
+from starmart.operators.relational import broadcast_if_small
 from starmart.schemas import RAW_SCHEMA, SOLD_OUT
 
 RAW_FIELDS = tuple(RAW_SCHEMA.fieldNames())
@@ -75,8 +77,15 @@ def raw_quality_profile(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_raw_rows(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows identical in all ten columns (NULL equal to NULL) with two or more copies."""
-    return raw.groupBy(*RAW_FIELDS).agg(_count().alias("copies")).where(F.col("copies") >= 2)
+    """Groups of raw rows identical in all ten columns (NULL equal to NULL) with two or more copies.
+
+    Only rows whose hash occurs more than once are compared as a whole, so a task that reads millions of
+    different rows holds their hashes, not their texts.
+    """
+    hashed = raw.select(F.xxhash64(*RAW_FIELDS).alias("_hash"), *RAW_FIELDS)
+    repeated = hashed.groupBy("_hash").agg(_count().alias("_n")).where("_n >= 2").select("_hash").transform(checkpointed)
+    rows = hashed.join(broadcast_if_small(repeated), "_hash", "left_semi")
+    return rows.groupBy("_hash", *RAW_FIELDS).agg(_count().alias("copies")).where(F.col("copies") >= 2).drop("_hash")
 
 
 def late_rows(raw: DataFrame) -> DataFrame:
