@@ -79,7 +79,14 @@ def build_star(raw: DataFrame) -> Star:
 PUBLISHED = ("raw_listings", "staging", "dim_hotels", "dim_date", "fact_hotel_prices")
 
 
-ROWS_PER_BUCKET = 5_000_000  # rows of raw listings that a bucket of the published staging table stands for
+ROWS_PER_BUCKET = 1_000_000  # rows of raw listings that a bucket of the published staging table stands for; a task sorts them in memory
+FEWEST_BUCKETS = 10  # smaller tables are not stored in buckets
+
+
+def staging_buckets(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets for the published staging table of this many raw rows; 0: none."""
+    buckets = rows // rows_per_bucket
+    return buckets if buckets >= FEWEST_BUCKETS else 0
 
 
 def publish_star(tables: Namespace, raw: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
@@ -92,9 +99,9 @@ def publish_star(tables: Namespace, raw: DataFrame, rows_per_bucket: int = ROWS_
     """
     check_schema(raw, RAW_SCHEMA)
     landed = tables.write("raw_listings", raw.hint("rebalance"))
-    buckets = tables.rows["raw_listings"] // rows_per_bucket
-    hotel = ["city", "hotel_name", "slot"] if buckets > 1 else ["city", "hotel_name"]
-    if buckets > 1:
+    buckets = staging_buckets(tables.rows["raw_listings"], rows_per_bucket)
+    hotel = ["city", "hotel_name", "slot"] if buckets else ["city", "hotel_name"]
+    if buckets:
         spread, large = spread_large_groups(stage_rows(landed), hotel[:2], rows_per_bucket)
         by_hotel = (buckets, hotel)
         stg = tables.write("staging", spread.repartition(buckets, *hotel), STAGING_SCHEMA.fieldNames(), by_hotel)
@@ -102,7 +109,7 @@ def publish_star(tables: Namespace, raw: DataFrame, rows_per_bucket: int = ROWS_
         stg = tables.write("staging", stage_rows(landed))
     hotels = tables.write("dim_hotels", build_dim_hotels(stg), columns=DIM_HOTELS_COLUMNS)
     dates = tables.write("dim_date", build_dim_date(stg))
-    if buckets > 1:
+    if buckets:
         keys = tables.write("hotel_keys", keys_by_slot(hotels, large).repartition(buckets, *hotel), buckets=by_hotel)
         tables.write("fact_hotel_prices", build_fact(stg, keys, dates, stored_dims=False, hotel=hotel))
         tables.drop("hotel_keys")

@@ -105,3 +105,8 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_no_bucket_outgrows_a_task():
+    assert star.staging_buckets(9_000_000) == 0
+    assert all(rows / star.staging_buckets(rows) < 1_200_000 for rows in (10_000_000, 25_000_000, 1_000_000_000))
