@@ -32,7 +32,7 @@ from starmart.operators.graph import connected_components
 SHINGLE = 5
 PERCENT = 80
 KEYS = 16  # each made of two min-hashes
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 BRANCH = 8  # children of a tree node
 TILE = 2_000_000  # shingles of a key's documents that one side of a task's comparison holds, or a single longer document
 _PAIRS = 1 << 15  # node pairs looked at together

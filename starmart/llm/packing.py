@@ -28,8 +28,9 @@ from starmart.llm.tables import documents, small_side, stored
 CAPACITY = 4096
 END_ID = 1
 ROUNDS = 8  # of the linear program; each prices all lengths anew
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
 KNOWN_WORDS = 1 << 20  # word encodings that a worker keeps
+LEARNT_TOGETHER = 4096  # new words that the tokenizer encodes at once
 NUMBERED_ROWS = 100_000  # pieces of one length that one task numbers, on average
 
 
@@ -52,7 +53,9 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        got = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        got = []
+        for i in range(0, len(texts), LEARNT_TOGETHER):  # an encoding takes far more memory than its ids
+            got += [e.ids for e in self.tokenizer.encode_batch_fast(texts[i : i + LEARNT_TOGETHER], add_special_tokens=False)]
         count = np.fromiter(map(len, got), np.int32, len(got))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(got), np.uint32, int(count.sum()))])
         where = len(self.first) - 1 + np.arange(len(got), dtype=np.int32)

@@ -25,7 +25,7 @@ from starmart.llm import words as W
 from starmart.llm.tables import documents, row_key, small_side, stored
 
 WINDOW = 35
-PART_BYTES = 4 << 20  # text hashed together in a task
+PART_BYTES = 2 << 20  # text hashed together in a task
 GROUP_BYTES = 6 << 20  # text whose suffixes make up one group: about a million words
 FEWEST_GROUPS = 1024
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BLOCK = 1 << 20  # bytes hashed at a time
+_BLOCK = 1 << 18  # bytes hashed at a time
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -1,7 +1,12 @@
 """Packing plans against an exhaustive search, and on lengths where best fit alone does badly."""
 
 import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+from starmart.llm import packing
 from starmart.llm.packing import plan_fillings
 
 
@@ -49,3 +54,20 @@ def test_few_lengths_that_fit_together():
     demand[4096] = 5
     assert sequences(demand) == 9005
     assert sequences(np.zeros(4097, np.int64)) == 0
+
+
+def test_new_words_are_encoded_a_few_at_a_time():
+    texts = [f"w{i}" for i in range(2 * packing.LEARNT_TOGETHER + 5)]
+    made = Tokenizer(WordLevel({"?": 0} | {t: n for n, t in enumerate(texts, 2)}, unk_token="?"))
+    made.pre_tokenizer = WhitespaceSplit()
+    encoder, sizes = packing.WordEncoder(made.to_str()), []
+
+    class Counting:
+        def encode_batch_fast(self, part, **how):
+            sizes.append(len(part))
+            return made.encode_batch_fast(part, **how)
+
+    encoder.tokenizer = Counting()
+    ids, bounds = encoder.encode(pa.array([" ".join(texts)]))
+    assert ids.tolist() == list(range(2, len(texts) + 2)) and bounds.tolist() == [0, len(texts)]
+    assert max(sizes) <= packing.LEARNT_TOGETHER and sum(sizes) == len(texts)
