@@ -46,8 +46,19 @@ def _landed_raw_stream(spark: SparkSession, base_dir: str, name: str, store_dir:
     return store, file_stream(spark, store.path(star.RAW), RAW_SCHEMA)
 
 
+# Most partitions of a stream's state. Each of their tasks reports figures on all of them to the driver.
+STATE_PARTITIONS = 32
+
+
 def _run(writer, store: TableStore, name: str) -> None:
-    q = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
+    """Run the stream over all there is. It takes the session's settings as they are when it starts."""
+    conf, key = store.spark.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, min(int(usual), STATE_PARTITIONS))
+    try:
+        q = writer.option("checkpointLocation", store.path(f"_checkpoints/{name}")).trigger(availableNow=True).start()
+    finally:
+        conf.set(key, usual)
     q.awaitTermination()
 
 

@@ -78,3 +78,13 @@ def test_price_drops_over_many_micro_batches(spark, odd_dir):
         drops.apply(obs.where(F.pmod(F.xxhash64("micros", "price_vnd"), F.lit(3)) == epoch), epoch)
     found = drops.table.read().select(*STAY, F.timestamp_micros("micros").alias("crawl_time"), "prev_price", "price_vnd", "change_pct")
     assert_same_rows(found, duck(odd_dir), sql.PRICE_DROP_ALERTS)
+
+
+@pytest.mark.parametrize("job", [streams.stream_latest_hotel_state, streams.stream_city_hourly_counts])
+def test_streams_keep_their_state_in_few_partitions(spark, tmp_path, monkeypatch, job):
+    spark.createDataFrame(ROWS, RAW_SCHEMA).write.parquet(f"{tmp_path}/raw_listings.parquet")
+    monkeypatch.setattr(streams, "STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    job(spark, str(tmp_path), store_dir=f"{tmp_path}/store")
+    assert len({p.name for p in (tmp_path / "store/_checkpoints").glob("*/state/0/[0-9]*")}) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
