@@ -57,7 +57,6 @@ CITY_SUMMARY = "city_summary"
 DIMENSIONS = "dimensions"  # under this name stands which loads both dimensions hold
 ARCHIVE = "archive"
 RETIRED = "retired"  # under this name stands which takes of which loads were retired
-LANDED_TOGETHER = 200  # batches per write when landing; a stop repeats at most these
 
 
 @dataclass
@@ -132,10 +131,8 @@ def land_batches(store: TableStore, raw: DataFrame, resume: bool = False) -> lis
     stored = store.takes(RAW)
     ids = sorted(r[0] for r in raw.select("batch_id").where("batch_id IS NOT NULL").distinct().collect())
     todo = [b for b in ids if not (resume and b in stored)]
-    for i in range(0, len(todo), LANDED_TOGETHER):
-        group = todo[i : i + LANDED_TOGETHER]
-        rows = raw.where(F.col("batch_id").isin(group))
-        store.write_parts(RAW, rows, ["batch_id"], {b: stored.get(b, 0) + 1 for b in group})
+    if todo:  # in one write: each write reads the whole of ``raw``
+        store.write_parts(RAW, raw.where(F.col("batch_id").isin(todo)), ["batch_id"], {b: stored.get(b, 0) + 1 for b in todo})
     return store.done_parts(RAW)
 
 

@@ -95,9 +95,8 @@ class TableStore:
     def mark_done(self, table: str, takes: Mapping[int, int]) -> None:
         """Record that these takes of these batches are complete."""
         self.takes(table)
-        for part, take in takes.items():
-            fs.touch(self.spark, f"{self._marker_dir(table)}/{int(part)}.{take}")
-            self._done[table][int(part)] = take
+        fs.touch(self.spark, *[f"{self._marker_dir(table)}/{int(part)}.{take}" for part, take in takes.items()])
+        self._done[table].update({int(part): take for part, take in takes.items()})
 
     def write_parts(
         self,
@@ -120,8 +119,11 @@ class TableStore:
         folders = {}
         if len(part_cols) == 2:  # batches and their takes: each take has a folder of its own
             folders = {part: f"{self.path(table)}/{part_cols[0]}={part}/{part_cols[1]}={take}" for part, take in (done or {}).items()}
-        for folder in [*(self._part_path(table, part_cols[0], part) for part in done or {}), *folders.values()]:
-            fs.claim(self.spark, folder)
+        present = set(fs.list_names(self.spark, self.path(table))) if done else set()
+        for part in done or {}:
+            absent = f"{part_cols[0]}={part}" not in present
+            for folder in [self._part_path(table, part_cols[0], part), *([folders[part]] if folders else [])]:
+                fs.claim(self.spark, folder, absent)
         self._write(table, df.hint("rebalance", part_cols[0]), self.path(table), part_cols)
         for part, folder in folders.items():
             self._replaceable.setdefault(table, {}).setdefault(part, []).append(folder)
@@ -138,14 +140,15 @@ class TableStore:
 
     def drop_parts(self, table: str, part_col: str, parts: Iterable[int]) -> list[str]:
         """Remove the folders of these batches; those that another run wrote are named for their owner to remove."""
-        present, left = set(fs.list_names(self.spark, self.path(table))), []
+        present, made, left = set(fs.list_names(self.spark, self.path(table))), [], []
         for part in parts:
             folder = self._part_path(table, part_col, part)
             if fs.made_here(self.spark, folder):
-                fs.remove_made(self.spark, folder)
+                made.append(folder)
                 self._replaceable.get(table, {}).pop(part, None)
             elif f"{part_col}={part}" in present:
                 left.append(folder)
+        fs.remove_made(self.spark, *made)
         return left
 
     def has_files(self, table: str) -> bool:
@@ -197,9 +200,9 @@ class TableStore:
         """
         for version in self.versions(table)[:-keep]:
             self.drop_version(table, version)
-        for folders in self._replaceable.get(table, {}).values():
-            for folder in folders[:-keep]:
-                fs.remove_made(self.spark, folder)
+        takes = self._replaceable.get(table, {}).values()
+        fs.remove_made(self.spark, *[folder for folders in takes for folder in folders[:-keep]])
+        for folders in takes:
             del folders[:-keep]
 
     def drop_version(self, table: str, version: int) -> None:

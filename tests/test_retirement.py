@@ -93,3 +93,22 @@ def test_nothing_to_retire(loaded):
     before = _tables(loader)
     assert star.retire_batches(store, keep=3) == []
     assert _tables(loader) == before
+
+
+def test_many_batches_are_landed_in_one_write(spark, monkeypatch):
+    writes, write = [], TableStore.write_parts
+    monkeypatch.setattr(TableStore, "write_parts", lambda self, table, *args, **kw: writes.append(table) or write(self, table, *args, **kw))
+    raw = spark.createDataFrame([(*ROWS[0][:-1], n) for n in range(201)], RAW_SCHEMA)
+    store = TableStore(spark, new_run_dir(spark, "many"))
+    assert star.land_batches(store, raw) == list(range(201)) and writes == [star.RAW]
+
+
+def test_removed_folders_are_forgotten_with_all_inside(spark, tmp_path):
+    made = [f"{tmp_path}/a", f"{tmp_path}/a/deep/er", f"{tmp_path}/ab"]
+    for folder in made:
+        fs.make_dir(spark, folder)
+    with pytest.raises(PermissionError):
+        fs.remove_made(spark, made[0], str(tmp_path))
+    assert fs.list_names(spark, str(tmp_path)) == ["a", "ab"]
+    fs.remove_made(spark, made[0])
+    assert [fs.made_here(spark, folder) for folder in made] == [False, False, True]
