@@ -3,7 +3,9 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
+from starmart.operators import models
 from starmart.plans import jobs
+from starmart.schemas import RAW_SCHEMA
 
 
 def test_predict_price_quality(spark, sf_mid):
@@ -41,3 +43,14 @@ def test_kmeans_one_row_per_hotel(spark, sf_small):
     rows = prof.collect()
     assert len({(r.city, r.hotel_name) for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(6))
+
+
+def test_sold_out_model_learns_from_one_row_per_calendar_and_label(spark, monkeypatch):
+    # Made-up rows: two kinds, each repeated many times.
+    row = ("Huế", "B Hotel", "VND 500.000", "8,0", "", "2025-12-05", "2025-12-06", "Thứ Bảy", "2025-11-27 08:00:01", 1)
+    raw = spark.createDataFrame([row] * 90 + [(*row[:2], "Hết phòng", *row[3:])] * 30 + [(*row[:8], "2025-11-27 08:00:05", 1)], RAW_SCHEMA)
+    learned, fit = [], models.Pipeline.fit
+    monkeypatch.setattr(models.Pipeline, "fit", lambda self, df: learned.extend(df.collect()) or fit(self, df))
+    (scored,) = models.predict_sold_out(raw).collect()
+    assert sorted((r["_label"], r["_rows"]) for r in learned) == [(0.0, 90.0), (1.0, 30.0)]
+    assert abs(scored.p_sold_out - 0.25) < 0.01
