@@ -85,12 +85,17 @@ def master_hotels(stg: DataFrame) -> DataFrame:
 
 
 def hotel_master(stg: DataFrame, masters: DataFrame) -> DataFrame:
-    """One record per master hotel over all its spellings: observations, latest rating and review, median price."""
-    keys = ["master_city", "master_name"]
-    rows = stg.join(masters, ["city", "hotel_name"])
-    sums = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("observations"), F.max(F.struct(*LATEST_ORDER)).alias("_last"))
+    """One record per master hotel over all its spellings: observations, latest rating and review, median price.
+
+    Observations are summed up per recorded spelling before these are joined to their master hotels, so a
+    hotel that holds a large share of all observations never has them gathered in one task.
+    """
+    keys, spelling = ["master_city", "master_name"], ["city", "hotel_name"]
+    summed = stg.groupBy(*spelling).agg(F.count(F.lit(1)).alias("observations"), F.max(F.struct(*LATEST_ORDER)).alias("_last"))
+    sums = summed.join(masters, spelling).groupBy(*keys).agg(F.sum("observations").alias("observations"), F.max("_last").alias("_last"))
+    asked = stg.where("price_vnd IS NOT NULL").groupBy(*spelling, "price_vnd").agg(F.count(F.lit(1)).alias("rows"))
     spellings = masters.groupBy(*keys).agg(F.count_distinct("hotel_name").alias("spellings"))
-    prices = lower_median(rows, keys, "price_vnd", "median_price")
+    prices = lower_median(asked.join(masters, spelling), keys, "price_vnd", "median_price", "rows")
     return sums.join(spellings, keys).join(prices, keys, "left").select(
         F.col("master_city").alias("city"),
         F.col("master_name").alias("hotel_name"),

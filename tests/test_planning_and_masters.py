@@ -35,6 +35,22 @@ def test_spellings_share_one_master(spark):
     }
 
 
+def test_observations_are_summed_up_before_they_are_joined(spark, monkeypatch):
+    rows = [observation("A", "Big", 100 + i % 3, 8.0, i % 60) for i in range(300)] + [observation("A", "BIG", 900, 9.0, 59)]
+    stg = spark.createDataFrame(rows, STAGING_SCHEMA)
+    masters, joined, plain = names.master_hotels(stg), [], type(stg).join
+
+    def join(left, right, *how):
+        if right is masters:
+            joined.append(left.count())
+        return plain(left, right, *how)
+
+    monkeypatch.setattr(type(stg), "join", join)
+    got = names.hotel_master(stg, masters).collect()
+    assert joined == [2, 4]
+    assert [(r.hotel_name, r.spellings, r.observations, r.latest_rating, r.median_price) for r in got] == [("Big", 2, 301, 9.0, 101)]
+
+
 def test_masters_keep_every_observation(spark, odd_dir):
     total = jobs.hotel_master(spark, odd_dir).agg(F.sum("observations")).first()[0]
     assert total == jobs.staged(spark, odd_dir).where("city is not null and hotel_name is not null").count()
